@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import DoubleType, StringType
 
 from eventmetrics.functions.columns import col
 
@@ -43,14 +44,14 @@ def verdict(ci_low: Column, breached: Column) -> Column:
             .otherwise(F.lit(HOLD)))
 
 
-@pandas_udf("double")
+@pandas_udf(DoubleType())
 def chi2_1dof_upper_tail(x: pd.Series) -> pd.Series:
     """P(X >= x) for a chi-square law with one degree of freedom: erfc(sqrt(x / 2))."""
     return x.map(lambda v: None if v is None or (isinstance(v, float) and math.isnan(v))
                  else math.erfc(math.sqrt(max(v, 0.0) / 2.0))).astype("float64")
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def format_fixed(x: pd.Series, digits: pd.Series) -> pd.Series:
     """Fixed-point text of a double, rounded from its exact binary value, ties to even."""
     return pd.Series([None if v is None or pd.isna(v) else format(float(v), f".{int(d)}f")
