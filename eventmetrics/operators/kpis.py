@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventmetrics.functions.columns import arm_label, nullif_empty, ratio, utc_day
+from eventmetrics.functions.columns import arm_label, instant_lit, nullif_empty, ratio, utc_day
 from eventmetrics.functions.sqltext import with_views
 from eventmetrics.operators.staging import STAGE_EVENTS_SQL
 from eventmetrics.schemas import EVENT_NAMES, UNKNOWN
@@ -48,16 +48,22 @@ def converted_within(first_checkout: str, first_purchase: str, window_hours: int
 
 
 def checkout_attribution(stg: DataFrame, window_hours: int = 24,
-                         by_experiment: bool = False) -> DataFrame:
+                         by_experiment: bool = False, since=None) -> DataFrame:
     """Per (day, label, user): the day's first checkout, and conversion of the first-ever purchase.
 
     ``converted_24h`` is 1 when the user's first purchase ever lies in
     [first checkout, first checkout + window). Both sides are aggregated before
     the join on user_id, so no side carries more than one row per user-day.
     With ``by_experiment`` the checkout groups also carry ``experiment_key``.
+    ``since`` (an instant) keeps checkouts from then on; the filter is on
+    ``event_ts`` itself so it reaches the file scan, while first purchases are
+    still taken over the whole history.
     """
     keys = (["experiment_key"] if by_experiment else []) + ["event_day", "label", "user_id"]
-    checkouts = (_labelled(stg.where(F.col("event_name") == "checkout_started"))
+    ck = stg.where(F.col("event_name") == "checkout_started")
+    if since is not None:
+        ck = ck.where(F.col("event_ts") >= instant_lit(since))
+    checkouts = (_labelled(ck)
                  .groupBy(*keys).agg(F.min("event_ts").alias("first_checkout_ts")))
     out = checkouts.join(first_purchases(stg), "user_id", "left")
     return out.select(
@@ -76,9 +82,12 @@ def conversion_from_attribution(attr: DataFrame, extra_keys: tuple[str, ...] = (
                     ratio("users_purchased_24h", "users_started_checkout")))
 
 
-def conversion_daily(stg: DataFrame, window_hours: int = 24) -> DataFrame:
-    """Per checkout day and arm: starters, 24-hour converters, and the rate."""
-    return conversion_from_attribution(checkout_attribution(stg, window_hours))
+def conversion_daily(stg: DataFrame, window_hours: int = 24, since=None) -> DataFrame:
+    """Per checkout day and arm: starters, 24-hour converters, and the rate.
+
+    With ``since``, only checkout days from that instant on are computed.
+    """
+    return conversion_from_attribution(checkout_attribution(stg, window_hours, since=since))
 
 
 def per_experiment_conversion_daily(stg: DataFrame, window_hours: int = 24) -> DataFrame:
