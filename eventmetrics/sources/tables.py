@@ -82,14 +82,21 @@ class EventStore:
     def from_tables_dir(cls, spark: SparkSession, tables_dir: str, batches_dir: str | None = None) -> "EventStore":
         return cls(spark, [table_path(tables_dir, "event_store")], batches_dir)
 
-    def read(self) -> DataFrame:
+    def read(self, exclude: tuple[str, ...] = ()) -> DataFrame:
+        """Base plus committed batches, leaving out batch folders whose name is in ``exclude``."""
         base = self.spark.read.parquet(*self.base_paths).select(*EVENT_COLUMNS)
-        if self.batches_dir is None:
-            return base
-        added = read_batches(self.spark, self.batches_dir)
-        if added is None:
+        batches = [b for b in self.batch_paths() if b.rstrip("/").rsplit("/", 1)[-1] not in exclude]
+        if not batches:
             return base
-        return base.unionByName(added.select(*EVENT_COLUMNS))
+        return base.unionByName(self.spark.read.parquet(*batches).select(*EVENT_COLUMNS))
+
+    def batch_paths(self) -> list[str]:
+        return committed_batches(self.spark, self.batches_dir) if self.batches_dir else []
+
+    def read_added(self) -> DataFrame | None:
+        """Only the appended batches."""
+        batches = self.batch_paths()
+        return self.spark.read.parquet(*batches).select(*EVENT_COLUMNS) if batches else None
 
     def read_ids(self) -> DataFrame:
         return self.read().select("event_id")
