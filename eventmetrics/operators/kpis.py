@@ -313,3 +313,18 @@ SELECT {_DAY} AS event_day, coalesce(variant, 'unknown') AS variant,
 FROM stage_events WHERE event_name IN (""" + ", ".join(f"'{n}'" for n in EVENT_NAMES) + """)
 GROUP BY 1, 2
 """)
+
+PER_EXPERIMENT_CONVERSION_DAILY_SQL = with_views([("stage_events", STAGE_EVENTS_SQL)], f"""
+WITH c AS (
+  SELECT experiment_key, {_DAY} AS event_day, coalesce(variant, 'unknown') AS variant, user_id,
+         min(event_ts) AS first_checkout_ts
+  FROM stage_events WHERE event_name = 'checkout_started' GROUP BY 1, 2, 3, 4),
+p AS (SELECT user_id, min(event_ts) AS first_purchase_ts FROM stage_events
+      WHERE event_name = 'purchase_completed' GROUP BY 1),
+a AS (SELECT c.*, CASE WHEN p.first_purchase_ts >= c.first_checkout_ts
+                        AND p.first_purchase_ts < c.first_checkout_ts + INTERVAL 24 HOUR THEN 1 ELSE 0 END AS conv
+      FROM c LEFT JOIN p USING (user_id))
+SELECT experiment_key, event_day, variant, count(*) AS users_started_checkout,
+       sum(conv)::BIGINT AS users_purchased_24h, sum(conv)::DOUBLE / count(*) AS checkout_to_purchase_rate_24h
+FROM a GROUP BY 1, 2, 3
+""")

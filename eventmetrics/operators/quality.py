@@ -48,10 +48,43 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+# --- single-check primitives (usable on any DataFrame) ---------------------------
+
+def not_null_violations(df: DataFrame, column: str) -> DataFrame:
+    """Rows where ``column`` is NULL."""
+    return df.where(F.col(column).isNull())
+
+
+def unique_violations(df: DataFrame, column: str) -> DataFrame:
+    """Non-NULL values of ``column`` on more than one row, with their row counts."""
+    return (df.where(F.col(column).isNotNull()).groupBy(column)
+            .agg(F.count(F.lit(1)).alias("occurrences")).where(F.col("occurrences") > 1))
+
+
+def accepted_values_violations(df: DataFrame, column: str, values, where: str | Column | None = None) -> DataFrame:
+    """Distinct non-NULL values outside ``values`` (exact match), with counts; optional row filter."""
+    rows = df if where is None else df.where(where)
+    return (rows.where(F.col(column).isNotNull() & ~F.col(column).isin(*values))
+            .groupBy(column).agg(F.count(F.lit(1)).alias("occurrences")))
+
+
+def relationship_violations(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
+    """Child rows whose non-NULL key has no parent row."""
+    keys = parent.select(F.col(field).alias("__parent_key")).where(F.col("__parent_key").isNotNull())
+    return (child.where(F.col(column).isNotNull())
+            .join(keys, F.col(column) == F.col("__parent_key"), "left_anti"))
+
+
+def expression_violations(df: DataFrame, expression: str | Column) -> DataFrame:
+    """Rows where the expression is false; a NULL (unknown) result passes."""
+    cond = F.expr(expression) if isinstance(expression, str) else expression
+    return df.where(~cond)
+
+
 def check_not_null(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows breaking the ten not-null checks, keyed by event id (user id for users)."""
     return _union([
-        tables[t].where(F.col(c).isNull())
+        not_null_violations(tables[t], c)
         .select(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"),
                 F.col(k).cast("string").alias("row_key"))
         for t, c, k in NOT_NULL_CHECKS])
@@ -60,8 +93,7 @@ def check_not_null(tables: dict[str, DataFrame]) -> DataFrame:
 def check_unique(tables: dict[str, DataFrame]) -> DataFrame:
     """Non-NULL values occurring on more than one row of a must-be-unique column."""
     return _union([
-        tables[t].where(F.col(c).isNotNull()).groupBy(c).agg(F.count(F.lit(1)).alias("occurrences"))
-        .where(F.col("occurrences") > 1)
+        unique_violations(tables[t], c)
         .select(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"),
                 F.col(c).cast("string").alias("value"), "occurrences")
         for t, c in UNIQUE_CHECKS])
@@ -70,8 +102,7 @@ def check_unique(tables: dict[str, DataFrame]) -> DataFrame:
 def check_accepted_values(tables: dict[str, DataFrame]) -> DataFrame:
     """Distinct non-NULL values outside the accepted lists, with their row counts."""
     return _union([
-        tables[t].where(F.col(c).isNotNull() & ~F.col(c).isin(*values))
-        .groupBy(c).agg(F.count(F.lit(1)).alias("occurrences"))
+        accepted_values_violations(tables[t], c, values)
         .select(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"),
                 F.col(c).alias("value"), "occurrences")
         for t, c, values in ACCEPTED_CHECKS])
@@ -79,9 +110,7 @@ def check_accepted_values(tables: dict[str, DataFrame]) -> DataFrame:
 
 def check_orders_have_users(orders: DataFrame, users: DataFrame) -> DataFrame:
     """Orders whose non-NULL user id matches no user row."""
-    return (orders.where(F.col("user_id").isNotNull())
-            .join(users.select("user_id"), "user_id", "left_anti")
-            .select("event_id", "order_id", "user_id"))
+    return relationship_violations(orders, "user_id", users, "user_id").select("event_id", "order_id", "user_id")
 
 
 def _expression_failures(tables: dict[str, DataFrame], as_of: str | dt.datetime,
@@ -91,12 +120,13 @@ def _expression_failures(tables: dict[str, DataFrame], as_of: str | dt.datetime,
     mart_key = F.concat(F.date_format("event_day", "yyyy-MM-dd"), F.lit("|"), F.col("variant"))
     # Each rule fails only where it is false: a NULL (unknown) result passes.
     return [
-        ("stage_events", "event_ts", tables["stage_events"].where(~(F.col("event_ts") <= limit)), F.col("event_id")),
-        ("order_facts", "revenue", tables["order_facts"].where(~(F.col("revenue") >= 0)), F.col("event_id")),
-        ("order_facts", "items",
-         tables["order_facts"].where(~(F.col("items").isNull() | (F.col("items") > 0))), F.col("event_id")),
+        ("stage_events", "event_ts", expression_violations(tables["stage_events"], F.col("event_ts") <= limit),
+         F.col("event_id")),
+        ("order_facts", "revenue", expression_violations(tables["order_facts"], "revenue >= 0"), F.col("event_id")),
+        ("order_facts", "items", expression_violations(tables["order_facts"], "items IS NULL OR items > 0"),
+         F.col("event_id")),
         ("conversion_daily", "checkout_to_purchase_rate_24h",
-         tables["conversion_daily"].where(~(rate.isNull() | rate.between(0, 1))), mart_key),
+         expression_violations(tables["conversion_daily"], rate.isNull() | rate.between(0, 1)), mart_key),
     ]
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from eventmetrics.functions.columns import instant_lit
 from eventmetrics.operators import experiments, monitors, quality
 from eventmetrics.plans.warehouse import warehouse_build
+from eventmetrics.sources.alerts import append_alerts
 from eventmetrics.sources.load import ABORTED, daily_event_load
 from eventmetrics.sources.tables import EventStore, write_batch
 
@@ -41,11 +42,7 @@ def monitoring_run(raw: DataFrame, conv: DataFrame, alerts_root: str, run_id: st
     fresh = monitors.freshness_check(raw, as_of, threshold_hours)
     z = monitors.conversion_zscore(conv, as_of, lookback_days, min_starters)
     alerts = monitors.alerts_with_details(fresh, z, z_threshold, min_starters)
-    stamped = alerts.select(
-        F.expr("uuid()").alias("alert_id"), F.lit(run_id).alias("run_id"),
-        instant_lit(created_at).alias("created_at"), "alert_type", "severity", "message", "details")
-    path = write_batch(stamped, f"{alerts_root.rstrip('/')}/alerts", prefix="run")
-    written = raw.sparkSession.read.parquet(path)
+    written = append_alerts(alerts, alerts_root, run_id, created_at)
     report = written.agg(F.count(F.lit(1)).alias("alerts")).select(
         F.lit(run_id).alias("run_id"), instant_lit(created_at).alias("created_at"), "alerts")
     write_batch(report, f"{alerts_root.rstrip('/')}/reports", prefix="run")

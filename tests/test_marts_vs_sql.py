@@ -24,6 +24,7 @@ CASES = [
     (jobs.rolling_7d_conversion, kpis.ROLLING_7D_CONVERSION_SQL),
     (jobs.daily_active_users, kpis.DAILY_ACTIVE_USERS_SQL),
     (jobs.funnel_daily, kpis.FUNNEL_DAILY_SQL),
+    (jobs.per_experiment_conversion_daily, kpis.PER_EXPERIMENT_CONVERSION_DAILY_SQL),
 ]
 
 
@@ -35,3 +36,13 @@ def con(sf001):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_reference_sql(spark, sf001, con, job, sql):
     assert_same(job(spark, sf001), con, sql)
+
+
+def test_marts_do_not_depend_on_input_partitioning(spark, sf001):
+    from eventmetrics.jobs.common import events
+
+    raw = events(spark, sf001)
+    for op in (kpis.conversion_daily, kpis.activation_daily, kpis.retention_cohort):
+        a = sorted(map(tuple, op(staging.stage_events(raw)).collect()))
+        b = sorted(map(tuple, op(staging.stage_events(raw.repartition(13, "event_id"))).collect()))
+        assert a == b
