@@ -102,11 +102,14 @@ def valid_lines(landing: DataFrame) -> DataFrame:
     return typed_events(line_reasons(landing).where(F.size("reasons") == 0))
 
 
-def landing_resend_conflicts(landing: DataFrame, stored: DataFrame) -> DataFrame:
+def landing_resend_conflicts(landing: DataFrame, stored: DataFrame, max_broadcast: int = 5_000_000) -> DataFrame:
     """Landing lines that resend a stored id, and whether the payload is the same.
 
     Properties compare as JSON values: both sides are parsed and rendered back
-    to canonical compact text (object keys sorted, numbers normalised).
+    to canonical compact text (object keys sorted, numbers normalised). The
+    store is first cut to the batch's ids with a broadcast probe (when the
+    batch has at most ``max_broadcast`` ids), so only matching stored rows are
+    parsed and shuffled.
     """
     lines = landing.select(
         "source_file", "line_no", "event_id",
@@ -125,7 +128,10 @@ def landing_resend_conflicts(landing: DataFrame, stored: DataFrame) -> DataFrame
         F.col("variant").alias("s_variant"),
         F.to_json(F.try_parse_json("properties")).alias("s_props"),
     )
-    j = lines.join(store, "_key", "inner")
+    keys = lines.select(F.col("_key").alias("event_id")).distinct()
+    ids = F.broadcast(keys) if keys.count() <= max_broadcast else keys
+    matched = store.join(ids.withColumnRenamed("event_id", "_key"), "_key", "left_semi")
+    j = lines.join(matched, "_key", "inner")
     same = (F.coalesce(F.col("_ts") == F.col("stored_ts"), F.lit(False))
             & F.col("user_id").eqNullSafe(F.col("s_user_id"))
             & F.col("session_id").eqNullSafe(F.col("s_session_id"))

@@ -24,13 +24,31 @@ LOAD_AUDIT_SCHEMA = T.StructType([
 ])
 
 
-def new_events(candidates: DataFrame, stored_ids: DataFrame) -> DataFrame:
+# Largest batch whose ids are broadcast to probe the store (about 40 bytes per id).
+MAX_BROADCAST_IDS = 5_000_000
+
+
+def stored_matches(batch_ids: DataFrame, stored_ids: DataFrame, max_broadcast: int = MAX_BROADCAST_IDS) -> DataFrame:
+    """Distinct batch ids that are already stored.
+
+    When the batch has at most ``max_broadcast`` distinct ids (counted first),
+    they are broadcast and the store's id column is only scanned and probed:
+    no shuffle of the store, whatever its size. Larger batches fall back to a
+    shuffle semi-join on the id.
+    """
+    ids = batch_ids.select("event_id").where(F.col("event_id").isNotNull()).distinct()
+    probe = F.broadcast(ids) if ids.count() <= max_broadcast else ids
+    return stored_ids.select("event_id").join(probe, "event_id", "left_semi").distinct()
+
+
+def new_events(candidates: DataFrame, stored_ids: DataFrame, max_broadcast: int = MAX_BROADCAST_IDS) -> DataFrame:
     """Candidates whose id is not stored yet; the stored row always wins.
 
-    A left-anti join on the id column only: the store contributes one pruned
-    column to the shuffle, never its payload.
+    The store contributes only its id column, probed against the batch's ids
+    (see ``stored_matches``); the anti-join then runs between batch-sized sides.
     """
-    return candidates.join(stored_ids.select("event_id"), "event_id", "left_anti")
+    hits = stored_matches(candidates, stored_ids, max_broadcast)
+    return candidates.join(hits, "event_id", "left_anti")
 
 
 def append_new_events(landing: DataFrame, store: EventStore) -> DataFrame:

@@ -29,6 +29,7 @@ from eventmetrics.operators import kpis, staging
 from eventmetrics.plans.warehouse import apply_delta, mart_delta
 from eventmetrics.schemas import EVENT_COLUMNS
 from eventmetrics.sources.landing import DUPLICATE_IN_BATCH, line_reasons, typed_events
+from eventmetrics.sources.load import new_events
 from eventmetrics.sources.tables import EventStore, committed_batches, path_exists
 
 LANDING_TABLE_SCHEMA = T.StructType([
@@ -119,8 +120,7 @@ class StreamingIngest:
                 valid = checked.where(F.size("reasons") == 0)
                 order = Window.partitionBy(F.lower("event_id")).orderBy("received_at", "source_file", "line_no")
                 first = valid.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") == 1)
-                fresh = typed_events(first).join(self.store.read(exclude=(name,)).select("event_id"),
-                                                 "event_id", "left_anti")
+                fresh = new_events(typed_events(first), self.store.read(exclude=(name,)))
                 fresh.select(*EVENT_COLUMNS).write.mode("overwrite").parquet(event_path)
             new = spark.read.parquet(event_path).select(*EVENT_COLUMNS)
             before = self.store.read(exclude=(name,))
