@@ -81,3 +81,12 @@ def users_in_both_arms(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sample_ratio_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     catalog = broadcast_if_small(table(spark, tables_dir, "experiment_catalog"))
     return ex.sample_ratio_check(events(spark, tables_dir), catalog)
+
+
+def experiment_exposure_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    catalog = broadcast_if_small(table(spark, tables_dir, "experiment_catalog"))
+    return ex.experiment_exposure_daily(events(spark, tables_dir), catalog)
+
+
+def arpu_by_variant(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ex.arpu_by_variant(events(spark, tables_dir), _orders(spark, tables_dir))

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from eventmetrics.jobs.common import DAILY_AS_OF, events, staged, table
 from eventmetrics.operators import kpis, staging
 from eventmetrics.operators import quality as q
-from eventmetrics.runtime import broadcast_if_small
+from eventmetrics.runtime import broadcast_if_small, new_run_dir
 from eventmetrics.sources.landing import valid_lines
+from eventmetrics.sources.tables import write_batch
 
 
 def checked_tables(stg: DataFrame) -> dict[str, DataFrame]:
@@ -42,7 +43,14 @@ def check_expressions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return q.quality_report(checked_tables(staged(spark, tables_dir)), DAILY_AS_OF)
+    """All 21 checks over staged events written once to the shared folder.
+
+    The checks read the staged table several times (one aggregate per checked
+    table, one grouping per unique/accepted column); writing it first means
+    the JSON property bags are parsed once, not once per check.
+    """
+    stg_path = write_batch(staged(spark, tables_dir), f"{new_run_dir(spark, 'quality')}/stage_events", prefix="v")
+    return q.quality_report(checked_tables(spark.read.parquet(stg_path)), DAILY_AS_OF)
 
 
 def tracking_violations(spark: SparkSession, tables_dir: str) -> DataFrame:

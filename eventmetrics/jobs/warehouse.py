@@ -66,3 +66,7 @@ def funnel_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kpis.approx_daily_active_users(events(spark, tables_dir))
+
+
+def conversion_by_platform_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return kpis.conversion_by_platform_daily(staged(spark, tables_dir))

@@ -325,3 +325,63 @@ FROM (SELECT user_id, experiment_key, NULLIF(variant, '') AS v FROM event_store)
 WHERE experiment_key IS NOT NULL AND v IS NOT NULL
 GROUP BY 1, 2 HAVING count(DISTINCT v) >= 2
 """
+
+
+def experiment_exposure_daily(raw: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per catalogued experiment, day and arm: users first exposed that day and exposed so far.
+
+    A user's exposure is their first event tagged with the key (exact) in an
+    arm (variant, '' as NULL, NULL as 'unknown'). The running total is a sum
+    over the days of one (experiment, arm): bounded by the calendar.
+    """
+    label = F.coalesce(nullif_empty("variant"), F.lit("unknown"))
+    firsts = (raw.where(F.col("experiment_key").isNotNull())
+              .groupBy("experiment_key", label.alias("variant"), "user_id")
+              .agg(F.min("event_ts").alias("first_ts")))
+    keyed = firsts.join(catalog.select("experiment_key"), "experiment_key", "left_semi")
+    daily = keyed.groupBy("experiment_key", utc_day("first_ts").alias("exposure_day"), "variant") \
+        .agg(F.count(F.lit(1)).alias("new_users"))
+    w = Window.partitionBy("experiment_key", "variant").orderBy("exposure_day") \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return daily.withColumn("cumulative_users", F.sum("new_users").over(w).cast("long"))
+
+
+def arpu_by_variant(raw: DataFrame, orders: DataFrame) -> DataFrame:
+    """Revenue per exposed user per arm: exposed users (any event), buyers, revenue, ARPU.
+
+    A revenue-per-user guardrail complements the order-value guardrail: it
+    moves when either conversion or basket size moves.
+    """
+    exposed = (raw.where(nullif_empty("variant").isin(*ARMS))
+               .groupBy(F.col("variant"), "user_id").agg(F.count(F.lit(1)).alias("_n"))
+               .groupBy("variant").agg(F.count(F.lit(1)).alias("exposed_users")))
+    rev = (orders.where(F.col("variant").isin(*ARMS)).groupBy("variant", "user_id")
+           .agg(F.sum("revenue").alias("_r"))
+           .groupBy("variant").agg(F.count(F.lit(1)).alias("buyers"), F.sum("_r").cast(MONEY_SUM).alias("revenue")))
+    j = exposed.join(rev, "variant", "left")
+    return j.select("variant", "exposed_users", F.coalesce("buyers", F.lit(0)).alias("buyers"),
+                    F.coalesce("revenue", F.lit(0).cast(MONEY_SUM)).alias("revenue"),
+                    F.when(F.col("exposed_users") > 0,
+                           F.coalesce("revenue", F.lit(0)).cast("double") / F.col("exposed_users")).alias("arpu"))
+
+
+EXPERIMENT_EXPOSURE_DAILY_SQL = """
+WITH f AS (SELECT experiment_key, coalesce(NULLIF(variant, ''), 'unknown') AS variant, user_id,
+                  min(event_ts) AS first_ts
+           FROM event_store WHERE experiment_key IS NOT NULL GROUP BY 1, 2, 3),
+d AS (SELECT experiment_key, CAST(timezone('UTC', first_ts) AS DATE) AS exposure_day, variant, count(*) AS new_users
+      FROM f WHERE experiment_key IN (SELECT experiment_key FROM experiment_catalog) GROUP BY 1, 2, 3)
+SELECT *, sum(new_users) OVER (PARTITION BY experiment_key, variant ORDER BY exposure_day)::BIGINT AS cumulative_users
+FROM d
+"""
+
+ARPU_BY_VARIANT_SQL = with_views(_ORDER_VIEWS, """
+WITH e AS (SELECT variant, count(DISTINCT user_id) AS exposed_users FROM event_store
+           WHERE variant IN ('control', 'treatment') GROUP BY 1),
+r AS (SELECT variant, count(DISTINCT user_id) AS buyers, CAST(sum(revenue) AS DECIMAL(28,4)) AS revenue
+      FROM order_facts WHERE variant IN ('control', 'treatment') GROUP BY 1)
+SELECT e.variant, e.exposed_users, coalesce(r.buyers, 0) AS buyers,
+       coalesce(r.revenue, CAST(0 AS DECIMAL(28,4))) AS revenue,
+       coalesce(r.revenue, 0)::DOUBLE / e.exposed_users AS arpu
+FROM e LEFT JOIN r USING (variant)
+""")

@@ -328,3 +328,30 @@ SELECT experiment_key, event_day, variant, count(*) AS users_started_checkout,
        sum(conv)::BIGINT AS users_purchased_24h, sum(conv)::DOUBLE / count(*) AS checkout_to_purchase_rate_24h
 FROM a GROUP BY 1, 2, 3
 """)
+
+
+def conversion_by_platform_daily(stg: DataFrame, window_hours: int = 24) -> DataFrame:
+    """24-hour checkout conversion per day, arm and the user's platform of that day.
+
+    The platform is the greatest non-NULL platform among the user's events of
+    the day, else 'unknown' (as in daily_active_users), so each checkout row
+    of conversion_daily falls in exactly one platform row.
+    """
+    attr = checkout_attribution(stg, window_hours)
+    platform = (_labelled(stg).groupBy("event_day", "user_id")
+                .agg(F.coalesce(F.max("platform"), F.lit(UNKNOWN)).alias("platform")))
+    j = attr.join(platform, ["event_day", "user_id"], "left")
+    return conversion_from_attribution(j.withColumn("platform", F.coalesce("platform", F.lit(UNKNOWN))),
+                                       ("platform",)) \
+        .select("event_day", "variant", "platform", "users_started_checkout", "users_purchased_24h",
+                "checkout_to_purchase_rate_24h")
+
+
+CONVERSION_BY_PLATFORM_DAILY_SQL = with_views(CONVERSION_VIEWS, f"""
+WITH p AS (SELECT {_DAY} AS event_day, user_id, coalesce(max(platform), 'unknown') AS platform
+           FROM stage_events GROUP BY 1, 2)
+SELECT a.event_day, a.variant, coalesce(p.platform, 'unknown') AS platform, count(*) AS users_started_checkout,
+       sum(a.converted_24h)::BIGINT AS users_purchased_24h,
+       sum(a.converted_24h)::DOUBLE / count(*) AS checkout_to_purchase_rate_24h
+FROM checkout_attribution a LEFT JOIN p USING (event_day, user_id) GROUP BY 1, 2, 3
+""")

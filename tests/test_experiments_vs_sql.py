@@ -16,6 +16,8 @@ CASES = [
     (jobs.assign_variants, ex.ASSIGN_VARIANTS_SQL),
     (jobs.exposure_outside_window, ex.EXPOSURE_OUTSIDE_WINDOW_SQL),
     (jobs.users_in_both_arms, ex.USERS_IN_BOTH_ARMS_SQL),
+    (jobs.experiment_exposure_daily, ex.EXPERIMENT_EXPOSURE_DAILY_SQL),
+    (jobs.arpu_by_variant, ex.ARPU_BY_VARIANT_SQL),
 ]
 
 

@@ -25,6 +25,7 @@ CASES = [
     (jobs.daily_active_users, kpis.DAILY_ACTIVE_USERS_SQL),
     (jobs.funnel_daily, kpis.FUNNEL_DAILY_SQL),
     (jobs.per_experiment_conversion_daily, kpis.PER_EXPERIMENT_CONVERSION_DAILY_SQL),
+    (jobs.conversion_by_platform_daily, kpis.CONVERSION_BY_PLATFORM_DAILY_SQL),
 ]
 
 
@@ -46,3 +47,13 @@ def test_marts_do_not_depend_on_input_partitioning(spark, sf001):
         a = sorted(map(tuple, op(staging.stage_events(raw)).collect()))
         b = sorted(map(tuple, op(staging.stage_events(raw.repartition(13, "event_id"))).collect()))
         assert a == b
+
+
+def test_platform_split_adds_up_to_conversion_daily(spark, sf001):
+    from pyspark.sql import functions as F
+
+    by_platform = jobs.conversion_by_platform_daily(spark, sf001).groupBy("event_day", "variant").agg(
+        F.sum("users_started_checkout").alias("s"), F.sum("users_purchased_24h").alias("c"))
+    whole = jobs.conversion_daily(spark, sf001).select(
+        "event_day", "variant", F.col("users_started_checkout").alias("s"), F.col("users_purchased_24h").alias("c"))
+    assert sorted(map(tuple, by_platform.collect())) == sorted(map(tuple, whole.collect()))
