@@ -61,14 +61,16 @@ def line_reasons(landing: DataFrame) -> DataFrame:
 
     The batch-level duplicate test counts lines per lower-cased valid id with
     an aggregate joined back on the id, so a repeated id never gathers its
-    lines into one window partition.
+    lines into one window partition (AQE splits a hot id's join partition).
     """
     ids_ok = valid_event_id("event_id")
     with_parts = landing.withColumn("parsed_ts", parse_event_ts("event_ts")) \
         .withColumn("_id_key", F.when(ids_ok, F.lower("event_id")))
-    counts = (with_parts.where(F.col("_id_key").isNotNull())
-              .groupBy("_id_key").agg(F.count(F.lit(1)).alias("_id_lines")))
-    joined = with_parts.join(counts, "_id_key", "left")
+    keyed = with_parts.where(F.col("_id_key").isNotNull())
+    counts = keyed.groupBy("_id_key").agg(F.count(F.lit(1)).alias("_id_lines"))
+    # Lines without a valid id skip the join: NULL keys would all hash to one partition.
+    unkeyed = with_parts.where(F.col("_id_key").isNull()).withColumn("_id_lines", F.lit(None).cast("long"))
+    joined = keyed.join(counts, "_id_key", "inner").unionByName(unkeyed)
     reasons = F.array_compact(F.array(
         F.when(~ids_ok, F.lit(BAD_EVENT_ID)),
         F.when(F.col("parsed_ts").isNull(), F.lit(BAD_EVENT_TS)),

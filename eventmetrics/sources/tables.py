@@ -105,7 +105,9 @@ class EventStore:
         """Append typed events as one batch; return the rows as written."""
         if self.batches_dir is None:
             raise ValueError("this event store is read-only: no batches_dir")
-        path = write_batch(events.select(*EVENT_COLUMNS), self.batches_dir)
+        # Sorted by time within each file: row-group statistics then let
+        # event_ts filters skip most of an appended batch.
+        path = write_batch(events.select(*EVENT_COLUMNS).sortWithinPartitions("event_ts"), self.batches_dir)
         return self.spark.read.parquet(path)
 
 
