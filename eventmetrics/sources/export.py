@@ -30,6 +30,7 @@ def write_events_csv(events: DataFrame, path: str) -> str:
     (out.orderBy("_order").drop("_order").write.mode("errorifexists")
      .option("header", "true").option("quote", '"').option("escape", '"')
      .option("quoteAll", "false").option("nullValue", "").option("emptyValue", '""')
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .csv(path))
     return path
 
@@ -38,4 +39,5 @@ def read_events_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """The written files read back as text columns (NULL for empty, '' for quoted empty)."""
     return (spark.read.schema(LANDING_CSV_SCHEMA).option("header", "true").option("quote", '"')
             .option("escape", '"').option("nullValue", _CSV_NULL_SENTINEL).option("emptyValue", "")
+            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
             .option("mode", "FAILFAST").csv(path))

@@ -39,6 +39,8 @@ def read_landing_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
             .option("escape", '"')
             .option("nullValue", _CSV_NULL_SENTINEL)
             .option("emptyValue", "")
+            .option("ignoreLeadingWhiteSpace", "false")
+            .option("ignoreTrailingWhiteSpace", "false")
             .option("mode", "FAILFAST")
             .csv(path)
             .withColumn("source_file", F.input_file_name()))

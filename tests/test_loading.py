@@ -113,7 +113,7 @@ def test_append_new_events_then_nothing(spark, sf001):
 def test_csv_export_round_trip(spark):
     run_dir = new_run_dir(spark, "test-export")
     t0 = dt.datetime(2025, 4, 20, 9, 0, 0, 123456, tzinfo=dt.timezone.utc)
-    rows = [(UUID1, t0, "u_1", "s_1", "app_open", '{"utm_campaign":"a, \\"b\\" é"}', None, None),
+    rows = [(UUID1, t0, " U_1", "s_1", "checkout_started ", '{"utm_campaign":"a, \\"b\\" é"}', None, None),
             (UUID2, t0 + dt.timedelta(seconds=1), "u_2", "", "purchase_completed", '{"revenue":12.5}', "", "")]
     ev = spark.createDataFrame(rows, "event_id string, event_ts timestamp, user_id string, session_id string, "
                                "event_name string, properties string, experiment_key string, variant string")
@@ -147,3 +147,11 @@ def test_late_arrival_profile(spark):
     r = landing.late_arrival_profile(df).first()
     assert (r.lines, r.parsed_lines, r.late_lines) == (3, 2, 1)
     assert r.max_lateness_hours == pytest.approx(49.0)
+
+
+def test_export_round_trips_every_stored_row(spark, sf001):
+    stored = read_table(spark, sf001, "event_store")
+    text = jobs.export_events_csv(spark, sf001)
+    assert text.count() == stored.count()
+    back = landing.typed_events(text).select(*EVENT_COLUMNS)
+    assert back.exceptAll(stored).count() == 0 and stored.exceptAll(back).count() == 0
