@@ -26,7 +26,7 @@ DUPLICATE_IN_BATCH = "duplicate_in_batch"
 _CSV_NULL_SENTINEL = "\u0000"
 
 
-def read_landing_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
+def read_events_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Read landing CSV files: header line, eight text columns, embedded JSON.
 
     Unquoted empty fields are NULL and quoted empty fields are ''. Adds the

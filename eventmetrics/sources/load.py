@@ -87,7 +87,7 @@ class StagedBatch:
         return self.lines.where(F.size("reasons") == 0).select(*EVENT_COLUMNS)
 
 
-def _audit_row(spark: SparkSession, store: EventStore, values: dict) -> DataFrame:
+def load_audit(spark: SparkSession, store: EventStore, values: dict) -> DataFrame:
     newest = store.read().agg(F.max("event_ts").alias("max_event_ts"))
     cols = []
     for field in LOAD_AUDIT_SCHEMA.fields:
@@ -116,7 +116,7 @@ def daily_event_load(landing: DataFrame, store: EventStore, run_dir: str) -> Dat
         written = store.append(new_events(staged.valid(), store.read_ids()))
         inserted = written.count()
         status = LOADED
-    audit = _audit_row(spark, store, {
+    audit = load_audit(spark, store, {
         "rows_staged": rows_staged, "rows_rejected": rows_rejected,
         "rows_inserted": inserted, "status": status,
     })

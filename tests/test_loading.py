@@ -121,7 +121,7 @@ def test_csv_export_round_trip(spark):
     text = export.read_events_csv_text(spark, path).orderBy("event_id").collect()
     assert text[0].event_ts == "2025-04-20T09:00:00.123456+00:00"
     assert text[0].experiment_key is None and text[1].experiment_key == ""
-    back = landing.typed_events(landing.read_landing_csv(spark, path)).select(*EVENT_COLUMNS)
+    back = landing.typed_events(landing.read_events_csv(spark, path)).select(*EVENT_COLUMNS)
     assert sorted(back.collect()) == sorted(ev.collect())
 
 
