@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventmetrics.jobs.common import DAILY_AS_OF, INCIDENT_AS_OF, PLAYBOOK_AS_OF, events, orders, staged
+from eventmetrics.jobs.common import INCIDENT_AS_OF, PLAYBOOK_AS_OF, events, orders, staged
 from eventmetrics.operators import commerce, investigate as inv, kpis, staging
 from eventmetrics.operators import events as ev
 

@@ -14,7 +14,7 @@ from eventmetrics.functions.properties import (DECIMAL_TEXT, INTEGER_TEXT, prope
                                                variant_type)
 from eventmetrics.functions.sqltext import with_views
 from eventmetrics.operators.kpis import CONVERSION_VIEWS
-from eventmetrics.operators.staging import ORDER_FACTS_SQL, STAGE_EVENTS_SQL, USER_DIMENSION_SQL
+from eventmetrics.operators.staging import ORDER_FACTS_SQL, USER_DIMENSION_SQL
 from eventmetrics.schemas import ARMS, EVENT_NAMES
 
 # The ten not-null checks: (table, column, key column of the offending row).

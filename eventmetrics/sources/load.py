@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -87,7 +87,12 @@ class StagedBatch:
         return self.lines.where(F.size("reasons") == 0).select(*EVENT_COLUMNS)
 
 
-def load_audit(spark: SparkSession, store: EventStore, values: dict) -> DataFrame:
+def load_audit(store: EventStore, values: dict) -> DataFrame:
+    """One audit row: the given counts and status, and the newest stored event time now.
+
+    The newest time is a one-column aggregate over the store (only the
+    event_ts column chunks are read).
+    """
     newest = store.read().agg(F.max("event_ts").alias("max_event_ts"))
     cols = []
     for field in LOAD_AUDIT_SCHEMA.fields:
@@ -116,7 +121,7 @@ def daily_event_load(landing: DataFrame, store: EventStore, run_dir: str) -> Dat
         written = store.append(new_events(staged.valid(), store.read_ids()))
         inserted = written.count()
         status = LOADED
-    audit = load_audit(spark, store, {
+    audit = load_audit(store, {
         "rows_staged": rows_staged, "rows_rejected": rows_rejected,
         "rows_inserted": inserted, "status": status,
     })
