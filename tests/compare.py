@@ -26,7 +26,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 9)
+        return v
     if isinstance(v, decimal.Decimal):
         return round(float(v), 6)
     if isinstance(v, dt.datetime):
@@ -63,7 +63,16 @@ def duck_rows(con, sql: str):
 
 
 def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+    return tuple((x is None, str(type(x)), round(x, 6) if isinstance(x, float) else (x if x is not None else 0))
+                 for x in row)
+
+
+def _close(x, y):
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(a, b) for a, b in zip(x, y))
+    return x == y
 
 
 def assert_same(spark_df, con, sql: str, columns: list[str] | None = None):
@@ -73,4 +82,4 @@ def assert_same(spark_df, con, sql: str, columns: list[str] | None = None):
     b = sorted(duck_rows(con, sql), key=_key)
     assert len(a) == len(b), f"row counts differ: spark={len(a)} duckdb={len(b)}"
     for x, y in zip(a, b):
-        assert x == y, f"\nspark : {x}\nduckdb: {y}"
+        assert _close(x, y), f"\nspark : {x}\nduckdb: {y}"
