@@ -13,15 +13,22 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventmetrics.runtime import cut_lineage
+
 
 def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: dict[str, float],
-                    accuracy: int = 100_000) -> DataFrame:
+                    accuracy: int = 100_000, materialize: bool = True) -> DataFrame:
     """Per group: n and, for each name -> p, the value at 1-based position ceil(p * n) ascending.
 
     ``df`` rows with NULL ``value`` are ignored. Returns ``keys + ['n'] + list(probs)``.
+    The (keys, value) rows are read several times (sketch, counts, bracket);
+    with ``materialize`` they are checkpointed once to the shared checkpoint
+    folder, so the input's own plan runs once and lineage stays short.
     """
     eps = 2.0 / accuracy
     vals = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_v"))
+    if materialize:
+        vals = cut_lineage(vals)
     names = list(probs)
     lo_ps = [max(0.0, probs[n] - eps) for n in names]
     hi_ps = [min(1.0, probs[n] + eps) for n in names]

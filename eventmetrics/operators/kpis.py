@@ -7,7 +7,7 @@ partial aggregation; the second is keyed by (day, label) and is small.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventmetrics.functions.columns import arm_label, instant_lit, nullif_empty, ratio, utc_day
@@ -52,20 +52,27 @@ def checkout_attribution(stg: DataFrame, window_hours: int = 24,
     """Per (day, label, user): the day's first checkout, and conversion of the first-ever purchase.
 
     ``converted_24h`` is 1 when the user's first purchase ever lies in
-    [first checkout, first checkout + window). Both sides are aggregated before
-    the join on user_id, so no side carries more than one row per user-day.
-    With ``by_experiment`` the checkout groups also carry ``experiment_key``.
-    ``since`` (an instant) keeps checkouts from then on; the filter is on
-    ``event_ts`` itself so it reaches the file scan, while first purchases are
-    still taken over the whole history.
+    [first checkout, first checkout + window). One scan reads checkouts and
+    purchases together; a partial aggregate per (user, day, label) collapses a
+    hot user before the shuffle, and the user's first purchase is then a
+    minimum over that user's few pre-aggregated rows (one per active day and
+    label), so no group ever holds raw events. With ``by_experiment`` the
+    checkout groups also carry ``experiment_key``. ``since`` (an instant)
+    keeps checkouts from then on; the filter is on ``event_ts`` itself so it
+    reaches the file scan, while purchases are still read over all history.
     """
-    keys = (["experiment_key"] if by_experiment else []) + ["event_day", "label", "user_id"]
-    ck = stg.where(F.col("event_name") == "checkout_started")
-    if since is not None:
-        ck = ck.where(F.col("event_ts") >= instant_lit(since))
-    checkouts = (_labelled(ck)
-                 .groupBy(*keys).agg(F.min("event_ts").alias("first_checkout_ts")))
-    out = checkouts.join(first_purchases(stg), "user_id", "left")
+    name = F.col("event_name")
+    is_checkout = name == "checkout_started"
+    is_purchase = name == "purchase_completed"
+    keep_checkout = is_checkout if since is None else is_checkout & (F.col("event_ts") >= instant_lit(since))
+    ev = stg.where(keep_checkout | is_purchase)
+    keys = ["user_id", "event_day", "label"] + (["experiment_key"] if by_experiment else [])
+    per_group = _labelled(ev).groupBy(*keys).agg(
+        F.min(F.when(keep_checkout, F.col("event_ts"))).alias("first_checkout_ts"),
+        F.min(F.when(is_purchase, F.col("event_ts"))).alias("_first_purchase_here"))
+    user = Window.partitionBy("user_id")
+    out = (per_group.withColumn("first_purchase_ts", F.min("_first_purchase_here").over(user))
+           .where(F.col("first_checkout_ts").isNotNull()))
     return out.select(
         *(["experiment_key"] if by_experiment else []),
         "event_day", F.col("label").alias("variant"), "user_id", "first_checkout_ts",

@@ -15,6 +15,7 @@ from eventmetrics.functions.properties import (DECIMAL_TEXT, INTEGER_TEXT, prope
 from eventmetrics.functions.sqltext import with_views
 from eventmetrics.operators.kpis import CONVERSION_VIEWS
 from eventmetrics.operators.staging import ORDER_FACTS_SQL, USER_DIMENSION_SQL
+from eventmetrics.runtime import cut_lineage
 from eventmetrics.schemas import ARMS, EVENT_NAMES
 
 # The ten not-null checks: (table, column, key column of the offending row).
@@ -193,57 +194,62 @@ def quality_report(tables: dict[str, DataFrame], as_of: str | dt.datetime) -> Da
 SNAKE_CASE = r"^[a-z]+(_[a-z]+)*$"
 
 
-def _property_values(events: DataFrame) -> DataFrame:
-    """One row per event and top-level property: key, JSON kind, text, presence."""
-    m = events.select("event_name", F.explode(property_map("properties")).alias("key", "val"))
-    kind = variant_type("val")
-    text = variant_text("val")
-    as_dec = F.try_variant_get(F.col("val"), "$", "decimal(38,10)")
-    return m.select(
-        "event_name", "key", kind.alias("kind"), text.alias("text"),
-        ((kind != "null") & ~((kind == "string") & F.coalesce(text == "", F.lit(False)))).alias("present"),
-        ((kind == "number") & F.coalesce(as_dec == F.floor(as_dec), F.lit(False))).alias("integral"))
-
-
 def tracking_violations(events: DataFrame, plan: DataFrame) -> DataFrame:
     """Breaches of the tracking plan per (event_name, rule, property).
 
     Rules: bad_name (not lower snake_case), unknown_name (not in the plan),
     missing_required (absent, JSON null or ''), wrong_type (present value not
     of the planned type) and bad_enum (text outside the allowed values).
-    Name rules are judged once per distinct name after counting rows; property
-    rules join each event's exploded keys to the small plan and aggregate.
+
+    The events are scanned once: each event's top-level keys are exploded
+    (an event without keys still yields one row), joined to the small plan,
+    and reduced to one row per (event_name, key) carrying the event count,
+    the present count and the rule counts. Everything after that aggregate -
+    name rules, required keys absent from an event - works on that small
+    result, which is checkpointed (this call runs that one pass eagerly).
     """
-    per_name = events.groupBy("event_name").agg(F.count(F.lit(1)).alias("n"))
+    exploded = events.select("event_name", F.posexplode_outer(property_map("properties")).alias("pos", "key", "val"))
+    kind = variant_type("val")
+    text = variant_text("val")
+    as_dec = F.try_variant_get(F.col("val"), "$", "decimal(38,10)")
+    present = F.col("key").isNotNull() & (kind != "null") & ~((kind == "string") & F.coalesce(text == "", F.lit(False)))
+    rules = plan.select("event_name", F.col("property").alias("key"), "value_type", "allowed_values") \
+        .dropDuplicates(["event_name", "key"])
+    vals = exploded.select("event_name", "pos", "key", kind.alias("kind"), text.alias("text"),
+                           present.alias("present"),
+                           ((kind == "number") & F.coalesce(as_dec == F.floor(as_dec), F.lit(False))).alias("integral")) \
+        .join(rules, ["event_name", "key"], "left")
+    vt, k, t = F.col("value_type"), F.col("kind"), F.col("text")
+    right_type = (F.when(vt == "numeric", (k == "number") | ((k == "string") & t.rlike(DECIMAL_TEXT)))
+                  .when(vt == "int", F.col("integral") | ((k == "string") & t.rlike(INTEGER_TEXT)))
+                  .otherwise(k == "string"))
+    planned = vt.isNotNull()
+    wrong = planned & F.col("present") & ~F.coalesce(right_type, F.lit(False))
+    bad_enum = (planned & F.col("present") & (vt == "enum") & (k == "string")
+                & ~F.coalesce(F.array_contains("allowed_values", t), F.lit(False)))
+    # The aggregate is tiny (names x keys) and feeds several branches below:
+    # checkpointing it makes the single pass over the events really single.
+    per_key = cut_lineage(vals.groupBy("event_name", "key").agg(
+        F.count_if(F.col("pos").isNull() | (F.col("pos") == 0)).alias("events_here"),
+        F.count_if(planned & F.col("present")).alias("present_n"),
+        F.count_if(wrong).alias("wrong_type"),
+        F.count_if(bad_enum).alias("bad_enum")))
+    per_name = per_key.groupBy("event_name").agg(F.sum("events_here").alias("n"))
     plan_names = plan.select(F.col("event_name").alias("_pn")).distinct()
     named = per_name.join(plan_names, per_name["event_name"] == plan_names["_pn"], "left")
+    null_property = F.lit(None).cast("string").alias("property")
     name_rules = _union([
         named.where(~F.coalesce(F.col("event_name").rlike(SNAKE_CASE), F.lit(False)))
-        .select("event_name", F.lit("bad_name").alias("rule"), F.lit(None).cast("string").alias("property"),
-                F.col("n").alias("violations")),
+        .select("event_name", F.lit("bad_name").alias("rule"), null_property, F.col("n").alias("violations")),
         named.where(F.col("_pn").isNull())
-        .select("event_name", F.lit("unknown_name").alias("rule"), F.lit(None).cast("string").alias("property"),
-                F.col("n").alias("violations")),
+        .select("event_name", F.lit("unknown_name").alias("rule"), null_property, F.col("n").alias("violations")),
     ])
-    rules = plan.select("event_name", F.col("property").alias("key"), "value_type", "required",
-                        "allowed_values").dropDuplicates(["event_name", "key"])
-    vals = _property_values(events).join(rules, ["event_name", "key"], "inner")
-    vt, kind, text = F.col("value_type"), F.col("kind"), F.col("text")
-    right_type = (F.when(vt == "numeric", (kind == "number") | ((kind == "string") & text.rlike(DECIMAL_TEXT)))
-                  .when(vt == "int", F.col("integral") | ((kind == "string") & text.rlike(INTEGER_TEXT)))
-                  .otherwise(kind == "string"))
-    wrong = F.col("present") & ~F.coalesce(right_type, F.lit(False))
-    bad_enum = (F.col("present") & (vt == "enum") & (kind == "string")
-                & ~F.coalesce(F.array_contains("allowed_values", text), F.lit(False)))
-    per_prop = vals.groupBy("event_name", "key").agg(
-        F.count_if(F.col("present")).alias("present_n"),
-        F.count_if(wrong).alias("wrong_type"),
-        F.count_if(bad_enum).alias("bad_enum"))
-    required = rules.where(F.col("required")).join(per_name, "event_name", "inner") \
-        .join(per_prop.select("event_name", "key", "present_n"), ["event_name", "key"], "left") \
-        .select("event_name", F.lit("missing_required").alias("rule"), F.col("key").alias("property"),
-                (F.col("n") - F.coalesce("present_n", F.lit(0))).alias("violations"))
-    typed = per_prop.select("event_name", F.explode(F.array(
+    required = (plan.where(F.col("required")).select("event_name", F.col("property").alias("key")).distinct()
+                .join(per_name, "event_name", "inner")
+                .join(per_key.select("event_name", "key", "present_n"), ["event_name", "key"], "left")
+                .select("event_name", F.lit("missing_required").alias("rule"), F.col("key").alias("property"),
+                        (F.col("n") - F.coalesce("present_n", F.lit(0))).alias("violations")))
+    typed = per_key.where(F.col("key").isNotNull()).select("event_name", F.explode(F.array(
         F.struct(F.lit("wrong_type").alias("rule"), F.col("key").alias("property"),
                  F.col("wrong_type").alias("violations")),
         F.struct(F.lit("bad_enum").alias("rule"), F.col("key").alias("property"),
