@@ -26,7 +26,7 @@ def validate_landing_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 def append_new_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     run_dir = new_run_dir(spark, "append")
     store = fresh_store(spark, tables_dir, run_dir)
-    return load.append_new_events(table(spark, tables_dir, "landing_events"), store)
+    return load.append_new_events(table(spark, tables_dir, "landing_events"), store, run_dir)
 
 
 def daily_event_load(spark: SparkSession, tables_dir: str) -> DataFrame:

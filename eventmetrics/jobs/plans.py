@@ -24,7 +24,7 @@ def _append(spark, tables_dir, purpose):
     run_dir = new_run_dir(spark, purpose)
     store = fresh_store(spark, tables_dir, run_dir)
     before = store.read()
-    new = load.append_new_events(table(spark, tables_dir, "landing_events"), store)
+    new = load.append_new_events(table(spark, tables_dir, "landing_events"), store, run_dir)
     return run_dir, before, new
 
 
@@ -34,7 +34,7 @@ def incremental_mart_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = fresh_store(spark, tables_dir, run_dir)
     before = store.read()
     _, built = warehouse.warehouse_build(before, f"{run_dir}/warehouse", "0000")
-    new = load.append_new_events(table(spark, tables_dir, "landing_events"), store)
+    new = load.append_new_events(table(spark, tables_dir, "landing_events"), store, run_dir)
     refreshed = {}
     for name in warehouse.MARTS:
         mart = warehouse.refresh_mart(built[name], before, new, name)

@@ -7,15 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from eventmetrics.jobs.common import DAILY_AS_OF, events, staged, table
 from eventmetrics.operators import kpis, staging
 from eventmetrics.operators import quality as q
-from eventmetrics.runtime import broadcast_if_small, new_run_dir
+from eventmetrics.runtime import broadcast_if_small, cut_lineage, new_run_dir
 from eventmetrics.sources.landing import valid_lines
 from eventmetrics.sources.tables import write_batch
 
 
-def checked_tables(stg: DataFrame) -> dict[str, DataFrame]:
+def checked_tables(stg: DataFrame, materialize_users: bool = False) -> dict[str, DataFrame]:
+    """The four relations the 21 checks read; optionally with the user dimension checkpointed.
+
+    Four checks read the user dimension; checkpointing it once (one row per
+    user) saves three user-keyed shuffles of the staged events.
+    """
+    users = staging.user_dimension(stg)
     return {
         "stage_events": stg,
-        "user_dimension": staging.user_dimension(stg),
+        "user_dimension": cut_lineage(users) if materialize_users else users,
         "order_facts": staging.order_facts(stg),
         "conversion_daily": kpis.conversion_daily(stg),
     }
@@ -50,7 +56,7 @@ def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     the JSON property bags are parsed once, not once per check.
     """
     stg_path = write_batch(staged(spark, tables_dir), f"{new_run_dir(spark, 'quality')}/stage_events", prefix="v")
-    return q.quality_report(checked_tables(spark.read.parquet(stg_path)), DAILY_AS_OF)
+    return q.quality_report(checked_tables(spark.read.parquet(stg_path), materialize_users=True), DAILY_AS_OF)
 
 
 def tracking_violations(spark: SparkSession, tables_dir: str) -> DataFrame:

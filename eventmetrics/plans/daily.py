@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from eventmetrics.functions.columns import instant_lit
 from eventmetrics.operators import experiments, monitors, quality
 from eventmetrics.plans.warehouse import warehouse_build
+from eventmetrics.runtime import cut_lineage
 from eventmetrics.sources.alerts import append_alerts
 from eventmetrics.sources.load import ABORTED, daily_event_load
 from eventmetrics.sources.tables import EventStore, write_batch
@@ -69,8 +70,9 @@ def daily_run(landing: DataFrame, store: EventStore, run_dir: str, as_of,
                 raise
             build_ok = False
     if build_ok:
-        report = quality.quality_report(
-            {k: built[k] for k in ("stage_events", "user_dimension", "order_facts", "conversion_daily")}, as_of)
+        checked = {k: built[k] for k in ("stage_events", "order_facts", "conversion_daily")}
+        checked["user_dimension"] = cut_lineage(built["user_dimension"])
+        report = quality.quality_report(checked, as_of)
         write_batch(report, f"{run_dir}/quality_report", prefix="run")
         failures = spark.read.parquet(*[f"{run_dir}/quality_report"]).where(F.col("status") == "FAIL").count()
         if failures == 0:

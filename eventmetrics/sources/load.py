@@ -51,13 +51,17 @@ def new_events(candidates: DataFrame, stored_ids: DataFrame, max_broadcast: int
     return candidates.join(hits, "event_id", "left_anti")
 
 
-def append_new_events(landing: DataFrame, store: EventStore) -> DataFrame:
+def append_new_events(landing: DataFrame, store: EventStore, run_dir: str | None = None) -> DataFrame:
     """Append valid, typed landing events whose id is new; return the appended rows.
 
+    With ``run_dir`` the validated batch is written there once first, so the
+    id probe and the append read typed rows instead of re-validating.
     Running it again on the grown store appends and returns nothing.
     """
-    checked = line_reasons(landing)
-    candidates = typed_events(checked.where(F.size("reasons") == 0))
+    if run_dir is not None:
+        candidates = StagedBatch.stage(landing, run_dir).valid()
+    else:
+        candidates = typed_events(line_reasons(landing).where(F.size("reasons") == 0))
     fresh = new_events(candidates, store.read_ids())
     return store.append(fresh)
 
