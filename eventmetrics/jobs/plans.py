@@ -35,10 +35,9 @@ def incremental_mart_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     before = store.read()
     _, built = warehouse.warehouse_build(before, f"{run_dir}/warehouse", "0000")
     new = load.append_new_events(table(spark, tables_dir, "landing_events"), store, run_dir)
-    refreshed = {}
-    for name in warehouse.MARTS:
-        mart = warehouse.refresh_mart(built[name], before, new, name)
-        refreshed[name] = warehouse.write_version(mart, f"{run_dir}/warehouse", name, "0001")
+    marts = warehouse.refresh_marts({name: built[name] for name in warehouse.MARTS}, before, new)
+    refreshed = {name: warehouse.write_version(mart, f"{run_dir}/warehouse", name, "0001")
+                 for name, mart in marts.items()}
     return refreshed["conversion_daily"]
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from eventmetrics.functions.columns import ratio
 from eventmetrics.operators import kpis, staging
+from eventmetrics.runtime import cut_lineage
 from eventmetrics.sources.tables import committed_batches, write_batch
 
 FACTS = ("order_facts", "user_purchases")
@@ -83,10 +84,27 @@ def warehouse_build(raw: DataFrame, root: str, version: str) -> tuple[DataFrame,
 
 # --- incremental maintenance ------------------------------------------------------
 
-def _affected_events(before: DataFrame, new: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Stored and appended events of the users that appear in ``new``."""
+# Most affected users whose ids are broadcast to filter the store map-side.
+MAX_BROADCAST_USERS = 5_000_000
+
+
+def affected_history(before: DataFrame, new: DataFrame, max_broadcast: int = MAX_BROADCAST_USERS) -> DataFrame:
+    """Stored events of the users that appear in ``new``, checkpointed once.
+
+    Up to ``max_broadcast`` distinct users (counted first) are broadcast, so
+    the store is only scanned and filtered, never shuffled; more users fall
+    back to a shuffle semi-join. The result feeds every mart's before and
+    after computation, so it is materialised in the shared checkpoint folder.
+    """
     users = new.select("user_id").distinct()
-    old = before.join(users, "user_id", "left_semi")
+    probe = F.broadcast(users) if users.count() <= max_broadcast else users
+    return cut_lineage(before.join(probe, "user_id", "left_semi"))
+
+
+def _affected_events(before: DataFrame, new: DataFrame, old: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Stored and appended events of the users that appear in ``new``."""
+    if old is None:
+        old = affected_history(before, new)
     return old, old.unionByName(new.select(*before.columns))
 
 
@@ -94,9 +112,12 @@ def _signed(df: DataFrame, keys: list[str], counts: list[str], sign: int) -> Dat
     return df.select(*keys, *[(F.col(c) * sign).cast("long").alias(c) for c in counts])
 
 
-def mart_delta(before: DataFrame, new: DataFrame, mart: str) -> DataFrame:
-    """Per mart key: count changes caused by appending ``new`` to ``before``."""
-    old, after = _affected_events(before, new)
+def mart_delta(before: DataFrame, new: DataFrame, mart: str, history: DataFrame | None = None) -> DataFrame:
+    """Per mart key: count changes caused by appending ``new`` to ``before``.
+
+    ``history`` is ``affected_history(before, new)`` when already computed.
+    """
+    old, after = _affected_events(before, new, history)
     spec = MART_SPECS[mart]
     b = spec["counts"](staging.stage_events(old))
     a = spec["counts"](staging.stage_events(after))
@@ -169,18 +190,25 @@ def _activation_apply(mart, delta):
     return out.select(*keys, *cols, rate.alias("activation_rate"))
 
 
-def refresh_mart(mart: DataFrame, before: DataFrame, new: DataFrame, name: str) -> DataFrame:
+def refresh_mart(mart: DataFrame, before: DataFrame, new: DataFrame, name: str,
+                 history: DataFrame | None = None) -> DataFrame:
     """The mart after appending ``new``, equal to a full rebuild over before + new."""
-    delta = mart_delta(before, new, name)
+    delta = mart_delta(before, new, name, history)
     if name == "activation_daily":
         return _activation_apply(mart, delta)
     return apply_delta(mart, delta, name)
 
 
+def refresh_marts(marts: dict[str, DataFrame], before: DataFrame, new: DataFrame) -> dict[str, DataFrame]:
+    """Refresh several marts from one pass over the affected users' history."""
+    history = affected_history(before, new)
+    return {name: refresh_mart(mart, before, new, name, history) for name, mart in marts.items()}
+
+
 def restatement_audit(before: DataFrame, new: DataFrame) -> DataFrame:
     """Daily conversion rows whose starters or converters change when ``new`` is loaded."""
     base = kpis.conversion_daily(staging.stage_events(before)).drop("checkout_to_purchase_rate_24h")
-    delta = mart_delta(before, new, "conversion_daily")
+    delta = mart_delta(before, new, "conversion_daily", affected_history(before, new))
     changed = delta.where((F.col("users_started_checkout") != 0) | (F.col("users_purchased_24h") != 0))
     j = changed.join(base, ["event_day", "variant"], "left")
     bs, bc = base["users_started_checkout"], base["users_purchased_24h"]

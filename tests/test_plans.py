@@ -24,9 +24,12 @@ def test_incremental_refresh_equals_full_rebuild(spark, sf001):
     full = {"activation_daily": kpis.activation_daily(after_stg),
             "conversion_daily": kpis.conversion_daily(after_stg),
             "retention_cohort": kpis.retention_cohort(after_stg)}
+    refreshed = warehouse.refresh_marts({name: built[name] for name in warehouse.MARTS}, before, new)
     for name in warehouse.MARTS:
-        refreshed = warehouse.refresh_mart(built[name], before, new, name)
-        assert _rows(refreshed.select(*full[name].columns)) == _rows(full[name]), name
+        assert _rows(refreshed[name].select(*full[name].columns)) == _rows(full[name]), name
+    # The per-mart entry point gives the same rows.
+    single = warehouse.refresh_mart(built["retention_cohort"], before, new, "retention_cohort")
+    assert _rows(single) == _rows(refreshed["retention_cohort"])
 
 
 def test_restatement_audit_lists_changed_days(spark, sf001):
