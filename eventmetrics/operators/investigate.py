@@ -277,28 +277,32 @@ def incident_triage(raw: DataFrame, as_of, hours: int = 48, event_name: str = "p
 
 
 def kpi_change_explanation(stg: DataFrame, raw: DataFrame, as_of, k: int = 2,
-                           drop_ratio: float = 0.5) -> DataFrame:
+                           drop_ratio: float = 0.5, min_hour_purchases: int = 3) -> DataFrame:
     """Why the 24-hour conversion of the day before ``as_of`` changed, per arm.
 
     data_issue is true when that day's raw events fall below ``drop_ratio`` of
-    the day before, or when an hour of that day has checkouts but no purchase
-    events at all (a tracking gap). moving_stage is the funnel stage whose
-    ratio moved more (exposure_to_checkout or checkout_to_purchase), and
-    top_segments lists the ``k`` segments that moved most.
+    the day before, or when some hour of that day has no purchase event while
+    the same hour of the day before had at least ``min_hour_purchases`` (a
+    tracking gap rather than a real drop). moving_stage is the funnel stage
+    whose ratio moved more (exposure_to_checkout or checkout_to_purchase), and
+    top_segments lists the ``k`` segments whose ratio moved most.
     """
     day = utc_date_of(as_of) - dt.timedelta(days=1)
     snap = kpi_snapshot(stg, _midnight(day), days=1)
     dod = day_over_day(snap).where(F.col("event_day") == F.lit(day))
     lo, hi = _midnight(day - dt.timedelta(days=1)), _midnight(day + dt.timedelta(days=1))
     ev = raw.where((F.col("event_ts") >= instant_lit(lo)) & (F.col("event_ts") < instant_lit(hi)))
-    hourly = ev.groupBy(utc_day("event_ts").alias("d"), utc_hour("event_ts").alias("h")).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(F.col("event_name") == "checkout_started").alias("c"),
-        F.count_if(F.col("event_name") == "purchase_completed").alias("p"))
-    checks = hourly.groupBy(F.lit(day).alias("event_day")).agg(
-        F.sum(F.when(F.col("d") == F.lit(day), F.col("n"))).alias("raw_day"),
-        F.sum(F.when(F.col("d") < F.lit(day), F.col("n"))).alias("raw_before"),
-        F.count_if((F.col("d") == F.lit(day)) & (F.col("c") > 0) & (F.col("p") == 0)).alias("gap_hours"))
+    on_day = utc_day("event_ts") == F.lit(day)
+    hour_of_day = F.hour(utc_hour("event_ts"))
+    purchase = F.col("event_name") == "purchase_completed"
+    hourly = ev.groupBy(hour_of_day.alias("h")).agg(
+        F.count_if(on_day).alias("n_day"), F.count_if(~on_day).alias("n_before"),
+        F.count_if(on_day & purchase).alias("p_day"), F.count_if(~on_day & purchase).alias("p_before"))
+    # Hours of the day with no row at all also count when the day before had purchases.
+    checks = hourly.agg(
+        F.sum("n_day").alias("raw_day"), F.sum("n_before").alias("raw_before"),
+        F.count_if((F.col("p_day") == 0) & (F.col("p_before") >= min_hour_purchases)).alias("gap_hours")) \
+        .withColumn("event_day", F.lit(day))
     segs = segment_deltas(stg, day, k).agg(F.concat_ws("; ", F.collect_list(F.concat(
         F.col("dimension"), F.lit("="), F.col("segment"), F.lit(" ("),
         format_fixed(F.col("delta_pp"), F.lit(1)), F.lit(" pp)")))).alias("top_segments")) \
@@ -312,7 +316,8 @@ def kpi_change_explanation(stg: DataFrame, raw: DataFrame, as_of, k: int = 2,
     return j.select("event_day", "variant", "delta_conversion_pp", stage.alias("moving_stage"),
                     F.coalesce(data_issue, F.lit(False)).alias("data_issue"),
                     F.col("gap_hours").cast("long").alias("tracking_gap_hours"),
-                    "raw_day", "raw_before", "top_segments")
+                    F.col("raw_day").cast("long").alias("raw_day"),
+                    F.col("raw_before").cast("long").alias("raw_before"), "top_segments")
 
 
 _STG = [("stage_events", STAGE_EVENTS_SQL)]

@@ -249,3 +249,24 @@ def test_exact_quantiles_match_brute_force(spark):
         xs = sorted(v for k, v in vals if k == g and v is not None)
         n = len(xs)
         assert got[g] == (n, xs[position(0.5, n) - 1], xs[position(0.9, n) - 1])
+
+
+def test_kpi_change_explanation_flags_a_purchase_gap(spark):
+    from eventmetrics.operators.investigate import kpi_change_explanation
+
+    rows = []
+    # Two made-up days of traffic; purchases stop between 10:00 and 13:00 on the second day.
+    for day in (1, 2):
+        for hour in range(24):
+            for i in range(4):
+                user = f"d{day}h{hour}u{i}"
+                rows.append((user, "control", ts(day, hour, i), "checkout_started", "{}"))
+                if not (day == 2 and 10 <= hour < 13):
+                    rows.append((user, "control", ts(day, hour, i + 5), "purchase_completed",
+                                 '{"order_id":"%s","revenue":10}' % user))
+    raw = raw_log(spark, rows)
+    out = kpi_change_explanation(staging.stage_events(raw), raw, "2024-01-03T00:00:00Z").collect()
+    assert len(out) == 1
+    r = out[0]
+    assert r.data_issue is True and r.tracking_gap_hours == 3
+    assert r.delta_conversion_pp < 0 and r.moving_stage == "checkout_to_purchase"
