@@ -26,11 +26,15 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def build_session(master: str = "local[*]", app_name: str = "eventmetrics",
+def build_session(master: str | None = "local[*]", app_name: str = "eventmetrics",
                   shuffle_partitions: int | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings above and the UI switched off."""
-    builder = (SparkSession.builder.master(master).appName(app_name)
-               .config("spark.ui.enabled", "false"))
+    """Create (or reuse) a session with the settings above and the UI switched off.
+
+    ``master=None`` leaves the master to ``spark-submit`` / the cluster config.
+    """
+    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    if master is not None:
+        builder = builder.master(master)
     if shuffle_partitions is not None:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in SESSION_SETTINGS.items():

@@ -50,3 +50,14 @@ def test_monitor_jobs_run(spark, sf001):
     z = mjobs.conversion_zscore(spark, sf001).collect()
     assert {r.variant for r in z} <= {"control", "treatment"}
     mjobs.monitor_alerts(spark, sf001).collect()
+
+
+def test_dirty_store_trips_the_planted_checks(spark, sf001):
+    status = {(r.table_name, r.column_name, r.check_name): r.status
+              for r in qjobs.quality_report(spark, sf001).collect()}
+    # Off-catalogue event names, stray arm labels, reused order ids and future-dated events.
+    for key in [("stage_events", "event_name", "accepted_values"), ("stage_events", "variant", "accepted_values"),
+                ("order_facts", "order_id", "unique"), ("stage_events", "event_ts", "expression_is_true"),
+                ("order_facts", "revenue", "expression_is_true")]:
+        assert status[key] == "FAIL", key
+    assert status[("order_facts", "user_id", "relationships")] == "PASS"
