@@ -141,49 +141,41 @@ def check_expressions(tables: dict[str, DataFrame], as_of: str | dt.datetime) ->
 def quality_report(tables: dict[str, DataFrame], as_of: str | dt.datetime) -> DataFrame:
     """All 21 checks with their failure counts and PASS/FAIL.
 
-    Row-level checks on one table are counted in a single aggregate over that
-    table (``count_if`` per rule), so each table is scanned once for them.
+    Per checked table, one aggregate counts the not-null and expression
+    failures (``count_if``) and the distinct offending values of its
+    accepted-values columns (``count_distinct``); each unique column adds one
+    grouping, and the relationship one anti-join. So a table is read once for
+    all of its row rules instead of once per check.
     """
-    counts: list[DataFrame] = []
-    stg, users, orders = tables["stage_events"], tables["user_dimension"], tables["order_facts"]
     limit = F.timestamp_micros(F.unix_micros(instant_lit(as_of)) + 5 * 60_000_000)
-    per_table_rules = {
-        "stage_events": [(c, NOT_NULL, F.col(c).isNull()) for c in
-                         ("event_id", "event_ts", "user_id", "session_id", "event_name")]
-        + [("event_ts", EXPRESSION_IS_TRUE, ~(F.col("event_ts") <= limit))],
-        "user_dimension": [(c, NOT_NULL, F.col(c).isNull()) for c in ("user_id", "first_event_ts")],
-        "order_facts": [(c, NOT_NULL, F.col(c).isNull()) for c in ("order_id", "user_id", "revenue")]
-        + [("revenue", EXPRESSION_IS_TRUE, ~(F.col("revenue") >= 0)),
-           ("items", EXPRESSION_IS_TRUE, ~(F.col("items").isNull() | (F.col("items") > 0)))],
-        "conversion_daily": [("checkout_to_purchase_rate_24h", EXPRESSION_IS_TRUE,
-                              ~(F.col("checkout_to_purchase_rate_24h").isNull()
-                                | F.col("checkout_to_purchase_rate_24h").between(0, 1)))],
+    rate = F.col("checkout_to_purchase_rate_24h")
+    expressions = {
+        ("stage_events", "event_ts"): F.col("event_ts") <= limit,
+        ("order_facts", "revenue"): F.col("revenue") >= 0,
+        ("order_facts", "items"): F.col("items").isNull() | (F.col("items") > 0),
+        ("conversion_daily", "checkout_to_purchase_rate_24h"): rate.isNull() | rate.between(0, 1),
     }
-    for t, rules in per_table_rules.items():
-        wide = tables[t].agg(*[F.count_if(F.coalesce(cond, F.lit(False))).alias(f"r{i}")
-                               for i, (_, _, cond) in enumerate(rules)])
-        stacked = wide.select(F.explode(F.array(*[
+    counts: list[DataFrame] = []
+    for t in ("stage_events", "user_dimension", "order_facts", "conversion_daily"):
+        rules = [(c, NOT_NULL, F.count_if(F.col(c).isNull())) for tt, c, _ in NOT_NULL_CHECKS if tt == t]
+        rules += [(c, EXPRESSION_IS_TRUE, F.count_if(~F.coalesce(cond, F.lit(True))))
+                  for (tt, c), cond in expressions.items() if tt == t]
+        rules += [(c, ACCEPTED_VALUES,
+                   F.count_distinct(F.when(F.col(c).isNotNull() & ~F.col(c).isin(*values), F.col(c))))
+                  for tt, c, values in ACCEPTED_CHECKS if tt == t]
+        wide = tables[t].agg(*[agg.alias(f"r{i}") for i, (_, _, agg) in enumerate(rules)])
+        counts.append(wide.select(F.explode(F.array(*[
             F.struct(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"),
                      F.lit(k).alias("check_name"), F.col(f"r{i}").cast("long").alias("failures"))
-            for i, (c, k, _) in enumerate(rules)])).alias("s")).select("s.*")
-        counts.append(stacked)
-    uniq = check_unique(tables).groupBy("table_name", "column_name").agg(F.count(F.lit(1)).alias("n"))
-    acc = check_accepted_values(tables).groupBy("table_name", "column_name").agg(F.count(F.lit(1)).alias("n"))
-    rel = check_orders_have_users(orders, users).agg(F.count(F.lit(1)).alias("n"))
-    grid = []
+            for i, (c, k, _) in enumerate(rules)])).alias("s")).select("s.*"))
     for t, c in UNIQUE_CHECKS:
-        grid.append((t, c, UNIQUE))
-    for t, c, _ in ACCEPTED_CHECKS:
-        grid.append((t, c, ACCEPTED_VALUES))
-    spark = stg.sparkSession
-    names = spark.createDataFrame(grid, "table_name string, column_name string, check_name string")
-    found = (uniq.withColumn("check_name", F.lit(UNIQUE))
-             .unionByName(acc.withColumn("check_name", F.lit(ACCEPTED_VALUES))))
-    keyed = names.join(found, ["table_name", "column_name", "check_name"], "left").select(
-        "table_name", "column_name", "check_name", F.coalesce("n", F.lit(0)).cast("long").alias("failures"))
-    counts.append(keyed)
-    counts.append(rel.select(F.lit("order_facts").alias("table_name"), F.lit("user_id").alias("column_name"),
-                             F.lit(RELATIONSHIPS).alias("check_name"), F.col("n").cast("long").alias("failures")))
+        counts.append(unique_violations(tables[t], c).agg(F.count(F.lit(1)).cast("long").alias("failures"))
+                      .select(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"),
+                              F.lit(UNIQUE).alias("check_name"), "failures"))
+    rel = check_orders_have_users(tables["order_facts"], tables["user_dimension"])
+    counts.append(rel.agg(F.count(F.lit(1)).cast("long").alias("failures"))
+                  .select(F.lit("order_facts").alias("table_name"), F.lit("user_id").alias("column_name"),
+                          F.lit(RELATIONSHIPS).alias("check_name"), "failures"))
     out = _union(counts)
     return out.withColumn("status", F.when(F.col("failures") == 0, F.lit("PASS")).otherwise(F.lit("FAIL")))
 
