@@ -151,8 +151,11 @@ def cumulative_readout_by_day(conv: DataFrame, orders: DataFrame, z: float = 1.9
     daily_orders = arm_sums(None, orders.withColumn("event_day", utc_day("order_ts")), ("event_day",))
     conv_cols = ["n_c", "x_c", "n_t", "x_t"]
     rev_cols = ["rev_c", "rev_n_c", "rev_t", "rev_n_t"]
-    days = (daily_conv.select("event_day", *conv_cols)
-            .join(daily_orders.select("event_day", *rev_cols), "event_day", "full"))
+    # The day axis is every conversion day (any label) and every order day, so a
+    # day whose rows carry only non-arm labels still gets its read-out.
+    axis = conv.select("event_day").unionByName(daily_orders.select("event_day")).distinct()
+    days = (axis.join(daily_conv.select("event_day", *conv_cols), "event_day", "left")
+            .join(daily_orders.select("event_day", *rev_cols), "event_day", "left"))
     running = Window.orderBy("event_day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cum = days.select("event_day", *[F.sum(F.coalesce(F.col(c), F.lit(0))).over(running).alias(c)
                                      for c in conv_cols + ["rev_n_c", "rev_n_t"]],
@@ -385,3 +388,58 @@ SELECT e.variant, e.exposed_users, coalesce(r.buyers, 0) AS buyers,
        coalesce(r.revenue, 0)::DOUBLE / e.exposed_users AS arpu
 FROM e LEFT JOIN r USING (variant)
 """)
+
+_DECISION_COLUMNS = """
+       CASE WHEN n1 > 0 THEN x1::DOUBLE / n1 ELSE 0.0 END AS p1,
+       CASE WHEN n2 > 0 THEN x2::DOUBLE / n2 ELSE 0.0 END AS p2,
+       CASE WHEN k1 > 0 THEN s1::DOUBLE / k1 END AS a1,
+       CASE WHEN k2 > 0 THEN s2::DOUBLE / k2 END AS a2"""
+
+_VERDICT = """
+       CASE WHEN n1 > 0 AND n2 > 0 THEN p2 - p1 - 1.96 * sqrt(p1 * (1 - p1) / n1 + p2 * (1 - p2) / n2) END AS ci_low,
+       CASE WHEN n1 > 0 AND n2 > 0 THEN p2 - p1 + 1.96 * sqrt(p1 * (1 - p1) / n1 + p2 * (1 - p2) / n2) END AS ci_high,
+       CASE WHEN a1 <> 0 THEN (a2 - a1) / a1 END AS aov_change"""
+
+CUMULATIVE_READOUT_BY_DAY_SQL = with_views(CONVERSION_VIEWS + [("order_facts", ORDER_FACTS_SQL)], f"""
+WITH days AS (SELECT DISTINCT event_day FROM conversion_daily),
+t AS (SELECT d.event_day,
+        coalesce(sum(c.users_started_checkout) FILTER (WHERE c.variant = 'control'), 0)::BIGINT AS n1,
+        coalesce(sum(c.users_purchased_24h) FILTER (WHERE c.variant = 'control'), 0)::BIGINT AS x1,
+        coalesce(sum(c.users_started_checkout) FILTER (WHERE c.variant = 'treatment'), 0)::BIGINT AS n2,
+        coalesce(sum(c.users_purchased_24h) FILTER (WHERE c.variant = 'treatment'), 0)::BIGINT AS x2
+      FROM days d LEFT JOIN conversion_daily c ON c.event_day <= d.event_day GROUP BY d.event_day),
+o AS (SELECT d.event_day,
+        sum(f.revenue) FILTER (WHERE f.variant = 'control') AS s1, count(f.revenue) FILTER (WHERE f.variant = 'control') AS k1,
+        sum(f.revenue) FILTER (WHERE f.variant = 'treatment') AS s2, count(f.revenue) FILTER (WHERE f.variant = 'treatment') AS k2
+      FROM days d LEFT JOIN order_facts f ON f.order_ts < (d.event_day + 1)::TIMESTAMPTZ GROUP BY d.event_day),
+p AS (SELECT t.*, o.s1, o.k1, o.s2, o.k2, {_DECISION_COLUMNS} FROM t JOIN o USING (event_day)),
+q AS (SELECT *, p2 - p1 AS diff, {_VERDICT} FROM p)
+SELECT event_day, n1 AS n_control, x1 AS x_control, n2 AS n_treatment, x2 AS x_treatment, diff, ci_low, ci_high,
+       aov_change,
+       CASE WHEN ci_low IS NULL THEN 'INSUFFICIENT'
+            WHEN ci_low > 0 AND NOT coalesce(aov_change < -0.02, false) THEN 'SHIP' ELSE 'HOLD' END AS verdict
+FROM q
+""")
+
+EXPERIMENT_DECISIONS_ALL_SQL = with_views([("stage_events", STAGE_EVENTS_SQL), ("order_facts", ORDER_FACTS_SQL)], f"""
+WITH ck AS (SELECT experiment_key, CAST(timezone('UTC', event_ts) AS DATE) AS d, coalesce(variant, 'unknown') AS v,
+                   user_id, min(event_ts) AS t FROM stage_events WHERE event_name = 'checkout_started' GROUP BY 1, 2, 3, 4),
+fp AS (SELECT user_id, min(event_ts) AS p FROM stage_events WHERE event_name = 'purchase_completed' GROUP BY 1),
+a AS (SELECT ck.experiment_key, ck.v, CASE WHEN fp.p >= ck.t AND fp.p < ck.t + INTERVAL 24 HOUR THEN 1 ELSE 0 END AS c
+      FROM ck LEFT JOIN fp USING (user_id)),
+t AS (SELECT e.experiment_key,
+        count(a.c) FILTER (WHERE a.v = 'control') AS n1, coalesce(sum(a.c) FILTER (WHERE a.v = 'control'), 0) AS x1,
+        count(a.c) FILTER (WHERE a.v = 'treatment') AS n2, coalesce(sum(a.c) FILTER (WHERE a.v = 'treatment'), 0) AS x2
+      FROM experiment_catalog e LEFT JOIN a ON a.experiment_key = e.experiment_key GROUP BY 1),
+o AS (SELECT e.experiment_key,
+        sum(f.revenue) FILTER (WHERE f.variant = 'control') AS s1, count(f.revenue) FILTER (WHERE f.variant = 'control') AS k1,
+        sum(f.revenue) FILTER (WHERE f.variant = 'treatment') AS s2, count(f.revenue) FILTER (WHERE f.variant = 'treatment') AS k2
+      FROM experiment_catalog e LEFT JOIN order_facts f ON f.experiment_key = e.experiment_key GROUP BY 1),
+p AS (SELECT t.*, o.s1, o.k1, o.s2, o.k2, {_DECISION_COLUMNS} FROM t JOIN o USING (experiment_key)),
+q AS (SELECT *, p2 - p1 AS diff, {_VERDICT} FROM p)
+SELECT experiment_key, n1::BIGINT AS n_control, x1::BIGINT AS x_control, n2::BIGINT AS n_treatment,
+       x2::BIGINT AS x_treatment, diff, ci_low, ci_high, aov_change,
+       CASE WHEN ci_low IS NULL THEN 'INSUFFICIENT'
+            WHEN ci_low > 0 AND NOT coalesce(aov_change < -0.02, false) THEN 'SHIP' ELSE 'HOLD' END AS verdict
+FROM q
+""")

@@ -402,3 +402,51 @@ SELECT h.hour, coalesce(c.events, 0) AS events FROM h LEFT JOIN c USING (hour)
 
 FIRST_MISSING_HOUR_SQL = "SELECT min(hour) FILTER (WHERE events = 0) AS first_missing_hour, " \
     "count(*) FILTER (WHERE events = 0) AS missing_hours FROM (" + HOURLY_GAP_FILL_SQL + ")"
+
+DAY_OVER_DAY_SQL = with_views(CONVERSION_VIEWS + [("kpi_snapshot", KPI_SNAPSHOT_VIEW.format(start="2025-04-16"))], """
+WITH f AS (SELECT *, CASE WHEN users_exposed = 0 THEN NULL ELSE users_started_checkout::DOUBLE / users_exposed END AS e2c,
+                  CASE WHEN users_started_checkout = 0 THEN NULL ELSE users_purchased::DOUBLE / users_started_checkout END AS c2p
+           FROM kpi_snapshot)
+SELECT a.event_day, a.variant,
+       100 * (a.checkout_to_purchase_rate_24h - b.checkout_to_purchase_rate_24h) AS delta_conversion_pp,
+       100 * (a.e2c - b.e2c) AS delta_exposure_to_checkout_pp,
+       100 * (a.c2p - b.c2p) AS delta_checkout_to_purchase_pp,
+       CAST(a.revenue - b.revenue AS DECIMAL(29,4)) AS delta_revenue
+FROM f a LEFT JOIN f b ON b.variant = a.variant AND b.event_day = a.event_day - 1
+""")
+
+FIRST_MISSING_HOUR_BY_EVENT_SQL = """
+WITH h AS (SELECT unnest(generate_series(TIMESTAMP '2025-04-15 00:00:00', TIMESTAMP '2025-04-17 00:00:00',
+                                         INTERVAL 1 HOUR)) AS hour),
+n AS (SELECT unnest(['app_open', 'signup_started', 'signup_completed', 'product_view', 'add_to_cart',
+                     'checkout_started', 'purchase_completed']) AS event_name),
+c AS (SELECT event_name, date_trunc('hour', timezone('UTC', event_ts)) AS hour, count(*) AS k FROM event_store
+      WHERE event_ts >= TIMESTAMPTZ '2025-04-15 00:00:00+00' GROUP BY 1, 2),
+g AS (SELECT n.event_name, h.hour, coalesce(c.k, 0) AS k FROM n CROSS JOIN h LEFT JOIN c USING (event_name, hour))
+SELECT event_name, min(hour) FILTER (WHERE k = 0) AS first_missing_hour, count(*) FILTER (WHERE k = 0) AS missing_hours,
+       sum(k)::BIGINT AS total_events
+FROM g GROUP BY event_name
+"""
+
+SEGMENT_DELTAS_SQL = with_views([("stage_events", STAGE_EVENTS_SQL)], """
+WITH seg AS (SELECT user_id, coalesce(max(referrer), 'unknown') AS referrer, coalesce(max(platform), 'unknown') AS platform,
+                    coalesce(max(country), 'unknown') AS country FROM stage_events GROUP BY user_id),
+ev AS (SELECT CAST(timezone('UTC', event_ts) AS DATE) AS d, user_id, event_name FROM stage_events
+       WHERE event_name IN ('checkout_started', 'purchase_completed')
+         AND CAST(timezone('UTC', event_ts) AS DATE) IN (DATE '2025-04-21', DATE '2025-04-22')),
+l AS (SELECT ev.d, ev.user_id, ev.event_name, s.dim, s.segment FROM ev JOIN (
+        SELECT user_id, 'referrer' AS dim, referrer AS segment FROM seg UNION ALL
+        SELECT user_id, 'platform', platform FROM seg UNION ALL
+        SELECT user_id, 'country', country FROM seg) s USING (user_id)),
+r AS (SELECT dim AS dimension, segment,
+        CASE WHEN count(DISTINCT user_id) FILTER (WHERE d = DATE '2025-04-21' AND event_name = 'checkout_started') = 0 THEN NULL
+             ELSE (count(DISTINCT user_id) FILTER (WHERE d = DATE '2025-04-21' AND event_name = 'purchase_completed'))::DOUBLE
+                  / count(DISTINCT user_id) FILTER (WHERE d = DATE '2025-04-21' AND event_name = 'checkout_started') END AS rate_before,
+        CASE WHEN count(DISTINCT user_id) FILTER (WHERE d = DATE '2025-04-22' AND event_name = 'checkout_started') = 0 THEN NULL
+             ELSE (count(DISTINCT user_id) FILTER (WHERE d = DATE '2025-04-22' AND event_name = 'purchase_completed'))::DOUBLE
+                  / count(DISTINCT user_id) FILTER (WHERE d = DATE '2025-04-22' AND event_name = 'checkout_started') END AS rate_day
+      FROM l GROUP BY 1, 2)
+SELECT dimension, segment, rate_before, rate_day, 100 * (rate_day - rate_before) AS delta_pp FROM r
+WHERE rate_day - rate_before IS NOT NULL
+ORDER BY abs(rate_day - rate_before) DESC, dimension, segment LIMIT 2
+""")

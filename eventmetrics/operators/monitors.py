@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from eventmetrics.functions.columns import (first_day_on_or_after, hours_between, instant_lit, parse_instant,
                                             seconds_between, utc_day)
+from eventmetrics.functions.sqltext import with_views
 from eventmetrics.functions.stats import format_fixed
+from eventmetrics.operators.kpis import CONVERSION_VIEWS
 from eventmetrics.schemas import ARMS
 
 PASS = "PASS"
@@ -191,3 +193,18 @@ SELECT max(event_ts) AS max_event_ts,
             THEN 'PASS' ELSE 'FAIL' END AS status
 FROM event_store
 """
+
+CONVERSION_ZSCORE_SQL = with_views(CONVERSION_VIEWS, """
+WITH r AS (SELECT * FROM conversion_daily WHERE variant IN ('control', 'treatment')
+           AND event_day::TIMESTAMP >= TIMESTAMP '2025-04-28 00:00:00' - INTERVAL 45 DAY),
+l AS (SELECT max(event_day) AS latest FROM r),
+b AS (SELECT variant, avg(checkout_to_purchase_rate_24h) AS mean_rate,
+             stddev_pop(checkout_to_purchase_rate_24h) AS std_rate
+      FROM r, l WHERE event_day < latest AND users_started_checkout >= 200
+        AND checkout_to_purchase_rate_24h IS NOT NULL GROUP BY variant)
+SELECT r.variant, r.event_day AS day, r.users_started_checkout, r.checkout_to_purchase_rate_24h AS rate,
+       b.mean_rate, b.std_rate,
+       CASE WHEN b.std_rate IS NULL OR b.std_rate = 0 THEN NULL
+            ELSE (r.checkout_to_purchase_rate_24h - b.mean_rate) / b.std_rate END AS z_score
+FROM r JOIN l ON r.event_day = l.latest LEFT JOIN b USING (variant)
+""")

@@ -293,3 +293,28 @@ UNION ALL SELECT 'order_facts', 'items', event_id FROM order_facts WHERE NOT (it
 UNION ALL SELECT 'conversion_daily', 'checkout_to_purchase_rate_24h', strftime(event_day, '%Y-%m-%d') || '|' || variant
 FROM conversion_daily WHERE NOT (checkout_to_purchase_rate_24h IS NULL OR checkout_to_purchase_rate_24h BETWEEN 0 AND 1)
 """)
+
+_QUALITY_COUNTS = "\nUNION ALL\n".join(
+    [f"SELECT '{t}' AS table_name, '{c}' AS column_name, 'not_null' AS check_name, "
+     f"count(*) FILTER (WHERE {c} IS NULL) AS failures FROM {t}" for t, c, _ in NOT_NULL_CHECKS]
+    + [f"SELECT '{t}', '{c}', 'unique', (SELECT count(*) FROM (SELECT {c} FROM {t} WHERE {c} IS NOT NULL "
+       f"GROUP BY {c} HAVING count(*) > 1))" for t, c in UNIQUE_CHECKS]
+    + [f"SELECT '{t}', '{c}', 'accepted_values', count(DISTINCT {c}) FILTER (WHERE {c} NOT IN "
+       f"({', '.join(repr(v) for v in vals)})) FROM {t}" for t, c, vals in ACCEPTED_CHECKS]
+    + ["SELECT 'order_facts', 'user_id', 'relationships', count(*) FROM order_facts o WHERE user_id IS NOT NULL "
+       "AND NOT EXISTS (SELECT 1 FROM user_dimension u WHERE u.user_id = o.user_id)",
+       "SELECT 'stage_events', 'event_ts', 'expression_is_true', count(*) FILTER (WHERE NOT (event_ts <= "
+       "TIMESTAMPTZ '2025-04-28 00:05:00+00')) FROM stage_events",
+       "SELECT 'order_facts', 'revenue', 'expression_is_true', count(*) FILTER (WHERE NOT (revenue >= 0)) "
+       "FROM order_facts",
+       "SELECT 'order_facts', 'items', 'expression_is_true', count(*) FILTER (WHERE NOT (items IS NULL OR items > 0)) "
+       "FROM order_facts",
+       "SELECT 'conversion_daily', 'checkout_to_purchase_rate_24h', 'expression_is_true', count(*) FILTER (WHERE NOT "
+       "(checkout_to_purchase_rate_24h IS NULL OR checkout_to_purchase_rate_24h BETWEEN 0 AND 1)) "
+       "FROM conversion_daily"])
+
+QUALITY_REPORT_SQL = with_views(_QUALITY_VIEWS, f"""
+SELECT table_name, column_name, check_name, failures::BIGINT AS failures,
+       CASE WHEN failures = 0 THEN 'PASS' ELSE 'FAIL' END AS status
+FROM ({_QUALITY_COUNTS})
+""")

@@ -157,3 +157,31 @@ def late_arrival_profile(landing: DataFrame, late_after_hours: float = 24.0) ->
         F.count(F.when(lateness > late_after_hours, F.lit(1))).alias("late_lines"),
         F.max(lateness).alias("max_lateness_hours"),
     ))
+
+
+# Reference SQL (DuckDB) for the landing checks.
+_DUCK_TS = """CASE WHEN regexp_full_match(event_ts, '\\d{4}-\\d{2}-\\d{2}[T ]\\d{2}:\\d{2}:\\d{2}(\\.\\d{1,6})?(Z|[+-]\\d{2}(:\\d{2})?)?')
+     THEN TRY_CAST(CASE WHEN regexp_matches(event_ts, '(Z|[+-]\\d{2}(:\\d{2})?)$') THEN event_ts ELSE event_ts || 'Z' END
+                   AS TIMESTAMPTZ) END"""
+
+VALIDATE_LANDING_BATCH_SQL = f"""
+WITH l AS (SELECT *, {_DUCK_TS} AS ts,
+                  coalesce(regexp_full_match(event_id, '[0-9a-fA-F]{{8}}-[0-9a-fA-F]{{4}}-[0-9a-fA-F]{{4}}-[0-9a-fA-F]{{4}}-[0-9a-fA-F]{{12}}'), false) AS id_ok
+           FROM landing_events),
+d AS (SELECT lower(event_id) AS k FROM l WHERE id_ok GROUP BY 1 HAVING count(*) > 1)
+SELECT source_file, line_no, event_id, 'bad_event_id' AS reason FROM l WHERE NOT id_ok
+UNION ALL SELECT source_file, line_no, event_id, 'bad_event_ts' FROM l WHERE ts IS NULL
+UNION ALL SELECT source_file, line_no, event_id, 'missing_required' FROM l
+  WHERE user_id IS NULL OR session_id IS NULL OR event_name IS NULL OR properties IS NULL
+UNION ALL SELECT source_file, line_no, event_id, 'bad_properties' FROM l
+  WHERE properties IS NOT NULL AND NOT coalesce(json_valid(properties), false)
+UNION ALL SELECT source_file, line_no, event_id, 'duplicate_in_batch' FROM l WHERE id_ok AND lower(event_id) IN (SELECT k FROM d)
+"""
+
+LATE_ARRIVAL_PROFILE_SQL = f"""
+WITH l AS (SELECT *, {_DUCK_TS} AS ts FROM landing_events)
+SELECT source_file, max(received_at) AS received_at, count(*) AS lines, count(ts) AS parsed_lines,
+       count(*) FILTER (WHERE received_at - ts > INTERVAL 24 HOUR) AS late_lines,
+       max((epoch_us(received_at) - epoch_us(ts)) / 3600000000.0) AS max_lateness_hours
+FROM l GROUP BY source_file
+"""

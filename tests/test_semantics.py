@@ -270,3 +270,13 @@ def test_kpi_change_explanation_flags_a_purchase_gap(spark):
     r = out[0]
     assert r.data_issue is True and r.tracking_gap_hours == 3
     assert r.delta_conversion_pp < 0 and r.moving_stage == "checkout_to_purchase"
+
+
+def test_cumulative_readout_keeps_days_without_arm_rows(spark):
+    rows = list(LOG) + [("u9", None, ts(5, 10), "checkout_started", "{}")]
+    stg = staging.stage_events(raw_log(spark, rows))
+    out = {r.event_day: r for r in ex.cumulative_readout_by_day(kpis.conversion_daily(stg),
+                                                                staging.order_facts(stg)).collect()}
+    assert sorted(out) == [d(1), d(3), d(5)]
+    assert (out[d(5)].n_control, out[d(5)].n_treatment) == (2, 2)
+    assert out[d(1)].n_control == 1 and out[d(1)].verdict == "HOLD"
