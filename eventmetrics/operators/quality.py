@@ -318,3 +318,15 @@ SELECT table_name, column_name, check_name, failures::BIGINT AS failures,
        CASE WHEN failures = 0 THEN 'PASS' ELSE 'FAIL' END AS status
 FROM ({_QUALITY_COUNTS})
 """)
+
+PROPERTY_KEY_PROFILE_SQL = """
+WITH e AS (SELECT event_name, properties FROM event_store WHERE json_valid(properties)
+           AND json_type(properties) = 'OBJECT'),
+k AS (SELECT event_name, unnest(json_keys(properties)) AS property_key, properties FROM e),
+v AS (SELECT event_name, property_key, json_extract(properties, '$."' || property_key || '"') AS val FROM k)
+SELECT event_name, property_key, count(*) AS events,
+       count(*) FILTER (WHERE json_type(val) = 'NULL' OR (json_type(val) = 'VARCHAR' AND val->>'$' = '')) AS null_or_empty,
+       count(DISTINCT CAST(val AS VARCHAR)) FILTER (WHERE json_type(val) <> 'NULL') AS distinct_values,
+       max(length(CAST(val AS VARCHAR))) FILTER (WHERE json_type(val) <> 'NULL') AS max_length
+FROM v GROUP BY 1, 2
+"""

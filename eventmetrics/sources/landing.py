@@ -185,3 +185,17 @@ SELECT source_file, max(received_at) AS received_at, count(*) AS lines, count(ts
        max((epoch_us(received_at) - epoch_us(ts)) / 3600000000.0) AS max_lateness_hours
 FROM l GROUP BY source_file
 """
+
+LANDING_RESEND_CONFLICTS_SQL = f"""
+WITH l AS (SELECT *, {_DUCK_TS} AS ts, lower(event_id) AS k FROM landing_events)
+SELECT l.source_file, l.line_no, l.event_id, s.event_ts AS stored_ts,
+       coalesce(l.ts = s.event_ts, false)
+       AND l.user_id IS NOT DISTINCT FROM s.user_id AND l.session_id IS NOT DISTINCT FROM s.session_id
+       AND l.event_name IS NOT DISTINCT FROM s.event_name AND l.experiment_key IS NOT DISTINCT FROM s.experiment_key
+       AND l.variant IS NOT DISTINCT FROM s.variant
+       AND coalesce(json_valid(l.properties) AND
+           list_sort(list_transform(json_keys(l.properties), lambda x: x || '=' || CAST(json_extract(l.properties, '$."' || x || '"') AS VARCHAR)))
+           = list_sort(list_transform(json_keys(s.properties), lambda x: x || '=' || CAST(json_extract(s.properties, '$."' || x || '"') AS VARCHAR))),
+           false) AS same_payload
+FROM l JOIN event_store s ON s.event_id = l.k
+"""

@@ -24,6 +24,8 @@ CASES = [
     (ljobs.validate_landing_batch, landing.VALIDATE_LANDING_BATCH_SQL),
     (ljobs.late_arrival_profile, landing.LATE_ARRIVAL_PROFILE_SQL),
     (qjobs.quality_report, q.QUALITY_REPORT_SQL),
+    (qjobs.property_key_profile, q.PROPERTY_KEY_PROFILE_SQL),
+    (ljobs.landing_resend_conflicts, landing.LANDING_RESEND_CONFLICTS_SQL),
 ]
 
 
