@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from eventmetrics.functions.columns import ratio
 from eventmetrics.operators import kpis, staging
+from eventmetrics.functions.sqltext import with_views
 from eventmetrics.runtime import cut_lineage
 from eventmetrics.sources.tables import committed_batches, write_batch
 
@@ -237,3 +238,38 @@ def merge_user_dimension(users: DataFrame, new: DataFrame) -> DataFrame:
           for c in ("first_event_ts", "first_app_open_ts", "signup_completed_ts")],
         *[F.greatest(F.col(f"o.{c}"), F.col(f"n.{c}")).alias(c) for c in ("country", "experiment_key", "variant")])
     return untouched.select(*merged.columns).unionByName(merged)
+
+
+def _after_views():
+    """Reference SQL views (DuckDB) for the marts after the landing batch's new events are appended."""
+    from eventmetrics.operators.kpis import CHECKOUT_ATTRIBUTION_VIEW, CONVERSION_DAILY_VIEW
+    from eventmetrics.operators.staging import STAGE_EVENTS_SQL
+    from eventmetrics.sources.load import LANDING_CHECKED_VIEW, NEW_EVENTS_VIEW
+    after = [("landing_checked", LANDING_CHECKED_VIEW), ("new_events", NEW_EVENTS_VIEW),
+             ("events_after", "SELECT * FROM event_store UNION ALL SELECT * FROM new_events")]
+    before_stage = ("stage_before", STAGE_EVENTS_SQL)
+    after_stage = ("stage_events", STAGE_EVENTS_SQL.replace("FROM event_store", "FROM events_after"))
+    conv_before = [("attr_before", CHECKOUT_ATTRIBUTION_VIEW.replace("FROM stage_events", "FROM stage_before")),
+                   ("conv_before", CONVERSION_DAILY_VIEW.replace("FROM checkout_attribution", "FROM attr_before"))]
+    conv_after = [("checkout_attribution", CHECKOUT_ATTRIBUTION_VIEW), ("conversion_daily", CONVERSION_DAILY_VIEW)]
+    return after + [before_stage, after_stage] + conv_before + conv_after
+
+
+INCREMENTAL_MART_REFRESH_SQL = with_views(_after_views(), "SELECT * FROM conversion_daily")
+
+RESTATEMENT_AUDIT_SQL = with_views(_after_views(), """
+SELECT coalesce(a.event_day, b.event_day) AS event_day, coalesce(a.variant, b.variant) AS variant,
+       b.users_started_checkout AS before_starters, a.users_started_checkout AS after_starters,
+       b.users_purchased_24h AS before_converters, a.users_purchased_24h AS after_converters
+FROM conversion_daily a FULL JOIN conv_before b ON a.event_day = b.event_day AND a.variant = b.variant
+WHERE a.users_started_checkout IS DISTINCT FROM b.users_started_checkout
+   OR a.users_purchased_24h IS DISTINCT FROM b.users_purchased_24h
+""")
+
+
+def _user_merge_sql():
+    from eventmetrics.operators.staging import USER_DIMENSION_SQL
+    return with_views(_after_views(), USER_DIMENSION_SQL)
+
+
+USER_DIMENSION_MERGE_SQL = _user_merge_sql()

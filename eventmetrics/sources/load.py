@@ -161,3 +161,52 @@ def load_with_quarantine(landing: DataFrame, store: EventStore, run_dir: str) ->
         F.lit(inserted).cast("long").alias("rows_inserted"),
         "max_event_ts",
     )
+
+
+# Reference SQL (DuckDB): landing lines checked and typed, and the loads over them.
+LANDING_CHECKED_VIEW = """
+WITH l AS (SELECT *,
+             CASE WHEN regexp_full_match(event_ts, '\\d{4}-\\d{2}-\\d{2}[T ]\\d{2}:\\d{2}:\\d{2}(\\.\\d{1,6})?(Z|[+-]\\d{2}(:\\d{2})?)?')
+                  THEN TRY_CAST(CASE WHEN regexp_matches(event_ts, '(Z|[+-]\\d{2}(:\\d{2})?)$') THEN event_ts
+                                     ELSE event_ts || 'Z' END AS TIMESTAMPTZ) END AS ts,
+             coalesce(regexp_full_match(event_id,
+               '[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}'), false) AS id_ok
+           FROM landing_events),
+d AS (SELECT lower(event_id) AS k FROM l WHERE id_ok GROUP BY 1 HAVING count(*) > 1)
+SELECT *, NOT id_ok OR ts IS NULL OR user_id IS NULL OR session_id IS NULL OR event_name IS NULL
+          OR properties IS NULL OR NOT coalesce(json_valid(properties), false)
+          OR (id_ok AND lower(event_id) IN (SELECT k FROM d)) AS invalid
+FROM l
+"""
+
+NEW_EVENTS_VIEW = """
+SELECT lower(event_id) AS event_id, ts AS event_ts, user_id, session_id, event_name, properties, experiment_key, variant
+FROM landing_checked WHERE NOT invalid AND lower(event_id) NOT IN (SELECT event_id FROM event_store)
+"""
+
+APPEND_NEW_EVENTS_SQL = f"""
+WITH landing_checked AS ({LANDING_CHECKED_VIEW})
+{NEW_EVENTS_VIEW}
+"""
+
+DAILY_EVENT_LOAD_SQL = f"""
+WITH landing_checked AS ({LANDING_CHECKED_VIEW}),
+n AS ({NEW_EVENTS_VIEW}),
+c AS (SELECT count(*) AS staged, count(*) FILTER (WHERE invalid) AS rejected FROM landing_checked)
+SELECT staged AS rows_staged, rejected AS rows_rejected,
+       CASE WHEN rejected = 0 THEN (SELECT count(*) FROM n) ELSE 0 END AS rows_inserted,
+       CASE WHEN rejected = 0 THEN greatest((SELECT max(event_ts) FROM event_store), (SELECT max(event_ts) FROM n))
+            ELSE (SELECT max(event_ts) FROM event_store) END AS max_event_ts,
+       CASE WHEN rejected = 0 THEN 'LOADED' ELSE 'ABORTED' END AS status
+FROM c
+"""
+
+LOAD_WITH_QUARANTINE_SQL = f"""
+WITH landing_checked AS ({LANDING_CHECKED_VIEW}),
+n AS ({NEW_EVENTS_VIEW})
+SELECT count(*) AS rows_staged, count(*) FILTER (WHERE invalid) AS rows_quarantined,
+       count(*) FILTER (WHERE NOT invalid AND lower(event_id) IN (SELECT event_id FROM event_store)) AS rows_already_stored,
+       (SELECT count(*) FROM n) AS rows_inserted,
+       greatest((SELECT max(event_ts) FROM event_store), (SELECT max(event_ts) FROM n)) AS max_event_ts
+FROM landing_checked
+"""

@@ -11,7 +11,9 @@ from eventmetrics.operators import experiments as ex
 from eventmetrics.operators import investigate as inv
 from eventmetrics.operators import monitors as mon
 from eventmetrics.operators import quality as q
-from eventmetrics.sources import landing
+from eventmetrics.jobs import plans as pjobs
+from eventmetrics.plans import warehouse as wh
+from eventmetrics.sources import landing, load
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -26,6 +28,12 @@ CASES = [
     (qjobs.quality_report, q.QUALITY_REPORT_SQL),
     (qjobs.property_key_profile, q.PROPERTY_KEY_PROFILE_SQL),
     (ljobs.landing_resend_conflicts, landing.LANDING_RESEND_CONFLICTS_SQL),
+    (ljobs.append_new_events, load.APPEND_NEW_EVENTS_SQL),
+    (ljobs.daily_event_load, load.DAILY_EVENT_LOAD_SQL),
+    (ljobs.load_with_quarantine, load.LOAD_WITH_QUARANTINE_SQL),
+    (pjobs.incremental_mart_refresh, wh.INCREMENTAL_MART_REFRESH_SQL),
+    (pjobs.restatement_audit, wh.RESTATEMENT_AUDIT_SQL),
+    (pjobs.user_dimension_merge, wh.USER_DIMENSION_MERGE_SQL),
 ]
 
 
