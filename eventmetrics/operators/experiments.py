@@ -443,3 +443,23 @@ SELECT experiment_key, n1::BIGINT AS n_control, x1::BIGINT AS x_control, n2::BIG
             WHEN ci_low > 0 AND NOT coalesce(aov_change < -0.02, false) THEN 'SHIP' ELSE 'HOLD' END AS verdict
 FROM q
 """)
+
+SHIP_DECISION_SQL = with_views(CONVERSION_VIEWS + [("order_facts", ORDER_FACTS_SQL)], f"""
+WITH t AS (SELECT
+        coalesce(sum(users_started_checkout) FILTER (WHERE variant = 'control'), 0)::BIGINT AS n1,
+        coalesce(sum(users_purchased_24h) FILTER (WHERE variant = 'control'), 0)::BIGINT AS x1,
+        coalesce(sum(users_started_checkout) FILTER (WHERE variant = 'treatment'), 0)::BIGINT AS n2,
+        coalesce(sum(users_purchased_24h) FILTER (WHERE variant = 'treatment'), 0)::BIGINT AS x2
+      FROM conversion_daily),
+o AS (SELECT sum(revenue) FILTER (WHERE variant = 'control') AS s1, count(revenue) FILTER (WHERE variant = 'control') AS k1,
+             sum(revenue) FILTER (WHERE variant = 'treatment') AS s2, count(revenue) FILTER (WHERE variant = 'treatment') AS k2
+      FROM order_facts),
+p AS (SELECT t.*, o.*, {_DECISION_COLUMNS} FROM t, o),
+q AS (SELECT *, p2 - p1 AS diff, {_VERDICT} FROM p)
+SELECT n1 AS n_control, x1 AS x_control, p1 AS p_control, n2 AS n_treatment, x2 AS x_treatment, p2 AS p_treatment,
+       diff, ci_low, ci_high, CASE WHEN p1 > 0 THEN diff / p1 END AS relative_uplift,
+       a1 AS control_aov, a2 AS treatment_aov, aov_change, coalesce(aov_change < -0.02, false) AS breached,
+       CASE WHEN ci_low IS NULL THEN 'INSUFFICIENT'
+            WHEN ci_low > 0 AND NOT coalesce(aov_change < -0.02, false) THEN 'SHIP' ELSE 'HOLD' END AS verdict
+FROM q
+""")

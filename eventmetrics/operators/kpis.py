@@ -216,7 +216,7 @@ def approx_daily_active_users(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
 # Reference SQL (DuckDB) for the marts, over the base table ``event_store``.
 _DAY = "CAST(timezone('UTC', event_ts) AS DATE)"
 
-ACTIVATION_DAILY_SQL = with_views([("stage_events", STAGE_EVENTS_SQL)], f"""
+ACTIVATION_DAILY_VIEW = f"""
 SELECT {_DAY} AS event_day, coalesce(variant, 'unknown') AS variant,
        count(DISTINCT user_id) FILTER (WHERE event_name = 'app_open') AS users_opened,
        count(DISTINCT user_id) FILTER (WHERE event_name = 'signup_completed') AS users_signed_up,
@@ -225,7 +225,9 @@ SELECT {_DAY} AS event_day, coalesce(variant, 'unknown') AS variant,
                  / count(DISTINCT user_id) FILTER (WHERE event_name = 'app_open') END AS activation_rate
 FROM stage_events WHERE event_name IN ('app_open', 'signup_completed')
 GROUP BY 1, 2
-""")
+"""
+
+ACTIVATION_DAILY_SQL = with_views([("stage_events", STAGE_EVENTS_SQL)], ACTIVATION_DAILY_VIEW)
 
 CHECKOUT_ATTRIBUTION_VIEW = f"""
 WITH c AS (
@@ -272,13 +274,15 @@ FROM c
 
 RETENTION_FLAGS_SQL = with_views([("stage_events", STAGE_EVENTS_SQL)], RETENTION_FLAGS_VIEW)
 
-RETENTION_COHORT_SQL = with_views(
-    [("stage_events", STAGE_EVENTS_SQL), ("retention_flags", RETENTION_FLAGS_VIEW)], """
+RETENTION_COHORT_VIEW = """
 SELECT cohort_day, variant, count(*) AS users_in_cohort,
        sum(retained_d1)::BIGINT AS users_retained_d1, sum(retained_d7)::BIGINT AS users_retained_d7,
        sum(retained_d1)::DOUBLE / count(*) AS retention_d1, sum(retained_d7)::DOUBLE / count(*) AS retention_d7
 FROM retention_flags GROUP BY 1, 2
-""")
+"""
+
+RETENTION_COHORT_SQL = with_views(
+    [("stage_events", STAGE_EVENTS_SQL), ("retention_flags", RETENTION_FLAGS_VIEW)], RETENTION_COHORT_VIEW)
 
 RETENTION_CURVE_SQL = with_views([("stage_events", STAGE_EVENTS_SQL)], f"""
 WITH o AS (SELECT user_id, coalesce(variant, 'unknown') AS variant, {_DAY} AS d

@@ -330,3 +330,39 @@ SELECT event_name, property_key, count(*) AS events,
        max(length(CAST(val AS VARCHAR))) FILTER (WHERE json_type(val) <> 'NULL') AS max_length
 FROM v GROUP BY 1, 2
 """
+
+_TRACKING_BODY = """
+WITH n AS (SELECT event_name, count(*) AS n FROM src GROUP BY 1),
+names AS (SELECT DISTINCT event_name FROM tracking_plan),
+plan AS (SELECT DISTINCT event_name, property, value_type, required, allowed_values FROM tracking_plan),
+kv AS (SELECT s.event_name, p.property, p.value_type, p.required, p.allowed_values,
+              CASE WHEN json_type(s.properties) = 'OBJECT' THEN json_extract(s.properties, '$."' || p.property || '"') END AS val
+       FROM src s JOIN plan p ON p.event_name = s.event_name),
+t AS (SELECT *, json_type(val) AS jt, val->>'$' AS txt FROM kv),
+r AS (SELECT *, val IS NOT NULL AND jt <> 'NULL' AND NOT (jt = 'VARCHAR' AND txt = '') AS present,
+             CASE WHEN value_type = 'numeric' THEN jt IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+                       OR (jt = 'VARCHAR' AND regexp_full_match(txt, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)'))
+                  WHEN value_type = 'int' THEN jt IN ('BIGINT', 'UBIGINT')
+                       OR (jt = 'DOUBLE' AND TRY_CAST(txt AS DOUBLE) = floor(TRY_CAST(txt AS DOUBLE)))
+                       OR (jt = 'VARCHAR' AND regexp_full_match(txt, '[+-]?[0-9]+'))
+                  ELSE jt = 'VARCHAR' END AS right_type
+      FROM t)
+SELECT event_name, 'bad_name' AS rule, NULL::VARCHAR AS property, n AS violations FROM n
+WHERE NOT regexp_full_match(event_name, '[a-z]+(_[a-z]+)*')
+UNION ALL SELECT event_name, 'unknown_name', NULL, n FROM n WHERE event_name NOT IN (SELECT event_name FROM names)
+UNION ALL SELECT event_name, 'missing_required', property, count(*) FROM r WHERE required AND NOT present GROUP BY 1, 3
+UNION ALL SELECT event_name, 'wrong_type', property, count(*) FROM r WHERE present AND NOT right_type GROUP BY 1, 3
+UNION ALL SELECT event_name, 'bad_enum', property, count(*) FROM r
+  WHERE present AND value_type = 'enum' AND jt = 'VARCHAR' AND NOT list_contains(allowed_values, txt) GROUP BY 1, 3
+"""
+
+TRACKING_VIOLATIONS_SQL = with_views([("src", "SELECT event_name, properties FROM event_store")], _TRACKING_BODY)
+
+
+def _landing_tracking_sql():
+    from eventmetrics.sources.load import LANDING_CHECKED_VIEW
+    return with_views([("landing_checked", LANDING_CHECKED_VIEW),
+                       ("src", "SELECT event_name, properties FROM landing_checked WHERE NOT invalid")], _TRACKING_BODY)
+
+
+LANDING_TRACKING_VIOLATIONS_SQL = _landing_tracking_sql()

@@ -273,3 +273,20 @@ def _user_merge_sql():
 
 
 USER_DIMENSION_MERGE_SQL = _user_merge_sql()
+
+
+def _build_sql():
+    from eventmetrics.operators import kpis, staging
+    views = kpis.CONVERSION_VIEWS + [
+        ("user_dimension", staging.USER_DIMENSION_SQL), ("order_facts", staging.ORDER_FACTS_SQL),
+        ("user_purchases", staging.USER_PURCHASES_SQL),
+        ("activation_daily", kpis.ACTIVATION_DAILY_VIEW),
+        ("retention_flags", kpis.RETENTION_FLAGS_VIEW),
+        ("retention_cohort", kpis.RETENTION_COHORT_VIEW),
+    ]
+    body = "\nUNION ALL\n".join(f"SELECT '{n}' AS table_name, count(*) AS row_count FROM {n}"
+                                for n in VIEWS + FACTS + MARTS)
+    return with_views(views, body)
+
+
+WAREHOUSE_BUILD_SQL = _build_sql()

@@ -41,3 +41,11 @@ def read_events_csv_text(spark: SparkSession, path: str) -> DataFrame:
             .option("escape", '"').option("nullValue", _CSV_NULL_SENTINEL).option("emptyValue", "")
             .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
             .option("mode", "FAILFAST").csv(path))
+
+
+# Reference SQL (DuckDB) for the exported text.
+EXPORT_EVENTS_CSV_SQL = """
+SELECT event_id, strftime(timezone('UTC', event_ts), '%Y-%m-%dT%H:%M:%S.%f') || '+00:00' AS event_ts,
+       user_id, session_id, event_name, properties, experiment_key, variant
+FROM event_store
+"""

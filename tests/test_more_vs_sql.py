@@ -13,7 +13,7 @@ from eventmetrics.operators import monitors as mon
 from eventmetrics.operators import quality as q
 from eventmetrics.jobs import plans as pjobs
 from eventmetrics.plans import warehouse as wh
-from eventmetrics.sources import landing, load
+from eventmetrics.sources import export, landing, load
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -34,6 +34,11 @@ CASES = [
     (pjobs.incremental_mart_refresh, wh.INCREMENTAL_MART_REFRESH_SQL),
     (pjobs.restatement_audit, wh.RESTATEMENT_AUDIT_SQL),
     (pjobs.user_dimension_merge, wh.USER_DIMENSION_MERGE_SQL),
+    (ejobs.ship_decision, ex.SHIP_DECISION_SQL),
+    (pjobs.warehouse_build, wh.WAREHOUSE_BUILD_SQL),
+    (ljobs.export_events_csv, export.EXPORT_EVENTS_CSV_SQL),
+    (qjobs.tracking_violations, q.TRACKING_VIOLATIONS_SQL),
+    (qjobs.landing_tracking_violations, q.LANDING_TRACKING_VIOLATIONS_SQL),
 ]
 
 
