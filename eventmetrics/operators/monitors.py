@@ -194,7 +194,7 @@ SELECT max(event_ts) AS max_event_ts,
 FROM event_store
 """
 
-CONVERSION_ZSCORE_SQL = with_views(CONVERSION_VIEWS, """
+CONVERSION_ZSCORE_VIEW = """
 WITH r AS (SELECT * FROM conversion_daily WHERE variant IN ('control', 'treatment')
            AND event_day::TIMESTAMP >= TIMESTAMP '2025-04-28 00:00:00' - INTERVAL 45 DAY),
 l AS (SELECT max(event_day) AS latest FROM r),
@@ -207,4 +207,18 @@ SELECT r.variant, r.event_day AS day, r.users_started_checkout, r.checkout_to_pu
        CASE WHEN b.std_rate IS NULL OR b.std_rate = 0 THEN NULL
             ELSE (r.checkout_to_purchase_rate_24h - b.mean_rate) / b.std_rate END AS z_score
 FROM r JOIN l ON r.event_day = l.latest LEFT JOIN b USING (variant)
+"""
+
+CONVERSION_ZSCORE_SQL = with_views(CONVERSION_VIEWS, CONVERSION_ZSCORE_VIEW)
+
+MONITOR_ALERTS_SQL = with_views(CONVERSION_VIEWS + [("fresh", FRESHNESS_CHECK_SQL), ("z", CONVERSION_ZSCORE_VIEW)], """
+SELECT 'freshness' AS alert_type, 'high' AS severity, NULL::VARCHAR AS variant,
+       CASE WHEN max_event_ts IS NULL THEN 'Freshness FAIL: no events found in raw.events (threshold 24.0h)'
+            ELSE printf('Freshness FAIL: latest event is %.1fh old (threshold 24.0h)', lag_hours) END AS message
+FROM fresh WHERE status = 'FAIL'
+UNION ALL
+SELECT 'conversion_anomaly', CASE WHEN abs(z_score) < 4 THEN 'medium' ELSE 'high' END, variant,
+       printf('Anomaly %s: %s conversion z=%.2f on %s', CASE WHEN abs(z_score) < 4 THEN 'MEDIUM' ELSE 'HIGH' END,
+              variant, z_score, strftime(day, '%Y-%m-%d'))
+FROM z WHERE z_score IS NOT NULL AND abs(z_score) >= 3.0 AND users_started_checkout >= 200
 """)

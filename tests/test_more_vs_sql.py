@@ -18,6 +18,7 @@ from tests.compare import assert_same, duck
 
 CASES = [
     (mjobs.conversion_zscore, mon.CONVERSION_ZSCORE_SQL),
+    (mjobs.monitor_alerts, mon.MONITOR_ALERTS_SQL),
     (ejobs.cumulative_readout_by_day, ex.CUMULATIVE_READOUT_BY_DAY_SQL),
     (ejobs.experiment_decisions_all, ex.EXPERIMENT_DECISIONS_ALL_SQL),
     (ijobs.day_over_day, inv.DAY_OVER_DAY_SQL),
