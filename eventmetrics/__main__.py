@@ -33,13 +33,13 @@ def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="eventmetrics", description=__doc__)
     parser.add_argument("job", choices=sorted(jobs))
     parser.add_argument("tables_dir")
-    parser.add_argument("--output", help="write the result here as Parquet instead of showing it")
+    parser.add_argument("--output", help="write the result here as Parquet (a new path) instead of showing it")
     parser.add_argument("--master", default=None, help="Spark master when not run under spark-submit")
     args = parser.parse_args(argv)
     spark = build_session(args.master)
     result = jobs[args.job](spark, args.tables_dir)
     if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+        result.write.mode("errorifexists").parquet(args.output)
     else:
         result.show(50, truncate=False)
 

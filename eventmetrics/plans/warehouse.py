@@ -20,7 +20,7 @@ from eventmetrics.functions.columns import ratio
 from eventmetrics.operators import kpis, staging
 from eventmetrics.functions.sqltext import with_views
 from eventmetrics.runtime import cut_lineage
-from eventmetrics.sources.tables import committed_batches, write_batch
+from eventmetrics.sources.tables import committed_batches, write_batch, write_once
 
 FACTS = ("order_facts", "user_purchases")
 MARTS = ("activation_daily", "conversion_daily", "retention_cohort")
@@ -52,9 +52,11 @@ def read_current(spark: SparkSession, root: str, name: str) -> DataFrame | None:
 
 
 def write_version(df: DataFrame, root: str, name: str, version: str) -> DataFrame:
-    """Write a new version folder of a table; readers switch only once it is committed."""
-    path = f"{table_version_root(root, name)}/v={version}"
-    df.write.mode("overwrite").parquet(path)
+    """Write a new version folder of a table; readers switch only once it is committed.
+
+    A version is written once: asking again for a committed version returns it.
+    """
+    path = write_once(df, table_version_root(root, name), f"v={version}")
     return df.sparkSession.read.parquet(path)
 
 

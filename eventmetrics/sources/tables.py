@@ -55,6 +55,45 @@ def write_batch(df: DataFrame, root: str, prefix: str = "batch") -> str:
     return path
 
 
+def folder_name(path: str) -> str:
+    return path.rstrip("/").rsplit("/", 1)[-1]
+
+
+def same_step(folder: str, name: str) -> bool:
+    """True for the folder written for ``name`` or a retry of it."""
+    return folder == name or folder.startswith(name + ".retry-")
+
+
+def write_once(df: DataFrame, root: str, name: str) -> str:
+    """Write ``df`` as folder ``name`` below ``root`` unless that step already committed.
+
+    Returns the committed folder. A partial folder left by an interrupted
+    attempt is left in place (readers skip folders without _SUCCESS) and a
+    fresh retry folder is written beside it, so nothing is ever deleted.
+    """
+    spark = df.sparkSession
+    done = committed_step(spark, root, name)
+    if done is not None:
+        return done
+    path = f"{root.rstrip('/')}/{name}"
+    if path_exists(spark, path):
+        path = f"{path}.retry-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return path
+
+
+def committed_step(spark: SparkSession, root: str, name: str) -> str | None:
+    """The committed folder of step ``name`` below ``root`` (or of its retry), if any."""
+    for p in committed_batches(spark, root):
+        if same_step(folder_name(p), name):
+            return p
+    return None
+
+
+def step_committed(spark: SparkSession, root: str, name: str) -> bool:
+    return committed_step(spark, root, name) is not None
+
+
 def read_batches(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
     batches = committed_batches(spark, root)
     if not batches:
@@ -85,7 +124,8 @@ class EventStore:
     def read(self, exclude: tuple[str, ...] = ()) -> DataFrame:
         """Base plus committed batches, leaving out batch folders whose name is in ``exclude``."""
         base = self.spark.read.parquet(*self.base_paths).select(*EVENT_COLUMNS)
-        batches = [b for b in self.batch_paths() if b.rstrip("/").rsplit("/", 1)[-1] not in exclude]
+        batches = [b for b in self.batch_paths()
+                   if not any(same_step(folder_name(b), name) for name in exclude)]
         if not batches:
             return base
         return base.unionByName(self.spark.read.parquet(*batches).select(*EVENT_COLUMNS))

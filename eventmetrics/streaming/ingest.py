@@ -30,7 +30,8 @@ from eventmetrics.plans.warehouse import apply_delta, mart_delta
 from eventmetrics.schemas import EVENT_COLUMNS
 from eventmetrics.sources.landing import DUPLICATE_IN_BATCH, line_reasons, typed_events
 from eventmetrics.sources.load import new_events
-from eventmetrics.sources.tables import EventStore, committed_batches, path_exists
+from eventmetrics.sources.tables import (EventStore, committed_batches, committed_step, folder_name,
+                                         step_committed, write_once)
 
 LANDING_TABLE_SCHEMA = T.StructType([
     T.StructField("source_file", T.StringType()),
@@ -58,10 +59,6 @@ def _epoch_name(epoch_id: int) -> str:
     return f"epoch={epoch_id + 1:012d}"
 
 
-def _committed(spark: SparkSession, path: str) -> bool:
-    return path_exists(spark, f"{path}/_SUCCESS")
-
-
 def _latest(spark: SparkSession, root: str) -> DataFrame | None:
     versions = committed_batches(spark, root)
     return spark.read.parquet(versions[-1]) if versions else None
@@ -99,43 +96,43 @@ class StreamingIngest:
         spark = self.store.spark
         start = f"epoch={0:012d}"
         if self.keep_conversion and not committed_batches(spark, self.conversion_root):
-            kpis.conversion_daily(staging.stage_events(self.store.read()), self.window_hours) \
-                .write.mode("overwrite").parquet(f"{self.conversion_root}/{start}")
+            write_once(kpis.conversion_daily(staging.stage_events(self.store.read()), self.window_hours),
+                       self.conversion_root, start)
         if self.keep_hourly and not committed_batches(spark, self.hourly_root):
-            spark.createDataFrame([], "hour timestamp, event_name string, events long") \
-                .write.mode("overwrite").parquet(f"{self.hourly_root}/{start}")
+            write_once(spark.createDataFrame([], "hour timestamp, event_name string, events long"),
+                       self.hourly_root, start)
 
     def process(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         name = _epoch_name(epoch_id)
-        event_path = f"{self.store.batches_dir}/{name}"
         batch = batch.persist()
         try:
-            if not _committed(spark, event_path):
+            if not step_committed(spark, self.store.batches_dir, name):
                 checked = line_reasons(batch).withColumn("reasons", F.array_remove("reasons", DUPLICATE_IN_BATCH))
-                quarantine_path = f"{self.root}/quarantine/{name}"
-                checked.where(F.size("reasons") > 0) \
-                    .select("source_file", "line_no", "event_id", "reasons") \
-                    .write.mode("overwrite").parquet(quarantine_path)
+                write_once(checked.where(F.size("reasons") > 0)
+                           .select("source_file", "line_no", "event_id", "reasons"),
+                           f"{self.root}/quarantine", name)
                 valid = checked.where(F.size("reasons") == 0)
                 order = Window.partitionBy(F.lower("event_id")).orderBy("received_at", "source_file", "line_no")
                 first = valid.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") == 1)
                 fresh = new_events(typed_events(first), self.store.read(exclude=(name,)))
-                fresh.select(*EVENT_COLUMNS).write.mode("overwrite").parquet(event_path)
+                write_once(fresh.select(*EVENT_COLUMNS).sortWithinPartitions("event_ts"),
+                           self.store.batches_dir, name)
+            event_path = committed_step(spark, self.store.batches_dir, name)
             new = spark.read.parquet(event_path).select(*EVENT_COLUMNS)
             before = self.store.read(exclude=(name,))
-            if self.keep_conversion and not _committed(spark, f"{self.conversion_root}/{name}"):
+            if self.keep_conversion and not step_committed(spark, self.conversion_root, name):
                 mart = _latest_before(spark, self.conversion_root, name)
-                apply_delta(mart, mart_delta(before, new, "conversion_daily"), "conversion_daily") \
-                    .write.mode("overwrite").parquet(f"{self.conversion_root}/{name}")
-            if self.keep_hourly and not _committed(spark, f"{self.hourly_root}/{name}"):
+                write_once(apply_delta(mart, mart_delta(before, new, "conversion_daily"), "conversion_daily"),
+                           self.conversion_root, name)
+            if self.keep_hourly and not step_committed(spark, self.hourly_root, name):
                 counts = _latest_before(spark, self.hourly_root, name)
                 add = new.groupBy(utc_hour("event_ts").alias("hour"), "event_name") \
                     .agg(F.count(F.lit(1)).alias("_n"))
                 merged = counts.join(add, ["hour", "event_name"], "full").select(
                     "hour", "event_name",
                     (F.coalesce("events", F.lit(0)) + F.coalesce("_n", F.lit(0))).cast("long").alias("events"))
-                merged.write.mode("overwrite").parquet(f"{self.hourly_root}/{name}")
+                write_once(merged, self.hourly_root, name)
         finally:
             batch.unpersist()
 
@@ -149,7 +146,7 @@ class StreamingIngest:
     def appended(self) -> DataFrame:
         spark = self.store.spark
         paths = [p for p in committed_batches(spark, self.store.batches_dir)
-                 if p.rstrip("/").rsplit("/", 1)[-1].startswith("epoch=")]
+                 if folder_name(p).startswith("epoch=")]
         if not paths:
             return spark.createDataFrame([], self.store.read().schema)
         return spark.read.parquet(*paths).select(*EVENT_COLUMNS)
@@ -162,7 +159,7 @@ class StreamingIngest:
 
 
 def _latest_before(spark: SparkSession, root: str, name: str) -> DataFrame:
-    versions = [v for v in committed_batches(spark, root) if v.rstrip("/").rsplit("/", 1)[-1] < name]
+    versions = [v for v in committed_batches(spark, root) if folder_name(v) < name]
     return spark.read.parquet(versions[-1])
 
 

@@ -93,3 +93,42 @@ def test_stream_semantics_match_reference_sql(spark, sf0001):
     ingest = StreamingIngest(store, f"{run_dir}/state", keep_conversion=False, keep_hourly=False)
     ingest.run(landing_stream(spark, feed, files_per_trigger=5)).awaitTermination()
     assert_same(ingest.appended(), duck(sf0001), STREAMING_EVENT_INGEST_SQL)
+
+
+def test_replayed_epoch_appends_nothing_twice(spark):
+    run_dir = new_run_dir(spark, "test-replay")
+    base = spark.createDataFrame(
+        [(_id(1), dt.datetime(2025, 4, 20, 9, tzinfo=UTC), "u1", "s_1", "checkout_started", "{}", "exp", "control")],
+        RAW_EVENT_SCHEMA)
+    base.write.parquet(f"{run_dir}/base")
+    store = EventStore(spark, [f"{run_dir}/base"], f"{run_dir}/batches")
+    r1 = dt.datetime(2025, 4, 21, 10, tzinfo=UTC)
+    # Made-up landing lines: one new checkout and one purchase.
+    batch = spark.createDataFrame([
+        _line("f1", 2, r1, 2, "2025-04-21T09:00:00Z", "u2", "checkout_started"),
+        _line("f1", 3, r1, 3, "2025-04-21T10:00:00Z", "u2", "purchase_completed", '{"order_id":"o","revenue":1}'),
+    ], LANDING_TABLE_SCHEMA)
+    ingest = StreamingIngest(store, f"{run_dir}/state")
+    ingest.initialise()
+    ingest.process(batch, 0)
+    first = sorted(map(tuple, ingest.conversion_daily().collect()))
+    ingest.process(batch, 0)  # the same epoch again, as after a restart
+    assert ingest.appended().count() == 2
+    assert sorted(map(tuple, ingest.conversion_daily().collect())) == first
+
+
+def test_partial_folder_is_skipped_and_kept(spark):
+    from eventmetrics.sources.tables import committed_batches, write_once
+
+    run_dir = new_run_dir(spark, "test-partial")
+    os.makedirs(f"{run_dir}/root/epoch=000000000001")
+    with open(f"{run_dir}/root/epoch=000000000001/part-0.parquet", "w") as fh:
+        fh.write("interrupted write")
+    df = spark.createDataFrame([(1,)], "x int")
+    path = write_once(df, f"{run_dir}/root", "epoch=000000000001")
+    assert ".retry-" in path
+    assert os.path.exists(f"{run_dir}/root/epoch=000000000001/part-0.parquet")
+    committed = [p.replace("file:", "") for p in committed_batches(spark, f"{run_dir}/root")]
+    assert committed == [path.replace("file:", "")]
+    again = write_once(df, f"{run_dir}/root", "epoch=000000000001")
+    assert again.replace("file:", "") == path.replace("file:", "")
