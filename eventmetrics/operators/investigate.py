@@ -20,6 +20,7 @@ from eventmetrics.functions.stats import format_fixed
 from eventmetrics.operators.kpis import CONVERSION_VIEWS, conversion_daily
 from eventmetrics.operators.monitors import freshness_check
 from eventmetrics.operators.staging import STAGE_EVENTS_SQL
+from eventmetrics.runtime import keep_keys
 from eventmetrics.schemas import EVENT_NAMES, MONEY, MONEY_SUM, UNKNOWN
 
 _UTC = dt.timezone.utc
@@ -206,7 +207,12 @@ def user_segments(stg: DataFrame, dims=("referrer", "platform", "country")) -> D
 
 
 def segment_rates(stg: DataFrame, day: dt.date, dims=("referrer", "platform", "country")) -> DataFrame:
-    """Per dimension and segment: same-day purchasers / checkout starters on ``day`` and the day before."""
+    """Per dimension and segment: same-day purchasers / checkout starters on ``day`` and the day before.
+
+    A user's segment is taken over their whole history, but only for the
+    users active on the two days: their ids filter the events map-side
+    (see ``runtime.keep_keys``) before the per-user aggregate.
+    """
     before = day - dt.timedelta(days=1)
     lo, hi = _midnight(before), _midnight(day + dt.timedelta(days=1))
     ev = stg.where((F.col("event_ts") >= instant_lit(lo)) & (F.col("event_ts") < instant_lit(hi))
@@ -214,7 +220,8 @@ def segment_rates(stg: DataFrame, day: dt.date, dims=("referrer", "platform", "c
     per_user = ev.groupBy(utc_day("event_ts").alias("d"), "user_id").agg(
         F.max(F.col("event_name") == "checkout_started").alias("c"),
         F.max(F.col("event_name") == "purchase_completed").alias("p"))
-    seg = per_user.join(user_segments(stg, dims), "user_id", "left")
+    # Segments only for the users active on the two days, picked map-side.
+    seg = per_user.join(user_segments(keep_keys(stg, per_user, "user_id"), dims), "user_id", "left")
     long = seg.select("d", "c", "p", F.explode(F.array(*[
         F.struct(F.lit(d).alias("dimension"), F.coalesce(F.col(d), F.lit(UNKNOWN)).alias("segment"))
         for d in dims])).alias("s")).select("d", "c", "p", "s.dimension", "s.segment")

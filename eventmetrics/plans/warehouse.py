@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from eventmetrics.functions.columns import ratio
 from eventmetrics.operators import kpis, staging
 from eventmetrics.functions.sqltext import with_views
-from eventmetrics.runtime import cut_lineage
+from eventmetrics.runtime import cut_lineage, keep_keys
 from eventmetrics.sources.tables import committed_batches, write_batch, write_once
 
 FACTS = ("order_facts", "user_purchases")
@@ -99,9 +99,7 @@ def affected_history(before: DataFrame, new: DataFrame, max_broadcast: int = MAX
     back to a shuffle semi-join. The result feeds every mart's before and
     after computation, so it is materialised in the shared checkpoint folder.
     """
-    users = new.select("user_id").distinct()
-    probe = F.broadcast(users) if users.count() <= max_broadcast else users
-    return cut_lineage(before.join(probe, "user_id", "left_semi"))
+    return cut_lineage(keep_keys(before, new, "user_id", max_broadcast))
 
 
 def _affected_events(before: DataFrame, new: DataFrame, old: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:

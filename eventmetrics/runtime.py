@@ -93,3 +93,15 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def keep_keys(df: DataFrame, keys: DataFrame, column: str, max_broadcast: int = 5_000_000) -> DataFrame:
+    """Rows of ``df`` whose ``column`` value is among the distinct values of ``keys[column]``.
+
+    The distinct keys are counted first; up to ``max_broadcast`` of them are
+    broadcast, so ``df`` is only scanned and filtered map-side, never
+    shuffled. More keys fall back to a shuffle semi-join.
+    """
+    wanted = keys.select(column).where(F.col(column).isNotNull()).distinct()
+    probe = F.broadcast(wanted) if wanted.count() <= max_broadcast else wanted
+    return df.join(probe, column, "left_semi")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventmetrics.runtime import keep_keys
 from eventmetrics.schemas import EVENT_COLUMNS
 from eventmetrics.sources.landing import line_reasons, typed_events
 from eventmetrics.sources.tables import EventStore, write_batch
@@ -36,9 +37,7 @@ def stored_matches(batch_ids: DataFrame, stored_ids: DataFrame, max_broadcast: i
     no shuffle of the store, whatever its size. Larger batches fall back to a
     shuffle semi-join on the id.
     """
-    ids = batch_ids.select("event_id").where(F.col("event_id").isNotNull()).distinct()
-    probe = F.broadcast(ids) if ids.count() <= max_broadcast else ids
-    return stored_ids.select("event_id").join(probe, "event_id", "left_semi").distinct()
+    return keep_keys(stored_ids.select("event_id"), batch_ids, "event_id", max_broadcast).distinct()
 
 
 def new_events(candidates: DataFrame, stored_ids: DataFrame, max_broadcast: int = MAX_BROADCAST_IDS) -> DataFrame:
