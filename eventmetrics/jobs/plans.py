@@ -33,7 +33,7 @@ def incremental_mart_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     run_dir = new_run_dir(spark, "incremental")
     store = fresh_store(spark, tables_dir, run_dir)
     before = store.read()
-    _, built = warehouse.warehouse_build(before, f"{run_dir}/warehouse", "0000")
+    _, built = warehouse.warehouse_build(before, f"{run_dir}/warehouse", "0000", tables=warehouse.MARTS)
     new = load.append_new_events(table(spark, tables_dir, "landing_events"), store, run_dir)
     marts = warehouse.refresh_marts({name: built[name] for name in warehouse.MARTS}, before, new)
     refreshed = {name: warehouse.write_version(mart, f"{run_dir}/warehouse", name, "0001")

@@ -60,7 +60,8 @@ def write_version(df: DataFrame, root: str, name: str, version: str) -> DataFram
     return df.sparkSession.read.parquet(path)
 
 
-def warehouse_build(raw: DataFrame, root: str, version: str) -> tuple[DataFrame, dict[str, DataFrame]]:
+def warehouse_build(raw: DataFrame, root: str, version: str,
+                    tables: tuple[str, ...] = FACTS + MARTS) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Rebuild staged views, facts and marts from the stored events.
 
     The staged events are written once first: that pass parses every JSON
@@ -68,6 +69,7 @@ def warehouse_build(raw: DataFrame, root: str, version: str) -> tuple[DataFrame,
     replaced; all later tables read the written, typed columns instead of
     re-parsing JSON. Facts and marts get new committed versions; the staged
     events and user dimension are registered as temporary views.
+    ``tables`` limits which facts and marts are written (all by default).
     Returns (table_name, row_count) rows and the built tables.
     """
     spark = raw.sparkSession
@@ -75,7 +77,7 @@ def warehouse_build(raw: DataFrame, root: str, version: str) -> tuple[DataFrame,
     stg = spark.read.parquet(stg_path)
     lazy = build_tables(stg)
     built: dict[str, DataFrame] = {"stage_events": stg, "user_dimension": lazy["user_dimension"]}
-    for name in FACTS + MARTS:
+    for name in tables:
         built[name] = write_version(lazy[name], root, name, version)
     stg.createOrReplaceTempView("stage_events")
     built["user_dimension"].createOrReplaceTempView("user_dimension")
