@@ -94,21 +94,22 @@ MAX_BROADCAST_USERS = 5_000_000
 
 
 def affected_history(before: DataFrame, new: DataFrame, max_broadcast: int = MAX_BROADCAST_USERS) -> DataFrame:
-    """Stored events of the users that appear in ``new``, checkpointed once.
+    """Staged stored events of the users that appear in ``new``, checkpointed once.
 
     Up to ``max_broadcast`` distinct users (counted first) are broadcast, so
     the store is only scanned and filtered, never shuffled; more users fall
-    back to a shuffle semi-join. The result feeds every mart's before and
-    after computation, so it is materialised in the shared checkpoint folder.
+    back to a shuffle semi-join. The history is staged (JSON parsed) once and
+    materialised in the shared checkpoint folder: every mart's before and
+    after computation reads it.
     """
-    return cut_lineage(keep_keys(before, new, "user_id", max_broadcast))
+    return cut_lineage(staging.stage_events(keep_keys(before, new, "user_id", max_broadcast)))
 
 
-def _affected_events(before: DataFrame, new: DataFrame, old: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """Stored and appended events of the users that appear in ``new``."""
-    if old is None:
-        old = affected_history(before, new)
-    return old, old.unionByName(new.select(*before.columns))
+def _affected_staged(before: DataFrame, new: DataFrame,
+                     history: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Staged events of the affected users before and after the append."""
+    old = affected_history(before, new) if history is None else history
+    return old, old.unionByName(staging.stage_events(new.select(*before.columns)))
 
 
 def _signed(df: DataFrame, keys: list[str], counts: list[str], sign: int) -> DataFrame:
@@ -120,10 +121,10 @@ def mart_delta(before: DataFrame, new: DataFrame, mart: str, history: DataFrame
 
     ``history`` is ``affected_history(before, new)`` when already computed.
     """
-    old, after = _affected_events(before, new, history)
+    old, after = _affected_staged(before, new, history)
     spec = MART_SPECS[mart]
-    b = spec["counts"](staging.stage_events(old))
-    a = spec["counts"](staging.stage_events(after))
+    b = spec["counts"](old)
+    a = spec["counts"](after)
     keys, cols = spec["keys"], spec["cols"]
     u = _signed(a, keys, cols, 1).unionByName(_signed(b, keys, cols, -1))
     return u.groupBy(*keys).agg(*[F.sum(c).cast("long").alias(c) for c in cols])
