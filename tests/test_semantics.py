@@ -280,3 +280,22 @@ def test_cumulative_readout_keeps_days_without_arm_rows(spark):
     assert sorted(out) == [d(1), d(3), d(5)]
     assert (out[d(5)].n_control, out[d(5)].n_treatment) == (2, 2)
     assert out[d(1)].n_control == 1 and out[d(1)].verdict == "HOLD"
+
+
+def test_incident_triage_reply_names_the_gap(spark):
+    from eventmetrics.operators.investigate import incident_triage
+
+    rows = []
+    # Made-up traffic: purchases every hour except 05:00-06:59 on the second day.
+    for day in (1, 2):
+        for hour in range(24):
+            rows.append((f"v{day}{hour}", "control", ts(day, hour, 1), "app_open", "{}"))
+            if not (day == 2 and hour in (5, 6)):
+                rows.append((f"v{day}{hour}", "control", ts(day, hour, 2), "purchase_completed",
+                             '{"order_id":"o%d%d","revenue":1}' % (day, hour)))
+    out = {(r.section, r.item): r.value for r in incident_triage(raw_log(spark, rows), "2024-01-03T00:00:00Z").collect()}
+    assert out[("gap", "first_missing_hour")] == "2024-01-02 05:00 UTC"
+    # The series runs 01-01 00:00 .. 01-03 00:00 inclusive; 01-03 00:00 has no data yet either.
+    assert out[("gap", "missing_hours")] == "3"
+    assert "stopped at 2024-01-02 05:00 UTC" in out[("reply", "message")]
+    assert out[("event_mix", "purchase_completed")] == "46"
