@@ -1,6 +1,7 @@
 """The daily run end to end on a clean made-up store and batch: load, build, gate, monitor, decide."""
 
 import datetime as dt
+import os
 
 from eventmetrics.plans.daily import daily_run
 from eventmetrics.runtime import new_run_dir
@@ -47,3 +48,18 @@ def test_failed_gate_skips_monitors_and_decision(spark):
     r = daily_run(batch, store, run_dir, "2024-01-09T12:00:00Z").first()
     assert r.build_ok is True and r.quality_failures == 1
     assert (r.alerts, r.verdict, r.status) == (None, None, "FAILED")
+
+
+def test_malformed_number_fails_the_build_not_the_load(spark):
+    run_dir = new_run_dir(spark, "test-daily-malformed")
+    raw_log(spark).write.parquet(f"{run_dir}/base")
+    store = EventStore(spark, [f"{run_dir}/base"], f"{run_dir}/batches")
+    rec = dt.datetime(2024, 1, 9, 1, tzinfo=UTC)
+    # A made-up purchase whose revenue arrives as text with a decimal comma.
+    batch = spark.createDataFrame([
+        ("f1", 2, rec, "00000000-0000-4000-8000-0000000000ad", "2024-01-09T00:30:00Z", "u5", "s_u5",
+         "purchase_completed", '{"order_id":"o9","revenue":"12,50","items":1}', None, None),
+    ], LANDING_COLS)
+    r = daily_run(batch, store, run_dir, "2024-01-09T12:00:00Z").first()
+    assert (r.rows_inserted, r.build_ok, r.quality_failures, r.status) == (1, False, None, "FAILED")
+    assert not os.path.exists(f"{run_dir}/warehouse/conversion_daily")
