@@ -76,6 +76,7 @@ class StagedBatch:
         checked = line_reasons(landing)
         staged = checked.select(
             "source_file", "line_no", "reasons",
+            F.col("event_id").alias("event_id_as_sent"),
             F.lower("event_id").alias("event_id"),
             F.col("parsed_ts").alias("event_ts"),
             *[F.col(c) for c in EVENT_COLUMNS[2:]],
@@ -141,7 +142,8 @@ def load_with_quarantine(landing: DataFrame, store: EventStore, run_dir: str) ->
     """
     spark = landing.sparkSession
     staged = StagedBatch.stage(landing, run_dir)
-    quarantine = staged.invalid().select("source_file", "line_no", "event_id", "reasons")
+    quarantine = staged.invalid().select("source_file", "line_no", F.col("event_id_as_sent").alias("event_id"),
+                                         "reasons")
     write_batch(quarantine, f"{run_dir}/quarantine", prefix="load")
     valid = staged.valid()
     fresh = new_events(valid, store.read_ids())

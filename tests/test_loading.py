@@ -92,6 +92,9 @@ def test_invalid_line_aborts_whole_load(spark):
     assert store.read().count() == 1
     q = load.load_with_quarantine(batch, store, f"{run_dir}/r2").first()
     assert (q.rows_staged, q.rows_quarantined, q.rows_already_stored, q.rows_inserted) == (2, 2, 0, 0)
+    held = spark.read.parquet(f"{run_dir}/r2/quarantine").collect()
+    assert sorted((r.line_no, r.event_id, tuple(r.reasons)) for r in held) == [
+        (2, UUID2, ("duplicate_in_batch",)), (3, UUID2, ("duplicate_in_batch",))]
 
 
 def test_quarantine_counts_add_up_on_tables(spark, sf001):
