@@ -117,3 +117,12 @@ def deduplicated_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def session_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ev.session_summary(events(spark, tables_dir))
+
+
+def guardrail_by_currency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return commerce.guardrail_by_currency(orders(spark, tables_dir))
+
+
+def first_touch_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    stg = staged(spark, tables_dir)
+    return commerce.first_touch_attribution(stg, staging.order_facts(stg))

@@ -175,3 +175,63 @@ WITH v AS (SELECT CAST(timezone('UTC', event_ts) AS DATE) AS event_day, product_
 r AS (SELECT *, row_number() OVER (PARTITION BY event_day ORDER BY views DESC, product_id) AS rank FROM v)
 SELECT event_day, rank::INTEGER AS rank, product_id, views FROM r WHERE rank <= 10
 """)
+
+
+def guardrail_by_currency(orders: DataFrame, tolerance: float = 0.02) -> DataFrame:
+    """The order-value guardrail computed within each currency (NULL is its own group).
+
+    Pooled means add amounts in different currencies; per currency the
+    control and treatment means compare like with like.
+    """
+    arms = orders.where(F.col("variant").isin("control", "treatment"))
+    per = arms.groupBy("currency").agg(
+        F.sum(F.when(F.col("variant") == "control", F.col("revenue"))).alias("_sc"),
+        F.count(F.when(F.col("variant") == "control", F.col("revenue"))).alias("control_orders"),
+        F.sum(F.when(F.col("variant") == "treatment", F.col("revenue"))).alias("_st"),
+        F.count(F.when(F.col("variant") == "treatment", F.col("revenue"))).alias("treatment_orders"))
+    c = F.when(F.col("control_orders") > 0, F.col("_sc").cast("double") / F.col("control_orders"))
+    t = F.when(F.col("treatment_orders") > 0, F.col("_st").cast("double") / F.col("treatment_orders"))
+    change = F.when(c != 0, (t - c) / c)
+    return per.select("currency", "control_orders", "treatment_orders", c.alias("control_aov"),
+                      t.alias("treatment_aov"), change.alias("aov_change"),
+                      F.coalesce(change < -tolerance, F.lit(False)).alias("breached"))
+
+
+def first_touch_attribution(stg: DataFrame, orders: DataFrame) -> DataFrame:
+    """Buyers and revenue per arm credited to each user's first-touch referrer.
+
+    A user's first touch is the referrer of their earliest event that carries
+    one ('unknown' when none does); ``min_by`` keeps this a mergeable
+    per-user aggregate. The arm is the order's own label.
+    """
+    touch = (stg.where(F.col("referrer").isNotNull()).groupBy("user_id")
+             .agg(F.min_by("referrer", F.struct("event_ts", "event_id")).alias("first_referrer")))
+    per_user = orders.groupBy(arm_label("variant").alias("variant"), "user_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("revenue").alias("rev"))
+    j = per_user.join(touch, "user_id", "left").withColumn(
+        "first_referrer", F.coalesce("first_referrer", F.lit("unknown")))
+    return j.groupBy("first_referrer", "variant").agg(
+        F.count(F.lit(1)).alias("buyers"), F.sum("n").cast("long").alias("orders"),
+        F.sum("rev").cast(MONEY_SUM).alias("revenue"))
+
+
+GUARDRAIL_BY_CURRENCY_SQL = with_views(_ORDERS, """
+WITH p AS (SELECT currency,
+             sum(revenue) FILTER (WHERE variant = 'control') AS sc, count(revenue) FILTER (WHERE variant = 'control') AS kc,
+             sum(revenue) FILTER (WHERE variant = 'treatment') AS st, count(revenue) FILTER (WHERE variant = 'treatment') AS kt
+           FROM order_facts WHERE variant IN ('control', 'treatment') GROUP BY currency),
+a AS (SELECT currency, kc, kt, CASE WHEN kc > 0 THEN sc::DOUBLE / kc END AS c, CASE WHEN kt > 0 THEN st::DOUBLE / kt END AS t
+      FROM p)
+SELECT currency, kc AS control_orders, kt AS treatment_orders, c AS control_aov, t AS treatment_aov,
+       CASE WHEN c <> 0 THEN (t - c) / c END AS aov_change, coalesce(CASE WHEN c <> 0 THEN (t - c) / c END < -0.02, false) AS breached
+FROM a
+""")
+
+FIRST_TOUCH_ATTRIBUTION_SQL = with_views(_ORDERS, """
+WITH t AS (SELECT user_id, arg_min(referrer, (event_ts, event_id)) AS first_referrer FROM stage_events
+           WHERE referrer IS NOT NULL GROUP BY user_id),
+u AS (SELECT coalesce(variant, 'unknown') AS variant, user_id, count(*) AS n, sum(revenue) AS rev FROM order_facts GROUP BY 1, 2)
+SELECT coalesce(t.first_referrer, 'unknown') AS first_referrer, u.variant, count(*) AS buyers, sum(n)::BIGINT AS orders,
+       CAST(sum(rev) AS DECIMAL(28,4)) AS revenue
+FROM u LEFT JOIN t USING (user_id) GROUP BY 1, 2
+""")

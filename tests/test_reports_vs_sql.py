@@ -26,6 +26,8 @@ CASES = [
     (jobs.duplicate_event_groups, events.DUPLICATE_EVENT_GROUPS_SQL),
     (jobs.deduplicated_events, events.DEDUPLICATED_EVENTS_SQL),
     (jobs.session_summary, events.SESSION_SUMMARY_SQL),
+    (jobs.guardrail_by_currency, commerce.GUARDRAIL_BY_CURRENCY_SQL),
+    (jobs.first_touch_attribution, commerce.FIRST_TOUCH_ATTRIBUTION_SQL),
 ]
 
 
