@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
+from eventmetrics.functions.columns import first_day_on_or_after, parse_instant
 from eventmetrics.operators import staging
 from eventmetrics.runtime import configure
 from eventmetrics.sources.tables import read_table
@@ -14,6 +17,17 @@ PLAYBOOK_AS_OF = "2025-04-23T00:00:00Z"   # the KPI investigation date
 INCIDENT_AS_OF = "2025-04-17T00:00:00Z"   # the tracking-outage triage date
 
 
+def window_start(as_of: str, days: int) -> dt.datetime:
+    """Midnight of the first day whose midnight is at or after ``as_of - days``.
+
+    Conversion rows of a day depend only on that day's checkouts (and each
+    user's first purchase over all time), so a trailing-window job passes this
+    as ``since`` and the checkout scan skips older files and row groups.
+    """
+    d = first_day_on_or_after(parse_instant(as_of) - dt.timedelta(days=days))
+    return dt.datetime(d.year, d.month, d.day, tzinfo=dt.timezone.utc)
+
+
 def events(spark: SparkSession, tables_dir: str) -> DataFrame:
     configure(spark)
     return read_table(spark, tables_dir, "event_store")

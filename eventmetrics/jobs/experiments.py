@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventmetrics.jobs.common import DAILY_AS_OF, events, staged, table
+from eventmetrics.jobs.common import DAILY_AS_OF, events, staged, table, window_start
 from eventmetrics.operators import experiments as ex
 from eventmetrics.operators import kpis, staging
 from eventmetrics.runtime import broadcast_if_small, new_run_dir
@@ -46,11 +46,13 @@ def ship_decision(spark: SparkSession, tables_dir: str, decisions_dir: str | Non
 
 
 def windowed_readout(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ex.windowed_readout(_conv(spark, tables_dir), DAILY_AS_OF, days=30)
+    conv = kpis.conversion_daily(staged(spark, tables_dir), since=window_start(DAILY_AS_OF, 30))
+    return ex.windowed_readout(conv, DAILY_AS_OF, days=30)
 
 
 def daily_rate_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ex.daily_rate_pivot(_conv(spark, tables_dir), DAILY_AS_OF, days=30)
+    conv = kpis.conversion_daily(staged(spark, tables_dir), since=window_start(DAILY_AS_OF, 30))
+    return ex.daily_rate_pivot(conv, DAILY_AS_OF, days=30)
 
 
 def assign_variants(spark: SparkSession, tables_dir: str) -> DataFrame:

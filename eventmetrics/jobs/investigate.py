@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventmetrics.functions.columns import utc_date_of
 from eventmetrics.jobs.common import INCIDENT_AS_OF, PLAYBOOK_AS_OF, events, orders, staged
 from eventmetrics.operators import commerce, investigate as inv, kpis, staging
 from eventmetrics.operators import events as ev
@@ -19,7 +20,11 @@ def kpi_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def variant_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return inv.variant_coverage(kpis.conversion_daily(staged(spark, tables_dir)), PLAYBOOK_AS_OF, days=7)
+    # Coverage counts whole days from the UTC date of as_of minus 7 days.
+    first = utc_date_of(PLAYBOOK_AS_OF) - dt.timedelta(days=7)
+    since = dt.datetime(first.year, first.month, first.day, tzinfo=dt.timezone.utc)
+    conv = kpis.conversion_daily(staged(spark, tables_dir), since=since)
+    return inv.variant_coverage(conv, PLAYBOOK_AS_OF, days=7)
 
 
 def raw_vs_mart(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventmetrics.jobs.common import DAILY_AS_OF, events, staged, table
+from eventmetrics.jobs.common import DAILY_AS_OF, events, staged, table, window_start
 from eventmetrics.operators import kpis
 from eventmetrics.operators import monitors as mon
 
@@ -13,14 +13,18 @@ def freshness_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mon.freshness_check(events(spark, tables_dir), DAILY_AS_OF, 24.0)
 
 
+def _recent_conversion(spark: SparkSession, tables_dir: str, days: int):
+    return kpis.conversion_daily(staged(spark, tables_dir), since=window_start(DAILY_AS_OF, days))
+
+
 def conversion_zscore(spark: SparkSession, tables_dir: str) -> DataFrame:
-    conv = kpis.conversion_daily(staged(spark, tables_dir))
+    conv = _recent_conversion(spark, tables_dir, 45)
     return mon.conversion_zscore(conv, DAILY_AS_OF, lookback_days=45, min_starters=200)
 
 
 def monitor_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     fresh = mon.freshness_check(events(spark, tables_dir), DAILY_AS_OF, 24.0)
-    z = mon.conversion_zscore(kpis.conversion_daily(staged(spark, tables_dir)), DAILY_AS_OF, 45, 200)
+    z = mon.conversion_zscore(_recent_conversion(spark, tables_dir, 45), DAILY_AS_OF, 45, 200)
     return mon.monitor_alerts(fresh, z, z_threshold=3.0, min_starters=200)
 
 
