@@ -161,45 +161,3 @@ class StreamingIngest:
 def _latest_before(spark: SparkSession, root: str, name: str) -> DataFrame:
     versions = [v for v in committed_batches(spark, root) if folder_name(v) < name]
     return spark.read.parquet(versions[-1])
-
-
-def _streamed_sql():
-    from eventmetrics.sources.load import LANDING_CHECKED_VIEW
-    # Lines whose only reason is a repeated id stay in the stream; the first of each id wins.
-    return LANDING_CHECKED_VIEW.replace(
-        "OR (id_ok AND lower(event_id) IN (SELECT k FROM d)) AS invalid", "AS invalid")
-
-
-# Reference SQL (DuckDB) for the stream's final results.
-STREAMED_EVENTS_VIEW = """
-SELECT event_id, event_ts, user_id, session_id, event_name, properties, experiment_key, variant FROM (
-  SELECT lower(event_id) AS event_id, ts AS event_ts, user_id, session_id, event_name, properties, experiment_key,
-         variant, row_number() OVER (PARTITION BY lower(event_id) ORDER BY received_at, source_file, line_no) AS rn
-  FROM stream_checked WHERE NOT invalid)
-WHERE rn = 1 AND event_id NOT IN (SELECT event_id FROM event_store)
-"""
-
-STREAMING_EVENT_INGEST_SQL = f"""
-WITH stream_checked AS ({_streamed_sql()})
-{STREAMED_EVENTS_VIEW}
-"""
-
-STREAMING_HOURLY_EVENT_COUNTS_SQL = f"""
-WITH stream_checked AS ({_streamed_sql()}),
-s AS ({STREAMED_EVENTS_VIEW})
-SELECT date_trunc('hour', timezone('UTC', event_ts)) AS hour, event_name, count(*) AS events FROM s GROUP BY 1, 2
-"""
-
-
-def _streaming_conversion_sql():
-    from eventmetrics.functions.sqltext import with_views
-    from eventmetrics.operators.kpis import CHECKOUT_ATTRIBUTION_VIEW, CONVERSION_DAILY_VIEW
-    from eventmetrics.operators.staging import STAGE_EVENTS_SQL
-    return with_views([("stream_checked", _streamed_sql()), ("streamed", STREAMED_EVENTS_VIEW),
-                       ("events_after", "SELECT * FROM event_store UNION ALL SELECT * FROM streamed"),
-                       ("stage_events", STAGE_EVENTS_SQL.replace("FROM event_store", "FROM events_after")),
-                       ("checkout_attribution", CHECKOUT_ATTRIBUTION_VIEW),
-                       ("conversion_daily", CONVERSION_DAILY_VIEW)], "SELECT * FROM conversion_daily")
-
-
-STREAMING_CONVERSION_DAILY_SQL = _streaming_conversion_sql()

@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from eventmetrics.jobs import loading as jobs
 from eventmetrics.runtime import new_run_dir

@@ -1,6 +1,5 @@
 """Warehouse build, incremental refresh equal to a full rebuild, merges and the daily run."""
 
-from pyspark.sql import functions as F
 
 from eventmetrics.jobs import loading, plans
 from eventmetrics.operators import kpis, staging

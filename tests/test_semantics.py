@@ -9,7 +9,6 @@ import math
 import uuid
 
 import pytest
-from pyspark.sql import functions as F
 
 from eventmetrics.functions.quantiles import exact_quantiles, position
 from eventmetrics.operators import experiments as ex

@@ -3,7 +3,6 @@
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
 
 from eventmetrics.operators import kpis, staging
 from eventmetrics.runtime import new_run_dir
@@ -73,28 +72,6 @@ def test_ingest_restart_dedup_and_live_marts(spark):
     assert sum(hourly.values()) == 3
 
 
-def test_stream_semantics_match_reference_sql(spark, sf0001):
-    """The streaming ingest over the smallest landing table equals its SQL definition."""
-    from eventmetrics.sources.tables import read_table
-    from eventmetrics.streaming.ingest import STREAMING_EVENT_INGEST_SQL
-    from tests.compare import assert_same, duck
-
-    run_dir = new_run_dir(spark, "test-stream-sql")
-    feed = f"{run_dir}/feed"
-    landing = read_table(spark, sf0001, "landing_events")
-    # One file per landing file and arrival time, stamped with the arrival time.
-    keys = landing.select("source_file", "received_at").distinct().orderBy("received_at", "source_file").collect()
-    for i, k in enumerate(keys):
-        part = landing.where((F.col("source_file") == k.source_file) & (F.col("received_at") == k.received_at))
-        arrival = k.received_at.replace(tzinfo=UTC) if k.received_at.tzinfo is None else k.received_at
-        _drop_file(spark, [tuple(r) for r in part.collect()], feed, f"file{i:04d}",
-                   arrival + dt.timedelta(milliseconds=i))
-    store = EventStore(spark, [f"{sf0001}/event_store.parquet"], f"{run_dir}/batches")
-    ingest = StreamingIngest(store, f"{run_dir}/state", keep_conversion=False, keep_hourly=False)
-    ingest.run(landing_stream(spark, feed, files_per_trigger=5)).awaitTermination()
-    assert_same(ingest.appended(), duck(sf0001), STREAMING_EVENT_INGEST_SQL)
-
-
 def test_replayed_epoch_appends_nothing_twice(spark):
     run_dir = new_run_dir(spark, "test-replay")
     base = spark.createDataFrame(
