@@ -94,22 +94,24 @@ MAX_BROADCAST_USERS = 5_000_000
 
 
 def affected_history(before: DataFrame, new: DataFrame, max_broadcast: int = MAX_BROADCAST_USERS) -> DataFrame:
-    """Staged stored events of the users that appear in ``new``, checkpointed once.
+    """Stored events of the users that appear in ``new``, checkpointed once.
 
     Up to ``max_broadcast`` distinct users (counted first) are broadcast, so
     the store is only scanned and filtered, never shuffled; more users fall
-    back to a shuffle semi-join. The history is staged (JSON parsed) once and
-    materialised in the shared checkpoint folder: every mart's before and
-    after computation reads it.
+    back to a shuffle semi-join. The raw rows are materialised in the shared
+    checkpoint folder and every mart's before and after computation reads
+    them. Staging stays lazy per mart: the marts read envelope columns only,
+    so no property is parsed or cast (a malformed revenue cannot fail them).
     """
-    return cut_lineage(staging.stage_events(keep_keys(before, new, "user_id", max_broadcast)))
+    return cut_lineage(keep_keys(before, new, "user_id", max_broadcast))
 
 
 def _affected_staged(before: DataFrame, new: DataFrame,
                      history: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Staged events of the affected users before and after the append."""
     old = affected_history(before, new) if history is None else history
-    return old, old.unionByName(staging.stage_events(new.select(*before.columns)))
+    after = old.unionByName(new.select(*before.columns))
+    return staging.stage_events(old), staging.stage_events(after)
 
 
 def _signed(df: DataFrame, keys: list[str], counts: list[str], sign: int) -> DataFrame:

@@ -66,3 +66,25 @@ def test_monitoring_run_writes_alert_rows(spark, sf001):
     assert len({r.alert_id for r in rows}) == len(rows)
     for r in rows:
         assert r.details.startswith("{")
+
+
+def test_refresh_ignores_malformed_properties_it_does_not_read(spark):
+    import datetime as dt
+
+    from eventmetrics.schemas import RAW_EVENT_SCHEMA
+    from eventmetrics.sources.tables import EventStore
+
+    run_dir = new_run_dir(spark, "test-refresh-malformed")
+    t0 = dt.datetime(2025, 4, 20, 9, tzinfo=dt.timezone.utc)
+    # Made-up events: a stored checkout, then an appended purchase whose revenue is text with a comma.
+    before = spark.createDataFrame([("00000000-0000-4000-8000-000000000001", t0, "u1", "s", "checkout_started",
+                                     "{}", "exp", "control")], RAW_EVENT_SCHEMA)
+    before.write.parquet(f"{run_dir}/base")
+    store = EventStore(spark, [f"{run_dir}/base"], f"{run_dir}/batches")
+    new = store.append(spark.createDataFrame(
+        [("00000000-0000-4000-8000-000000000002", t0 + dt.timedelta(hours=1), "u1", "s", "purchase_completed",
+          '{"order_id":"o1","revenue":"12,50"}', "exp", "control")], RAW_EVENT_SCHEMA))
+    base = store.read(exclude=tuple(p.rstrip("/").rsplit("/", 1)[-1] for p in store.batch_paths()))
+    mart = kpis.conversion_daily(staging.stage_events(base))
+    refreshed = warehouse.refresh_marts({"conversion_daily": mart}, base, new)["conversion_daily"]
+    assert [(r.users_started_checkout, r.users_purchased_24h) for r in refreshed.collect()] == [(1, 1)]
