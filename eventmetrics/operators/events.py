@@ -6,29 +6,56 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventmetrics.functions.columns import seconds_between
+from eventmetrics.runtime import keep_keys
 from eventmetrics.schemas import EVENT_COLUMNS
 
 # Columns that must all be equal (NULL equal to NULL) for two rows to be one event.
 PAYLOAD_COLUMNS = ("user_id", "session_id", "event_name", "event_ts", "properties", "experiment_key", "variant")
 
 
+def _payload_key() -> F.Column:
+    """A 96-bit fingerprint of the payload columns (64-bit xxHash and 32-bit Murmur3)."""
+    return F.struct(F.xxhash64(*PAYLOAD_COLUMNS).alias("x"), F.hash(*PAYLOAD_COLUMNS).alias("m"))
+
+
+def copy_candidates(raw: DataFrame, max_broadcast: int = 5_000_000) -> DataFrame:
+    """Rows whose payload fingerprint occurs more than once: every true copy, plus rare collisions.
+
+    Only the fingerprint is shuffled to find repeated payloads (partial
+    aggregation first); the candidate fingerprints then pick their rows
+    map-side when at most ``max_broadcast`` of them (see ``keep_keys``).
+    """
+    keyed = raw.withColumn("_k", _payload_key())
+    repeated = keyed.groupBy("_k").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("_k")
+    return keep_keys(keyed, repeated, "_k", max_broadcast).drop("_k")
+
+
 def duplicate_event_groups(raw: DataFrame) -> DataFrame:
     """Groups of two or more rows equal in every column but the id; the smallest id is kept.
 
-    One aggregate keyed by the payload columns (grouping treats NULLs as equal).
+    Exact: candidates share a fingerprint, and the grouping by the payload
+    columns themselves (NULLs equal) runs on those few rows only.
     """
-    g = raw.groupBy(*PAYLOAD_COLUMNS).agg(F.min("event_id").alias("keep_event_id"),
-                                          F.count(F.lit(1)).alias("copies"))
+    g = copy_candidates(raw).groupBy(*PAYLOAD_COLUMNS).agg(
+        F.min("event_id").alias("keep_event_id"), F.count(F.lit(1)).alias("copies"))
     return g.where(F.col("copies") >= 2).select("keep_event_id", "copies", "user_id", "event_name", "event_ts")
 
 
-def deduplicated_events(raw: DataFrame) -> DataFrame:
+def deduplicated_events(raw: DataFrame, max_broadcast: int = 5_000_000) -> DataFrame:
     """The stored events with retry copies removed: one row per payload, smallest id kept.
 
-    Idempotent: a second pass finds no copies.
+    The ids to drop (every copy but the smallest id of its group) come from
+    the candidate rows; the store is then filtered by them with a
+    size-checked broadcast anti-join, so rows without copies are never
+    shuffled. Idempotent: a second pass finds no copies.
     """
-    g = raw.groupBy(*PAYLOAD_COLUMNS).agg(F.min("event_id").alias("event_id"))
-    return g.select(*EVENT_COLUMNS)
+    cands = copy_candidates(raw, max_broadcast)
+    keep = cands.groupBy(*PAYLOAD_COLUMNS).agg(F.min("event_id").alias("_keep"))
+    on = [cands[c].eqNullSafe(keep[c]) for c in PAYLOAD_COLUMNS]
+    dropped = cands.join(keep, on, "inner").where(cands["event_id"] != keep["_keep"]).select(cands["event_id"])
+    n = dropped.count()
+    probe = F.broadcast(dropped) if n <= max_broadcast else dropped
+    return raw.join(probe, "event_id", "left_anti").select(*EVENT_COLUMNS)
 
 
 def session_summary(raw: DataFrame) -> DataFrame:
