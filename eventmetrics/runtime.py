@@ -61,7 +61,6 @@ def shared_dir(spark: SparkSession) -> str:
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write")
     local_dir = tempfile.mkdtemp(prefix="eventmetrics-")
-    spark.conf.set("spark.checkpoint.dir", local_dir)
     spark.sparkContext.setCheckpointDir(local_dir)
     return local_dir
 
@@ -83,6 +82,18 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def write_table(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as Parquet in a fresh shared folder and read it back.
+
+    Cuts the lineage like ``cut_lineage``, but keeps columns prunable and sizes known to the
+    planner, and survives lost executors.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """Broadcast a dimension table only after checking its size.
 

@@ -16,7 +16,6 @@ def spark():
     spark.sparkContext.setLogLevel("ERROR")
     if not spark.conf.get("spark.checkpoint.dir", None) and spark.sparkContext.getCheckpointDir() is None:
         d = tempfile.mkdtemp(prefix="eventmetrics-test-")
-        spark.conf.set("spark.checkpoint.dir", d)
         spark.sparkContext.setCheckpointDir(d)
     yield spark
 
