@@ -32,8 +32,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_c
         for frame in frames:
             for lower in range(0, len(frame), 1000):
                 part, rows = frame.iloc[lower : lower + 1000], []
-                for at, text in enumerate(part["text"]):
-                    ids = token_ids(text, tokenizer) + end
+                for at, ids in enumerate(token_ids(part["text"], tokenizer)):
+                    ids += end
                     rows += [(at, i // 4, min(step, len(ids) - i) // 4, ids[i : i + step], len(ids) // 4) for i in range(0, len(ids), step)]
                 out = pd.DataFrame(rows, columns=["doc", "start", "length", "ids", "doc_tokens"])
                 out.insert(0, "id", part["id"].take(out.pop("doc")).to_numpy())

@@ -42,6 +42,8 @@ class Pieces:
         order = np.argsort(hashes)
         self.hashes, self.ids = hashes[order], np.array(usable)[order]
         self.scores, self.longest = np.array(scores, float)[self.ids], max(map(len, pieces))
+        self.starts = np.zeros(1 << 20, bool)  # first 20 bits of the pieces' hashes, to pass over most substrings
+        self.starts[self.hashes >> np.uint64(44)] = True
         self.words: dict[str, np.ndarray] = {}
         self.older: dict[str, np.ndarray] = {}
 
@@ -61,10 +63,11 @@ class Pieces:
         for length in range(1, most + 1):
             h = h[:, : n - length + 1] * _BASE + words[:, length - 1 :] + np.uint64(1)
             key = mix(h)
-            at = np.minimum(np.searchsorted(self.hashes, key), len(self.hashes) - 1)
-            hit = self.hashes[at] == key
-            score[:, : n - length + 1, length - 1] = np.where(hit, self.scores[at], _NONE)
-            ids[:, : n - length + 1, length - 1] = np.where(hit, self.ids[at], -1)
+            word, start = np.nonzero(self.starts[key >> np.uint64(44)])
+            at = np.minimum(np.searchsorted(self.hashes, key[word, start]), len(self.hashes) - 1)
+            hit = self.hashes[at] == key[word, start]
+            score[word[hit], start[hit], length - 1] = self.scores[at[hit]]
+            ids[word[hit], start[hit], length - 1] = self.ids[at[hit]]
         return score, ids
 
     def _viterbi(self, score: np.ndarray) -> np.ndarray:

@@ -29,7 +29,7 @@ def count_tokens(docs: DataFrame, tokenizers: list[str]) -> DataFrame:
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for path in tokenizers:
-                counts = [len(token_ids(text, path)) // 4 for text in frame["text"]]
+                counts = [len(ids) // 4 for ids in token_ids(frame["text"], path)]
                 yield frame.drop(columns="text").assign(tokenizer=PurePath(path).stem, tokens=counts)
 
     kind = docs.schema["doc_id"].dataType.simpleString()

@@ -1,69 +1,92 @@
 """Fast exact token ids of whole texts with byte-level BPE tokenizers.
 
-Such tokenizers never merge across a blank followed by a visible character. Texts are cut there,
-and each different piece is tokenized once per worker.
+Such tokenizers never merge across a blank followed by a visible character, nor across the border
+of letters and punctuation. Texts are cut there, and each different piece is tokenized once for as
+long as a worker keeps meeting it.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
+from eventmetrics.llm.words import portions
+
 _WORD_START = re.compile(r" (?=\S)")
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
 # Runs that the tokenizer always separates: letters, punctuation and single line feeds.
 _RUN = rf"[{_LETTERS}]+|[.,;:!?|#$%&*=()-]+|\n(?!\n)"
-_RUNS, _ONLY_RUNS = re.compile(_RUN), re.compile(rf"(?:{_RUN})+")
-_LONGEST, _MOST = 64, 300_000  # characters of a piece and number of pieces worth keeping
-
-
-class _Blank(Exception):
-    """A piece starts with white space, so the text can't be cut at every blank."""
+_RUNS, _SEVERAL_RUNS = re.compile(_RUN), re.compile(rf"(?=[{_LETTERS}]*[^{_LETTERS}])(?=.*[{_LETTERS}\n]|.\n)(?:{_RUN})+", re.DOTALL)
+_WORD = re.compile(rf"[{_LETTERS}]+")
+_MOST = 500_000  # pieces kept before those not met lately are forgotten
 
 
-class _Pieces(dict):
+class _Pieces:
     """Token ids of text pieces, as bytes of little-endian 32-bit numbers."""
 
-    def __init__(self, tokenizer: Tokenizer, after_blank: _Pieces | None = None) -> None:
-        self.tokenizer, self.plain, self.older = tokenizer, after_blank, {}
-
-    def __missing__(self, piece: str) -> bytes:
-        if self.plain is not None and (not piece or piece[0].isspace()):
-            raise _Blank
-        if _ONLY_RUNS.fullmatch(piece) and len(runs := _RUNS.findall(piece)) > 1:
-            plain = self if self.plain is None else self.plain
-            return self[runs[0]] + b"".join([plain[run] for run in runs[1:]])
-        ids = self.older.get(piece)
-        if ids is None:
-            text = piece if self.plain is None else f" {piece}"
-            ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        if len(piece) <= _LONGEST:
-            if len(self) >= _MOST:  # pieces not seen since the last time are forgotten
-                self.older = dict(self)
-                self.clear()
-            self[piece] = ids
-        return ids
+    def __init__(self, tokenizer: Tokenizer, before: str) -> None:
+        self.tokenizer, self.before = tokenizer, before
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def forget(self) -> None:
+        if len(self.known) > _MOST:
+            self.known, self.older = {}, self.known
+
+    def learn(self, pieces: set[str]) -> None:
+        """Make sure that ``known`` has all pieces, none of which the tokenizer cuts but at its runs."""
+        new = pieces - self.known.keys()
+        again = new & self.older.keys()
+        self.known.update(zip(again, map(self.older.__getitem__, again)))
+        words = []
+        for piece in new - again:
+            if self.before and _WORD.fullmatch(piece):
+                words.append(piece)
+            else:
+                self.known[piece] = self._ids(self.before + piece).tobytes()
+        for at in range(0, len(words), 2000):  # each is one word of the tokenizer's
+            part = words[at : at + 2000]
+            found = self.tokenizer.encode(" " + " ".join(part), add_special_tokens=False)
+            ids, cuts = np.array(found.ids, "<u4").tobytes(), np.flatnonzero(np.diff(found.word_ids, prepend=-1)).tolist()
+            self.known.update({w: ids[4 * a : 4 * b] for w, a, b in zip(part, cuts, [*cuts[1:], len(found.ids)])})
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
 
 
 @lru_cache(maxsize=2)
 def _caches(path: str) -> tuple[_Pieces, _Pieces]:
     tokenizer = Tokenizer.from_file(path)
-    plain = _Pieces(tokenizer)
-    return plain, _Pieces(tokenizer, plain)
+    return _Pieces(tokenizer, ""), _Pieces(tokenizer, " ")
 
 
-def token_ids(text: str | None, path: str) -> bytes:
-    """Token ids of a text (none for null), as bytes of little-endian 32-bit numbers.
+def token_ids(texts: Iterable[str | None], path: str) -> Iterator[bytes]:
+    """Token ids of each text (none for null), as bytes of little-endian 32-bit numbers.
 
     ``path`` names a byte-level BPE file for the tokenizers library. No special tokens are added.
     """
     plain, after_blank = _caches(path)
-    head, *tail = (text or "").split(" ")
-    try:
-        return plain[head] + b"".join(map(after_blank.__getitem__, tail))
-    except _Blank:
-        head, *tail = _WORD_START.split(text or "")
-        return plain[head] + b"".join(map(after_blank.__getitem__, tail))
+    for portion in portions(texts):
+        split = [(text or "").split(" ") for text in portion]
+        heads = [parts.pop(0) for parts in split]
+        new = set().union(*split) - after_blank.known.keys()
+        blank = {p for p in new if not p or p[0].isspace()}
+        if blank:  # these texts have white space after a blank, which may belong together
+            for i, text in enumerate(portion):
+                if not blank.isdisjoint(split[i]):
+                    heads[i], *split[i] = _WORD_START.split(text)
+            new = set().union(*split) - after_blank.known.keys()
+        runs = {p: _RUNS.findall(p) for p in new if _SEVERAL_RUNS.fullmatch(p)}
+        after_blank.learn((new - runs.keys()) | {r[0] for r in runs.values()})
+        plain.learn({*heads}.union(*[r[1:] for r in runs.values()]))
+        known, inner = after_blank.known, plain.known
+        for piece, (first, *rest) in runs.items():
+            known[piece] = known[first] + (inner[rest[0]] if len(rest) == 1 else b"".join([inner[x] for x in rest]))
+        for head, parts in zip(heads, split):
+            yield inner[head] + b"".join([known[p] for p in parts])
+        plain.forget()
+        after_blank.forget()
