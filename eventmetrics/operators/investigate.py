@@ -137,10 +137,11 @@ def promo_vs_baseline(raw: DataFrame, promo_id: str, as_of, days: int = 30) -> D
     pid = F.col("_pp.promo_id")
     group = F.when(pid == promo_id, F.lit("promo")).when(pid.isNull() | (pid == ""), F.lit("base"))
     name = F.col("event_name")
-    rev = strict_decimal(F.col("_pp.revenue"), MONEY, "revenue")
+    # Only revenue that is reported is read, so a malformed one elsewhere does no harm.
+    rev = strict_decimal(F.when((pid == promo_id) & (name == "purchase_completed"), F.col("_pp.revenue")), MONEY, "revenue")
     per_user = ev.withColumn("_g", group).where(F.col("_g").isNotNull()).groupBy("_g", "user_id").agg(
         F.max(name == "checkout_started").alias("c"), F.max(name == "purchase_completed").alias("p"),
-        F.sum(F.when(name == "purchase_completed", rev)).alias("rev"))
+        F.sum(rev).alias("rev"))
     g = F.col("_g")
     row = per_user.agg(
         F.count_if((g == "promo") & F.col("c")).alias("starters"),

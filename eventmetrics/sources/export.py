@@ -9,6 +9,10 @@ from eventmetrics.schemas import EVENT_COLUMNS, LANDING_CSV_SCHEMA
 from eventmetrics.sources.landing import _CSV_NULL_SENTINEL
 
 
+#: Fields may hold line breaks, so readers take each file whole; this keeps files small.
+RECORDS_PER_FILE = 500_000
+
+
 def iso_utc_text(ts: str, spark: SparkSession):
     """'YYYY-MM-DDTHH:MM:SS.ffffff+00:00' for an instant, whatever the session zone."""
     zone = spark.conf.get("spark.sql.session.timeZone")
@@ -28,6 +32,7 @@ def write_events_csv(events: DataFrame, path: str) -> str:
         "event_id", iso_utc_text("event_ts", spark).alias("event_ts"),
         *[F.col(c) for c in EVENT_COLUMNS[2:]], F.col("event_ts").alias("_order"))
     (out.orderBy("_order").drop("_order").write.mode("errorifexists")
+     .option("maxRecordsPerFile", RECORDS_PER_FILE)
      .option("header", "true").option("quote", '"').option("escape", '"')
      .option("quoteAll", "false").option("nullValue", "").option("emptyValue", '""')
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
@@ -40,7 +45,7 @@ def read_events_csv_text(spark: SparkSession, path: str) -> DataFrame:
     return (spark.read.schema(LANDING_CSV_SCHEMA).option("header", "true").option("quote", '"')
             .option("escape", '"').option("nullValue", _CSV_NULL_SENTINEL).option("emptyValue", "")
             .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-            .option("mode", "FAILFAST").csv(path))
+            .option("mode", "FAILFAST").option("multiLine", "true").csv(path))
 
 
 # Reference SQL (DuckDB) for the exported text.

@@ -9,10 +9,10 @@ from eventmetrics.functions.columns import hours_between
 from eventmetrics.schemas import EVENT_COLUMNS, LANDING_CSV_SCHEMA
 
 # A UUID as 8-4-4-4-12 hexadecimal digits; either letter case.
-UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
+UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z"
 # ISO date-time: date, 'T' or space, clock time, 1-6 fraction digits, optional Z/+HH/+HH:MM.
-ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}(:\d{2})?)?$"
-OFFSET_SUFFIX = r"(Z|[+-]\d{2}(:\d{2})?)$"
+ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}(:\d{2})?)?\z"
+OFFSET_SUFFIX = r"(Z|[+-]\d{2}(:\d{2})?)\z"
 
 # Reasons a landing line would abort a load.
 BAD_EVENT_ID = "bad_event_id"
@@ -41,7 +41,7 @@ def read_events_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
             .option("emptyValue", "")
             .option("ignoreLeadingWhiteSpace", "false")
             .option("ignoreTrailingWhiteSpace", "false")
-            .option("mode", "FAILFAST")
+            .option("mode", "FAILFAST").option("multiLine", "true")
             .csv(path)
             .withColumn("source_file", F.input_file_name()))
 
@@ -58,6 +58,22 @@ def valid_event_id(c: str | Column) -> Column:
     return F.coalesce(c.rlike(UUID_PATTERN), F.lit(False))
 
 
+def is_one_json_value(c: str) -> Column:
+    """Whether the whole text is exactly one JSON value, with nothing after it."""
+    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(c), F.lit(',"end"]')))
+    second = F.try_variant_get(wrapped, "$[1]", "string")
+    return F.coalesce(second == "end", F.lit(False)) & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
+
+
+def comparable_json(c: str) -> Column:
+    """Compact JSON text with sorted keys and whole numbers without a fraction; NULL if not JSON.
+
+    The first alternative passes over quoted text, so only numbers lose their ``.0``.
+    """
+    number = r'("(?:[^"\\]++|\\.)*+")|(-?\d+)\.0+(?=[,}\]]|\z)'
+    return F.regexp_replace(F.to_json(F.try_parse_json(c)), number, "$1$2")
+
+
 def line_reasons(landing: DataFrame) -> DataFrame:
     """Adds ``reasons`` (array of reason codes, empty when the line is valid) and ``parsed_ts``.
 
@@ -78,7 +94,7 @@ def line_reasons(landing: DataFrame) -> DataFrame:
         F.when(F.col("parsed_ts").isNull(), F.lit(BAD_EVENT_TS)),
         F.when(F.col("user_id").isNull() | F.col("session_id").isNull()
                | F.col("event_name").isNull() | F.col("properties").isNull(), F.lit(MISSING_REQUIRED)),
-        F.when(F.col("properties").isNotNull() & F.try_parse_json("properties").isNull(),
+        F.when(F.col("properties").isNotNull() & ~is_one_json_value("properties"),
                F.lit(BAD_PROPERTIES)),
         F.when(F.col("_id_lines") > 1, F.lit(DUPLICATE_IN_BATCH)),
     ))
@@ -120,17 +136,17 @@ def landing_resend_conflicts(landing: DataFrame, stored: DataFrame, max_broadcas
         F.lower("event_id").alias("_key"),
         parse_event_ts("event_ts").alias("_ts"),
         "user_id", "session_id", "event_name", "experiment_key", "variant",
-        F.to_json(F.try_parse_json("properties")).alias("_props"),
+        comparable_json("properties").alias("_props"),
     ).where(F.col("_key").isNotNull())
     store = stored.select(
-        F.col("event_id").alias("_key"),
+        F.lower("event_id").alias("_key"),
         F.col("event_ts").alias("stored_ts"),
         F.col("user_id").alias("s_user_id"),
         F.col("session_id").alias("s_session_id"),
         F.col("event_name").alias("s_event_name"),
         F.col("experiment_key").alias("s_experiment_key"),
         F.col("variant").alias("s_variant"),
-        F.to_json(F.try_parse_json("properties")).alias("s_props"),
+        comparable_json("properties").alias("s_props"),
     )
     keys = lines.select(F.col("_key").alias("event_id")).distinct()
     ids = F.broadcast(keys) if keys.count() <= max_broadcast else keys

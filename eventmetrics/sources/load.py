@@ -37,7 +37,7 @@ def stored_matches(batch_ids: DataFrame, stored_ids: DataFrame, max_broadcast: i
     no shuffle of the store, whatever its size. Larger batches fall back to a
     shuffle semi-join on the id.
     """
-    return keep_keys(stored_ids.select("event_id"), batch_ids, "event_id", max_broadcast).distinct()
+    return keep_keys(stored_ids.select(F.lower("event_id").alias("event_id")), batch_ids, "event_id", max_broadcast).distinct()
 
 
 def new_events(candidates: DataFrame, stored_ids: DataFrame, max_broadcast: int = MAX_BROADCAST_IDS) -> DataFrame:

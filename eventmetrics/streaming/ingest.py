@@ -48,10 +48,11 @@ def landing_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int
 
     Files are taken oldest first by modification (arrival) time, at most
     ``files_per_trigger`` per micro-batch; sub-folders are searched too.
+    The age limit lies before 1970, so no file is too old to be read.
     """
     return (spark.readStream.schema(LANDING_TABLE_SCHEMA)
             .option("maxFilesPerTrigger", files_per_trigger).option("latestFirst", "false")
-            .option("recursiveFileLookup", "true").option("maxFileAge", "3650d")
+            .option("recursiveFileLookup", "true").option("maxFileAge", "36500d")
             .parquet(landing_dir))
 
 
