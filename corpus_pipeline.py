@@ -17,14 +17,15 @@ from eventmetrics.llm.packing import pack, token_pieces
 from eventmetrics.llm.secrets import mask_secrets
 from eventmetrics.runtime import write_table
 
-#: Clean prose of a few words reaches a cosine of 0.1 with its language; text of no language doesn't.
-LEAST_SCORE = 0.08
+#: Texts of no language have smaller cosines with every profile. So have some sentences of a few
+#: words, so only texts of at least LEAST_LENGTH characters are judged by it.
+LEAST_SCORE, LEAST_LENGTH = 0.08, 200
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without letters, or like no language that the labels teach."""
     found = identify_language(docs, fit_profiles(docs))
-    return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_SCORE)).select(*docs.columns)
+    return found.where((F.col("lang_pred") != UNDETERMINED) & ((F.col("score") >= LEAST_SCORE) | (F.length("text") < LEAST_LENGTH))).select(*docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
