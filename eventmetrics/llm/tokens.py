@@ -1,92 +1,64 @@
 """Fast exact token ids of whole texts with byte-level BPE tokenizers.
 
-Such tokenizers never merge across a blank followed by a visible character, nor across the border
-of letters and punctuation. Texts are cut there, and each different piece is tokenized once for as
-long as a worker keeps meeting it.
+A tokenizer file names merges in order. Where every entry of the vocabulary is what its own text
+merges to, merging by the rank of the result gives the same ids, which tiktoken does several times
+faster than the tokenizers library. Other files, and texts that tiktoken can't take, use the latter.
 """
 
 from __future__ import annotations
 
-import re
+import json
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
+import tiktoken
 from tokenizers import Tokenizer
 
-from eventmetrics.llm.words import portions
-
-_WORD_START = re.compile(r" (?=\S)")
-_LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
-# Runs that the tokenizer always separates: letters, punctuation and single line feeds.
-_RUN = rf"[{_LETTERS}]+|[.,;:!?|#$%&*=()-]+|\n(?!\n)"
-_RUNS, _SEVERAL_RUNS = re.compile(_RUN), re.compile(rf"(?=[{_LETTERS}]*[^{_LETTERS}])(?=.*[{_LETTERS}\n]|.\n)(?:{_RUN})+", re.DOTALL)
-_WORD = re.compile(rf"[{_LETTERS}]+")
-_MOST = 500_000  # pieces kept before those not met lately are forgotten
-
-
-class _Pieces:
-    """Token ids of text pieces, as bytes of little-endian 32-bit numbers."""
-
-    def __init__(self, tokenizer: Tokenizer, before: str) -> None:
-        self.tokenizer, self.before = tokenizer, before
-        self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
-
-    def forget(self) -> None:
-        if len(self.known) > _MOST:
-            self.known, self.older = {}, self.known
-
-    def learn(self, pieces: set[str]) -> None:
-        """Make sure that ``known`` has all pieces, none of which the tokenizer cuts but at its runs."""
-        new = pieces - self.known.keys()
-        again = new & self.older.keys()
-        self.known.update(zip(again, map(self.older.__getitem__, again)))
-        words = []
-        for piece in new - again:
-            if self.before and _WORD.fullmatch(piece):
-                words.append(piece)
-            else:
-                self.known[piece] = self._ids(self.before + piece).tobytes()
-        for at in range(0, len(words), 2000):  # each is one word of the tokenizer's
-            part = words[at : at + 2000]
-            found = self.tokenizer.encode(" " + " ".join(part), add_special_tokens=False)
-            ids, cuts = np.array(found.ids, "<u4").tobytes(), np.flatnonzero(np.diff(found.word_ids, prepend=-1)).tolist()
-            self.known.update({w: ids[4 * a : 4 * b] for w, a, b in zip(part, cuts, [*cuts[1:], len(found.ids)])})
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+#: How byte-level tokenizers cut texts before merging.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: Bytes that stand for themselves in a vocabulary; the others are written as U+0100 and following.
+_VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+
+
+def _by_rank(library: Tokenizer) -> tiktoken.Encoding | None:
+    """The tokenizer as merges by rank, or None where its ids could differ."""
+    spec = json.loads(library.to_str())
+    model, cut, special = spec["model"], spec["pre_tokenizer"] or {}, spec["added_tokens"]
+    plain = (model["type"] == "BPE" and spec["normalizer"] is None and cut.get("type") == "ByteLevel" and cut["use_regex"]
+             and not cut["add_prefix_space"] and not any(t["single_word"] or t["lstrip"] or t["rstrip"] for t in special))
+    if not plain:
+        return None
+    names = {t["content"] for t in special}
+    vocabulary = {piece: i for piece, i in model["vocab"].items() if piece not in names}
+    merged = [model["vocab"]["".join(pair)] for pair in model["merges"]]
+    if merged != sorted(set(merged)) or any([t.id for t in library.model.tokenize(piece)] != [i] for piece, i in vocabulary.items()):
+        return None
+    hidden = sorted(set(range(256)) - set(_VISIBLE))
+    byte = {chr(b): b for b in _VISIBLE} | {chr(0x100 + i): b for i, b in enumerate(hidden)}
+    ranks = {bytes(map(byte.__getitem__, piece)): i for piece, i in vocabulary.items()}
+    return tiktoken.Encoding("by rank", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={t["content"]: t["id"] for t in special})
 
 
 @lru_cache(maxsize=2)
-def _caches(path: str) -> tuple[_Pieces, _Pieces]:
-    tokenizer = Tokenizer.from_file(path)
-    return _Pieces(tokenizer, ""), _Pieces(tokenizer, " ")
+def _coders(path: str) -> tuple[Tokenizer, tiktoken.Encoding | None]:
+    library = Tokenizer.from_file(path)
+    return library, _by_rank(library)
 
 
 def token_ids(texts: Iterable[str | None], path: str) -> Iterator[bytes]:
     """Token ids of each text (none for null), as bytes of little-endian 32-bit numbers.
 
-    ``path`` names a byte-level BPE file for the tokenizers library. No special tokens are added.
+    ``path`` names a file of the tokenizers library, whose ids these are. No special tokens are added.
     """
-    plain, after_blank = _caches(path)
-    for portion in portions(texts):
-        split = [(text or "").split(" ") for text in portion]
-        heads = [parts.pop(0) for parts in split]
-        new = set().union(*split) - after_blank.known.keys()
-        blank = {p for p in new if not p or p[0].isspace()}
-        if blank:  # these texts have white space after a blank, which may belong together
-            for i, text in enumerate(portion):
-                if not blank.isdisjoint(split[i]):
-                    heads[i], *split[i] = _WORD_START.split(text)
-            new = set().union(*split) - after_blank.known.keys()
-        runs = {p: _RUNS.findall(p) for p in new if _SEVERAL_RUNS.fullmatch(p)}
-        after_blank.learn((new - runs.keys()) | {r[0] for r in runs.values()})
-        plain.learn({*heads}.union(*[r[1:] for r in runs.values()]))
-        known, inner = after_blank.known, plain.known
-        for piece, (first, *rest) in runs.items():
-            known[piece] = known[first] + (inner[rest[0]] if len(rest) == 1 else b"".join([inner[x] for x in rest]))
-        for head, parts in zip(heads, split):
-            yield inner[head] + b"".join([known[p] for p in parts])
-        plain.forget()
-        after_blank.forget()
+    library, by_rank = _coders(path)
+    for text in texts:
+        ids = None
+        if by_rank is not None:
+            try:
+                ids = by_rank.encode_to_numpy(text or "", allowed_special="all", disallowed_special=())
+            except ValueError:  # hundreds of thousands of blanks in a row are too many for its pattern search
+                pass
+        if ids is None:
+            ids = library.encode(text or "", add_special_tokens=False).ids
+        yield np.asarray(ids, "<u4").tobytes()

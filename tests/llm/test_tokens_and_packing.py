@@ -5,6 +5,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -24,6 +25,18 @@ def test_ids_equal_the_library():
     assert list(token_ids([None, ""], MODEL)) == [b"", b""]
 
 
+@pytest.mark.parametrize("part", [" ", "a", "xyzzy", "\n ", "!?"])
+def test_ids_of_very_long_runs(part):
+    text = part * (1_000_000 // len(part)) + "end"
+    assert list(token_ids([text], MODEL)) == [np.array(Tokenizer.from_file(MODEL).encode(text, add_special_tokens=False).ids, "<u4").tobytes()]
+
+
+def test_tokenizers_of_other_kinds_use_their_own_library():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    text = "It's  A Test, of Words"
+    assert list(token_ids([text], path)) == [np.array(Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids, "<u4").tobytes()]
+
+
 def test_pieces_fill_sequences_without_gaps(spark):
     rng = random.Random(2)
     rows = [(i, rng.choice([1, 64, 64, 64, rng.randrange(1, 65)]), "x") for i in range(3000)]
