@@ -9,10 +9,10 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from eventmetrics.jobs import experiments, investigate, loading, monitoring, plans, quality, warehouse
+from eventmetrics.jobs import experiments, investigate, loading, monitoring, plans, quality, streaming, warehouse
 from eventmetrics.runtime import build_session
 
-JOB_MODULES = (warehouse, experiments, monitoring, quality, investigate, loading, plans)
+JOB_MODULES = (warehouse, experiments, monitoring, quality, investigate, loading, plans, streaming)
 
 
 def available_jobs() -> dict:
@@ -35,8 +35,11 @@ def main(argv=None) -> None:
     parser.add_argument("tables_dir")
     parser.add_argument("--output", help="write the result here as Parquet (a new path) instead of showing it")
     parser.add_argument("--master", default=None, help="Spark master when not run under spark-submit")
+    parser.add_argument("--state-dir", help="shared folder where loads, builds and alerts stay for later jobs")
     args = parser.parse_args(argv)
     spark = build_session(args.master)
+    if args.state_dir:
+        spark.conf.set("eventmetrics.state.dir", args.state_dir)
     result = jobs[args.job](spark, args.tables_dir)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventmetrics.functions.columns import first_day_on_or_after, parse_instant
 from eventmetrics.operators import staging
-from eventmetrics.runtime import configure
-from eventmetrics.sources.tables import read_table
+from eventmetrics.runtime import configure, state_dir
+from eventmetrics.sources.tables import EventStore, read_table
 
 # Report instants used by the operations runbooks for the shipped history.
 DAILY_AS_OF = "2025-04-28T00:00:00Z"      # the morning after the last loaded day
@@ -29,8 +29,10 @@ def window_start(as_of: str, days: int) -> dt.datetime:
 
 
 def events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored events, with those that earlier jobs loaded into the lasting state folder, if one is set."""
     configure(spark)
-    return read_table(spark, tables_dir, "event_store")
+    lasting = state_dir(spark)
+    return EventStore.from_tables_dir(spark, tables_dir, f"{lasting}/event_store" if lasting else None).read()
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

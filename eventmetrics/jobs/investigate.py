@@ -131,3 +131,8 @@ def guardrail_by_currency(spark: SparkSession, tables_dir: str) -> DataFrame:
 def first_touch_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     stg = staged(spark, tables_dir)
     return commerce.first_touch_attribution(stg, staging.order_facts(stg))
+
+
+def abandoned_checkouts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Checkouts without a purchase within a day, as of the KPI investigation date."""
+    return commerce.abandoned_checkouts(staged(spark, tables_dir), PLAYBOOK_AS_OF)

@@ -10,13 +10,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventmetrics.jobs.common import events, table
-from eventmetrics.runtime import new_run_dir
+from eventmetrics.runtime import new_run_dir, state_dir
 from eventmetrics.sources import export, landing, load
 from eventmetrics.sources.tables import EventStore
 
 
 def fresh_store(spark: SparkSession, tables_dir: str, run_dir: str) -> EventStore:
-    return EventStore.from_tables_dir(spark, tables_dir, batches_dir=f"{run_dir}/event_store")
+    """The given events; loads add theirs in the lasting state folder, else in ``run_dir``."""
+    return EventStore.from_tables_dir(spark, tables_dir, batches_dir=f"{state_dir(spark, run_dir)}/event_store")
+
+
+def restore_events_from_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the stored events as CSV files and load those into an empty store, all or nothing."""
+    run_dir = new_run_dir(spark, "restore")
+    path = export.write_events_csv(events(spark, tables_dir), f"{run_dir}/events_csv")
+    return load_events_csv(spark, path, EventStore(spark, [], f"{run_dir}/event_store"), run_dir)
+
+
+def load_events_csv(spark: SparkSession, csv_path: str, store: EventStore, run_dir: str) -> DataFrame:
+    """Load CSV files into ``store`` unless a line is invalid; returns the stored events.
+
+    The load's audit record goes to ``run_dir``.
+    """
+    load.daily_event_load(landing.read_events_csv(spark, csv_path), store, run_dir)
+    return store.read()
 
 
 def validate_landing_batch(spark: SparkSession, tables_dir: str) -> DataFrame:

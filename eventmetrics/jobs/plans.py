@@ -10,13 +10,13 @@ from eventmetrics.jobs.common import DAILY_AS_OF, events, staged, table
 from eventmetrics.jobs.loading import fresh_store
 from eventmetrics.operators import kpis, staging
 from eventmetrics.plans import daily, warehouse
-from eventmetrics.runtime import new_run_dir
+from eventmetrics.runtime import new_run_dir, state_dir
 from eventmetrics.sources import load
 
 
 def warehouse_build(spark: SparkSession, tables_dir: str) -> DataFrame:
-    counts, _ = warehouse.warehouse_build(events(spark, tables_dir), f"{new_run_dir(spark, 'warehouse')}",
-                                          uuid.uuid4().hex)
+    counts, _ = warehouse.warehouse_build(events(spark, tables_dir), f"{state_dir(spark, new_run_dir(spark, 'warehouse'))}/warehouse",
+                                          warehouse.new_version())
     return counts
 
 
@@ -57,10 +57,10 @@ def restatement_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     run_dir = new_run_dir(spark, "daily-run")
     store = fresh_store(spark, tables_dir, run_dir)
-    return daily.daily_run(table(spark, tables_dir, "landing_events"), store, run_dir, DAILY_AS_OF)
+    return daily.daily_run(table(spark, tables_dir, "landing_events"), store, state_dir(spark, run_dir), DAILY_AS_OF)
 
 
 def monitoring_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     conv = kpis.conversion_daily(staged(spark, tables_dir))
-    return daily.monitoring_run(events(spark, tables_dir), conv, new_run_dir(spark, "monitoring"),
+    return daily.monitoring_run(events(spark, tables_dir), conv, f"{state_dir(spark, new_run_dir(spark, 'monitoring'))}/monitoring",
                                 str(uuid.uuid4()), DAILY_AS_OF, DAILY_AS_OF)

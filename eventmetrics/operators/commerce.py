@@ -3,14 +3,17 @@ time to first purchase, product funnel and daily top products."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventmetrics.functions.columns import arm_label, hours_between, ratio, utc_day
+from eventmetrics.functions.columns import arm_label, hours_between, instant_lit, parse_instant, ratio, utc_day
 from eventmetrics.functions.quantiles import exact_quantiles
 from eventmetrics.functions.sqltext import with_views
 from eventmetrics.operators.staging import ORDER_FACTS_SQL, STAGE_EVENTS_SQL, USER_DIMENSION_SQL, \
     USER_PURCHASES_SQL
+from eventmetrics.runtime import cut_lineage
 from eventmetrics.schemas import MONEY_SUM
 
 
@@ -59,12 +62,12 @@ def repeat_purchase_rate(purchases: DataFrame, users: DataFrame) -> DataFrame:
 
 def time_to_first_purchase(users: DataFrame, first_purchase: DataFrame) -> DataFrame:
     """Hours from first app open to first purchase per user-level arm: count, exact median and p90, mean."""
-    j = (users.where(F.col("first_app_open_ts").isNotNull())
+    j = cut_lineage(users.where(F.col("first_app_open_ts").isNotNull())
          .join(first_purchase, "user_id", "inner")
          .where(F.col("first_purchase_ts") >= F.col("first_app_open_ts"))
          .select(arm_label("variant").alias("variant"),
                  hours_between("first_purchase_ts", "first_app_open_ts").alias("hours")))
-    q = exact_quantiles(j, ["variant"], "hours", {"median_hours": 0.5, "p90_hours": 0.9})
+    q = exact_quantiles(j, ["variant"], "hours", {"median_hours": 0.5, "p90_hours": 0.9}, materialize=False)
     means = j.groupBy("variant").agg(F.avg("hours").alias("mean_hours"))
     return q.join(means, "variant").select("variant", F.col("n").alias("buyers"), "median_hours", "p90_hours",
                                            "mean_hours")
@@ -215,6 +218,37 @@ def first_touch_attribution(stg: DataFrame, orders: DataFrame) -> DataFrame:
         F.sum("rev").cast(MONEY_SUM).alias("revenue"))
 
 
+def abandoned_checkouts(stg: DataFrame, as_of, hours: int = 24) -> DataFrame:
+    """Checkouts that neither a purchase nor another checkout of the user followed within ``hours``.
+
+    Only checkouts at least ``hours`` before ``as_of`` are judged. Each moment of a user goes to its
+    own time slot and to the one before, so the next moment is found without gathering a user's
+    whole history in one task.
+    """
+    end = parse_instant(as_of)
+    wait, name = hours * 3_600_000_000, F.col("event_name")
+    moments = stg.where(name.isin("checkout_started", "purchase_completed") & (F.col("event_ts") <= instant_lit(end))).groupBy("user_id", "event_ts").agg(
+        F.max(name == "purchase_completed").alias("bought"),
+        F.min(F.when(name == "checkout_started", F.struct("event_id", "variant", "cart_value", "items"))).alias("c"))
+    slots = moments.withColumn("own", F.expr(f"unix_micros(event_ts) div {wait}")).withColumn("slot", F.explode(F.array("own", F.col("own") - 1)))
+    following = F.lead(F.unix_micros("event_ts")).over(Window.partitionBy("user_id", "slot").orderBy("event_ts"))
+    gap = F.coalesce(following - F.unix_micros("event_ts") > wait, F.lit(True))
+    left = slots.withColumn("gap", gap).where((F.col("slot") == F.col("own")) & F.col("c").isNotNull() & ~F.col("bought") & F.col("gap")
+                                              & (F.col("event_ts") <= instant_lit(end - dt.timedelta(hours=hours))))
+    return left.select("c.event_id", "user_id", F.col("event_ts").alias("checkout_ts"), arm_label("c.variant").alias("variant"), "c.cart_value", "c.items")
+
+
+ABANDONED_CHECKOUTS_SQL = with_views([("stage_events", STAGE_EVENTS_SQL)], """
+SELECT event_id, user_id, event_ts AS checkout_ts, coalesce(variant, 'unknown') AS variant, cart_value, items
+FROM stage_events c
+WHERE event_name = 'checkout_started' AND event_ts <= TIMESTAMPTZ '2025-04-22 00:00:00+00' AND NOT EXISTS (
+  SELECT 1 FROM stage_events e
+  WHERE e.user_id = c.user_id AND e.event_ts >= c.event_ts AND e.event_ts <= c.event_ts + INTERVAL 24 HOUR
+    AND (e.event_name = 'purchase_completed'
+         OR (e.event_name = 'checkout_started' AND (e.event_ts > c.event_ts OR e.event_id < c.event_id))))
+""")
+
+
 GUARDRAIL_BY_CURRENCY_SQL = with_views(_ORDERS, """
 WITH p AS (SELECT currency,
              sum(revenue) FILTER (WHERE variant = 'control') AS sc, count(revenue) FILTER (WHERE variant = 'control') AS kc,

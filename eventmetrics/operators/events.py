@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventmetrics.functions.columns import seconds_between
-from eventmetrics.runtime import keep_keys
+from eventmetrics.runtime import cut_lineage, keep_keys
 from eventmetrics.schemas import EVENT_COLUMNS
 
 # Columns that must all be equal (NULL equal to NULL) for two rows to be one event.
@@ -27,6 +27,7 @@ def copy_candidates(raw: DataFrame, max_broadcast: int = 5_000_000) -> DataFrame
     """
     keyed = raw.withColumn("_k", _payload_key())
     repeated = keyed.groupBy("_k").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("_k")
+    repeated = cut_lineage(repeated)
     return keep_keys(keyed, repeated, "_k", max_broadcast).drop("_k")
 
 
@@ -49,7 +50,7 @@ def deduplicated_events(raw: DataFrame, max_broadcast: int = 5_000_000) -> DataF
     size-checked broadcast anti-join, so rows without copies are never
     shuffled. Idempotent: a second pass finds no copies.
     """
-    cands = copy_candidates(raw, max_broadcast)
+    cands = cut_lineage(copy_candidates(raw, max_broadcast))
     keep = cands.groupBy(*PAYLOAD_COLUMNS).agg(F.min("event_id").alias("_keep"))
     on = [cands[c].eqNullSafe(keep[c]) for c in PAYLOAD_COLUMNS]
     dropped = cands.join(keep, on, "inner").where(cands["event_id"] != keep["_keep"]).select(cands["event_id"])

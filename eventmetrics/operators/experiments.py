@@ -18,6 +18,7 @@ from eventmetrics.functions.stats import (chi2_1dof_upper_tail, pooled_rate, rel
                                           wald_interval)
 from eventmetrics.operators.kpis import CONVERSION_VIEWS
 from eventmetrics.operators.staging import ORDER_FACTS_SQL, STAGE_EVENTS_SQL
+from eventmetrics.runtime import cut_lineage
 from eventmetrics.schemas import ARMS, CONTROL, MONEY_SUM, TREATMENT
 
 UPLIFT_COLUMNS = ["n_control", "x_control", "p_control", "n_treatment", "x_treatment", "p_treatment",
@@ -147,8 +148,9 @@ def cumulative_readout_by_day(conv: DataFrame, orders: DataFrame, z: float = 1.9
     running window over the day axis; that table is bounded by the calendar,
     not by event volume.
     """
+    conv = cut_lineage(conv)  # both daily tables are read several times below
     daily_conv = arm_sums(conv, None, ("event_day",))
-    daily_orders = arm_sums(None, orders.withColumn("event_day", utc_day("order_ts")), ("event_day",))
+    daily_orders = cut_lineage(arm_sums(None, orders.withColumn("event_day", utc_day("order_ts")), ("event_day",)))
     conv_cols = ["n_c", "x_c", "n_t", "x_t"]
     rev_cols = ["rev_c", "rev_n_c", "rev_t", "rev_n_t"]
     # The day axis is every conversion day (any label) and every order day, so a

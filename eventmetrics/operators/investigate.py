@@ -20,7 +20,7 @@ from eventmetrics.functions.stats import format_fixed
 from eventmetrics.operators.kpis import CONVERSION_VIEWS, conversion_daily
 from eventmetrics.operators.monitors import freshness_check
 from eventmetrics.operators.staging import STAGE_EVENTS_SQL
-from eventmetrics.runtime import keep_keys
+from eventmetrics.runtime import cut_lineage, keep_keys
 from eventmetrics.schemas import EVENT_NAMES, MONEY, MONEY_SUM, UNKNOWN
 
 _UTC = dt.timezone.utc
@@ -88,6 +88,7 @@ def day_over_day(snapshot: DataFrame) -> DataFrame:
     The previous row is found with an equi-join on (variant, day - 1), so a
     missing day gives NULL rather than the last present day.
     """
+    snapshot = cut_lineage(snapshot)  # a few rows per day, read four times below
     rates = funnel_stage_rates(snapshot).join(
         snapshot.select("event_day", "variant", "checkout_to_purchase_rate_24h", "revenue"),
         ["event_day", "variant"])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import uuid
 
 from pyspark.sql import DataFrame
@@ -11,12 +12,14 @@ from pyspark.sql import types as T
 
 from eventmetrics.functions.columns import instant_lit
 from eventmetrics.operators import experiments, monitors, quality
-from eventmetrics.plans.warehouse import warehouse_build
+from eventmetrics.plans.warehouse import new_version, warehouse_build
 from eventmetrics.runtime import cut_lineage
 from eventmetrics.sources.alerts import append_alerts
 from eventmetrics.sources.load import ABORTED, daily_event_load
 from eventmetrics.sources.tables import EventStore, write_batch
 
+logger = logging.getLogger(__name__)
+
 RUN_SUMMARY_SCHEMA = T.StructType([
     T.StructField("rows_staged", T.LongType()),
     T.StructField("rows_rejected", T.LongType()),
@@ -56,37 +59,36 @@ def daily_run(landing: DataFrame, store: EventStore, run_dir: str, as_of,
 
     Monitors and the decision run only when the load did not abort, the build
     succeeded and every check passed. One summary row is returned and also
-    appended to ``<run_dir>/run_summary``; a failure keeps what was written.
+    appended to ``<run_dir>/run_summary``. Any error is logged and ends the run
+    with status FAILED; the summary and what was written until then are kept.
     """
+    summary = dict.fromkeys(RUN_SUMMARY_SCHEMA.names) | {"build_ok": False, "status": "FAILED"}
+    try:
+        audit = daily_event_load(landing, store, run_dir).first()
+        summary.update({c: audit[c] for c in ("rows_staged", "rows_rejected", "rows_inserted", "max_event_ts")})
+        if audit.status != ABORTED:
+            _build_and_decide(store, run_dir, as_of, z, tolerance, summary)
+    except Exception:
+        logger.exception("the daily run ended early")
     spark = landing.sparkSession
-    audit = daily_event_load(landing, store, run_dir).first()
-    build_ok = audit.status != ABORTED
-    failures = alerts = verdict = None
-    if build_ok:
-        try:
-            _, built = warehouse_build(store.read(), f"{run_dir}/warehouse", uuid.uuid4().hex)
-        except Exception as err:  # a malformed numeric property fails staging
-            if "malformed" not in str(err) and "CAST_INVALID_INPUT" not in str(err):
-                raise
-            build_ok = False
-    if build_ok:
-        checked = {k: built[k] for k in ("stage_events", "order_facts", "conversion_daily")}
-        checked["user_dimension"] = cut_lineage(built["user_dimension"])
-        report = quality.quality_report(checked, as_of)
-        write_batch(report, f"{run_dir}/quality_report", prefix="run")
-        failures = spark.read.parquet(*[f"{run_dir}/quality_report"]).where(F.col("status") == "FAIL").count()
-        if failures == 0:
-            run_id = str(uuid.uuid4())
-            written = monitoring_run(store.read(), built["conversion_daily"], f"{run_dir}/monitoring", run_id,
-                                     dt.datetime.now(dt.timezone.utc), as_of)
-            alerts = written.count()
-            decision = experiments.ship_decision(built["conversion_daily"], built["order_facts"], z, tolerance)
-            path = write_batch(decision.withColumn("decided_at", F.current_timestamp()),
-                               f"{run_dir}/decisions", prefix="run")
-            verdict = spark.read.parquet(path).first().verdict
-    status = "SUCCESS" if build_ok and failures == 0 and verdict is not None else "FAILED"
-    row = (audit.rows_staged, audit.rows_rejected, audit.rows_inserted, audit.max_event_ts, build_ok,
-           failures if build_ok else None, alerts, verdict, status)
-    summary = spark.createDataFrame([row], RUN_SUMMARY_SCHEMA)
-    path = write_batch(summary, f"{run_dir}/run_summary", prefix="run")
-    return spark.read.parquet(path)
+    row = spark.createDataFrame([tuple(summary[c] for c in RUN_SUMMARY_SCHEMA.names)], RUN_SUMMARY_SCHEMA)
+    return spark.read.parquet(write_batch(row, f"{run_dir}/run_summary", prefix="run"))
+
+
+def _build_and_decide(store: EventStore, run_dir: str, as_of, z: float, tolerance: float, summary: dict) -> None:
+    """The steps after the load; each enters its outcome in ``summary``."""
+    spark = store.spark
+    _, built = warehouse_build(store.read(), f"{run_dir}/warehouse", new_version())
+    summary["build_ok"] = True
+    checked = {k: built[k] for k in ("stage_events", "order_facts", "conversion_daily")}
+    checked["user_dimension"] = cut_lineage(built["user_dimension"])
+    report = write_batch(quality.quality_report(checked, as_of), f"{run_dir}/quality_report", prefix="run")
+    summary["quality_failures"] = spark.read.parquet(report).where(F.col("status") == "FAIL").count()
+    if summary["quality_failures"]:
+        return
+    written = monitoring_run(store.read(), built["conversion_daily"], f"{run_dir}/monitoring", str(uuid.uuid4()),
+                             dt.datetime.now(dt.timezone.utc), as_of)
+    summary["alerts"] = written.count()
+    decision = experiments.ship_decision(built["conversion_daily"], built["order_facts"], z, tolerance)
+    path = write_batch(decision.withColumn("decided_at", F.current_timestamp()), f"{run_dir}/decisions", prefix="run")
+    summary.update(verdict=spark.read.parquet(path).first().verdict, status="SUCCESS")

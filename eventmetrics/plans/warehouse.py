@@ -11,6 +11,8 @@ users' whole history is re-derived.
 
 from __future__ import annotations
 
+import time
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,6 +53,11 @@ def read_current(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     return spark.read.parquet(versions[-1]) if versions else None
 
 
+def new_version() -> str:
+    """A version name that sorts after all earlier ones."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
 def write_version(df: DataFrame, root: str, name: str, version: str) -> DataFrame:
     """Write a new version folder of a table; readers switch only once it is committed.
 

@@ -70,6 +70,16 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/eventmetrics/{purpose}-{uuid.uuid4().hex}"
 
 
+def state_dir(spark: SparkSession, otherwise: str | None = None) -> str | None:
+    """The folder where jobs keep loaded events, built tables and alerts for later jobs.
+
+    The session setting ``eventmetrics.state.dir`` names it. Without the setting it is
+    ``otherwise``, usually a fresh folder, so that a job starts from the given tables alone.
+    """
+    lasting = spark.conf.get("eventmetrics.state.dir", None)
+    return lasting.rstrip("/") if lasting else otherwise
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     shared_dir(spark)
     if spark.sparkContext.getCheckpointDir() is None:

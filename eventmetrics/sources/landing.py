@@ -30,7 +30,8 @@ def read_events_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Read landing CSV files: header line, eight text columns, embedded JSON.
 
     Unquoted empty fields are NULL and quoted empty fields are ''. Adds the
-    file each line came from as ``source_file``.
+    file each line came from as ``source_file``, a ``line_no`` that rises
+    within the file, and the file's modification time as ``received_at``.
     """
     return (spark.read
             .schema(LANDING_CSV_SCHEMA)
@@ -43,7 +44,8 @@ def read_events_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
             .option("ignoreTrailingWhiteSpace", "false")
             .option("mode", "FAILFAST").option("multiLine", "true")
             .csv(path)
-            .withColumn("source_file", F.input_file_name()))
+            .select("*", F.col("_metadata.file_path").alias("source_file"), F.monotonically_increasing_id().alias("line_no"),
+                    F.col("_metadata.file_modification_time").alias("received_at")))
 
 
 def parse_event_ts(text: str | Column) -> Column:

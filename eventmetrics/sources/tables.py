@@ -123,7 +123,10 @@ class EventStore:
 
     def read(self, exclude: tuple[str, ...] = ()) -> DataFrame:
         """Base plus committed batches, leaving out batch folders whose name is in ``exclude``."""
-        base = self.spark.read.parquet(*self.base_paths).select(*EVENT_COLUMNS)
+        if self.base_paths:
+            base = self.spark.read.parquet(*self.base_paths).select(*EVENT_COLUMNS)
+        else:
+            base = self.spark.createDataFrame([], ", ".join(f"{c} {'timestamp' if c == 'event_ts' else 'string'}" for c in EVENT_COLUMNS))
         batches = [b for b in self.batch_paths()
                    if not any(same_step(folder_name(b), name) for name in exclude)]
         if not batches:

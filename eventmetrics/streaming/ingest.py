@@ -43,17 +43,18 @@ LANDING_TABLE_SCHEMA = T.StructType([
 HOURLY_COLUMNS = ["hour", "event_name", "events"]
 
 
-def landing_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
+def landing_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     """Landing files (parquet, landing table schema) below ``landing_dir`` as a stream.
 
-    Files are taken oldest first by modification (arrival) time, at most
-    ``files_per_trigger`` per micro-batch; sub-folders are searched too.
-    The age limit lies before 1970, so no file is too old to be read.
+    Files are taken oldest first by modification (arrival) time: all new ones
+    at once, or ``files_per_trigger`` per micro-batch; sub-folders are searched
+    too. The age limit lies before 1970, so no file is too old to be read.
     """
-    return (spark.readStream.schema(LANDING_TABLE_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_trigger).option("latestFirst", "false")
-            .option("recursiveFileLookup", "true").option("maxFileAge", "36500d")
-            .parquet(landing_dir))
+    reader = (spark.readStream.schema(LANDING_TABLE_SCHEMA).option("latestFirst", "false")
+              .option("recursiveFileLookup", "true").option("maxFileAge", "36500d"))
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(landing_dir)
 
 
 def _epoch_name(epoch_id: int) -> str:

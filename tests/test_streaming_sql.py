@@ -6,7 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from _checks.eventmetrics.streaming_feed import STREAMING_EVENT_INGEST_SQL
+from eventmetrics.jobs.streaming import STREAMING_EVENT_INGEST_SQL
 from eventmetrics.runtime import build_session, new_run_dir
 from eventmetrics.sources.tables import EventStore, read_table
 from eventmetrics.streaming.ingest import LANDING_TABLE_SCHEMA, StreamingIngest, landing_stream
