@@ -215,7 +215,7 @@ def _links(sets: DataFrame, percent: int, block: int) -> DataFrame:
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80,
-                          width: int = 5, bucket_shingles: int = 2_000_000, held_shingles: int = 2_000_000,
+                          width: int = 5, bucket_shingles: int = 2_000_000, held_shingles: int = 1_000_000,
                           block: int = 256) -> DataFrame:
     """(id, n_shingles, component_id) for every row of ``docs``.
 

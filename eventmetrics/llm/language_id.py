@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from eventmetrics.llm.words import mix, portions
 
 UNDETERMINED = "und"
+_PORTION = 1 << 18, 1 << 10  # characters handled at a time, and the fewest that a text counts as
 _LETTER: np.ndarray | None = None
 
 
@@ -94,7 +95,7 @@ def fit_profiles(labelled: DataFrame, text_col: str = "text", lang_col: str = "l
         sums: dict[str, np.ndarray] = {}
         for frame in frames:
             for lang, texts in frame.groupby("lang")["text"]:
-                for portion in portions(texts):
+                for portion in portions(texts, *_PORTION):
                     vectors = text_vectors(["\n".join(portion)], dimensions)[0]
                     sums[lang] = sums.get(lang, 0) + vectors.astype(np.float64)
         for lang, total in sums.items():
@@ -121,7 +122,7 @@ def identify_language(docs: DataFrame, profiles: dict[str, np.ndarray], text_col
     def predict(columns: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in columns:
             found, scores = [], []
-            for portion in portions(texts):
+            for portion in portions(texts, *_PORTION):
                 vectors = text_vectors(portion, matrix.shape[1])
                 norms = np.linalg.norm(vectors, axis=1)
                 if not len(names):

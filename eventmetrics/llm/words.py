@@ -90,12 +90,15 @@ def word_hashes(texts: Iterable[str | None], sep: np.ndarray = WHITE_SPACE) -> t
     return np.concatenate([*hashes, np.zeros(0, np.uint64)]), np.searchsorted(starts, limits)
 
 
-def portions(texts: Iterable[str | None], characters: int = 1 << 20) -> Iterator[list[str | None]]:
-    """Consecutive texts in lists of about ``characters`` in all, so that working memory stays bounded."""
+def portions(texts: Iterable[str | None], characters: int = 1 << 20, least: int = 0) -> Iterator[list[str | None]]:
+    """Consecutive texts in lists of about ``characters`` in all, so that working memory stays bounded.
+
+    A shorter text counts as ``least`` characters.
+    """
     held, size = [], 0
     for text in texts:
         held.append(text)
-        size += len(text or "")
+        size += max(least, len(text or ""))
         if size >= characters:
             yield held
             held, size = [], 0
