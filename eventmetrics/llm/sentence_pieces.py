@@ -24,7 +24,7 @@ from eventmetrics.llm.words import mix, portions
 BLANK = "▁"
 _WORD = re.compile(rf"{BLANK}*[^{BLANK}]+|{BLANK}+")
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-_CELLS = 1 << 21  # substrings looked up at a time
+_CELLS = 1 << 18  # substrings looked up at a time
 _NONE = -np.inf
 
 
@@ -36,7 +36,7 @@ class Pieces:
     """A model's pieces, sorted by the hash of their text."""
 
     def __init__(self, pieces: list[str], scores: list[float], merges: bool, byte_ids: list[int] | None = None, unknown: int = 0) -> None:
-        self.pieces, self.merges, self.byte_ids, self.unknown = pieces, merges, byte_ids, unknown
+        self.merges, self.byte_ids, self.unknown = merges, byte_ids, unknown
         usable = [i for i, p in enumerate(pieces) if p]
         hashes = np.array([self._hash(_code_points(pieces[i])) for i in usable], np.uint64)
         order = np.argsort(hashes)
@@ -44,8 +44,10 @@ class Pieces:
         self.scores, self.longest = np.array(scores, float)[self.ids], max(map(len, pieces))
         self.starts = np.zeros(1 << 20, bool)  # first 20 bits of the pieces' hashes, to pass over most substrings
         self.starts[self.hashes >> np.uint64(44)] = True
-        self.words: dict[str, np.ndarray] = {}
-        self.older: dict[str, np.ndarray] = {}
+        bytes_of = {i: bytes([b]) for b, i in enumerate(byte_ids or [])}
+        self.text_of = [bytes_of.get(i) or p.encode() for i, p in enumerate(pieces)]
+        self.words: dict[str, bytes] = {}  # ids of the words seen lately, as 32-bit numbers
+        self.older: dict[str, bytes] = {}
 
     @staticmethod
     def _hash(points: np.ndarray) -> np.uint64:
@@ -118,12 +120,15 @@ class Pieces:
                 part = group[at : at + step]
                 points = _code_points("".join(part)).reshape(len(part), n).astype(np.uint64)
                 score, ids = self._table(points)
-                for word, lengths, own in zip(part, self._merge(score) if self.merges else self._viterbi(score), ids):
-                    starts = np.flatnonzero(lengths)
-                    found = own[starts, lengths[starts] - 1]
-                    if (found < 0).any():
-                        found = np.array([i for s, f in zip(starts, found) for i in ([f] if f >= 0 else self._spelled(word[s]))], np.int32)
-                    self.words[word] = found
+                lengths = self._merge(score) if self.merges else self._viterbi(score)
+                word, start = np.nonzero(lengths)
+                found = ids[word, start, lengths[word, start] - 1]
+                ends = np.cumsum(4 * np.count_nonzero(lengths, axis=1)).tolist()
+                data = found.tobytes()
+                self.words.update(zip(part, map(data.__getitem__, map(slice, [0, *ends], ends))))
+                for i in np.unique(word[found < 0]).tolist():  # characters that are no piece
+                    own = [x for s, f in zip(start[word == i], found[word == i]) for x in ([f] if f >= 0 else self._spelled(part[i][s]))]
+                    self.words[part[i]] = np.array(own, np.int32).tobytes()
 
     def _spelled(self, character: str) -> list[int]:
         return [self.byte_ids[b] for b in character.encode("utf-8", "replace")] if self.byte_ids else [self.unknown]
@@ -136,12 +141,11 @@ class Pieces:
         new = {w for words in split for w in words} - self.words.keys()
         self.words.update({w: self.older[w] for w in new & self.older.keys()})
         self._encode_words(list(new - self.older.keys()))
-        return [np.concatenate([self.words[w] for w in words]) if words else np.zeros(0, np.int32) for words in split]
+        return [np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.int32) for words in split]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of piece ids; the blank before the first word goes."""
-        known = {i: bytes([b]) for b, i in enumerate(self.byte_ids or [])}
-        return b"".join([known.get(i) or self.pieces[i].encode() for i in ids.tolist()]).decode("utf-8", "replace").replace(BLANK, " ")[1:]
+        return b"".join(map(self.text_of.__getitem__, ids.tolist())).decode("utf-8", "replace").replace(BLANK, " ")[1:]
 
 
 @lru_cache(maxsize=2)
