@@ -28,13 +28,23 @@ class Rule(NamedTuple):
         return f"{self.kind}@{hashlib.sha256(repr(tuple(self)).encode()).hexdigest()[:12]}"
 
 
+_BASE64 = "[A-Za-z0-9+/=]"
+_GAP = r"""(?:[\s>"'+,]|\\[nrt])*+"""  # between the lines of a key, also where it is quoted or its line breaks are escaped
+#: A private key from its first line to its END line. Where that is missing, it ends with the last of the
+#: base64 lines after the first line, or, if they were joined by blanks, one run after the last long one.
+_PRIVATE_KEY = (
+    r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----(?:(?:[^-]|-(?!----(?:BEGIN|END) ))*+-----END (?:[A-Z]+ )*PRIVATE KEY-----"
+    rf"|(?:{_GAP}(?:Proc-Type|DEK-Info):\x20*+[^\s\\]++)*+"
+    rf"""(?:{_GAP}{_BASE64}++(?:(?<={_BASE64}{{32}})|(?=[\x20\t]*+(?:[\r\n\\"']|\z))))*+(?:(?<={_BASE64}{{32}})\x20++{_BASE64}++)?+)"""
+)
+
 #: Runs that are too short can't hide a later match in the second and third pattern, so these ask for
 #: the length at once. The first keeps short values, as their text isn't searched again.
 RULES = (
     Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
     Rule("access", r"AKIA[A-Z0-9]{12,}"),
     Rule("hex", r"(?<![0-9a-f])[0-9a-f]{32,}+"),
-    Rule("private_key", r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----"),
+    Rule("private_key", _PRIVATE_KEY),
     Rule("github", r"gh[opsur]_[A-Za-z0-9]{36,}"),
 )
 LEDGER_SCHEMA = "blob binary, rules array<string>, spans array<struct<start:bigint,place:int,kind:string,end:bigint>>"
@@ -85,8 +95,9 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """
     held, new = scan_unseen(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), rules, ledger)
     known = new if ledger is None else new.unionByName(ledger)
-    versions = F.array(*[F.lit(r.version) for r in rules])
-    known = known.where("size(spans) > 0").where(F.arrays_overlap("rules", versions)).select("blob", F.explode("spans").alias("s"))
+    versions = F.create_map(*[F.lit(x) for r in rules for x in (r.kind, r.version)])
+    # What an earlier version of a rule found doesn't count.
+    known = known.where("size(spans) > 0").select("blob", "rules", F.explode("spans").alias("s")).where(F.array_contains("rules", versions[F.col("s.kind")]))
     places = F.create_map(*[F.lit(x) for i, r in enumerate(rules) for x in (r.kind, i)])
     found = known.withColumn("s", F.struct("s.start", places[F.col("s.kind")].alias("place"), "s.kind", "s.end")).where("s.place is not null")
     found = found.groupBy("blob").agg(F.sort_array(F.collect_set("s")).alias("spans"))
