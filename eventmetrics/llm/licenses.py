@@ -1,10 +1,10 @@
-"""License notices by an exact set-similarity join of text blocks with templates.
+"""License notices by an exact set-similarity join of text windows with templates.
 
-A document is a series of overlapping blocks of words. A block matches a template when it holds at
-least the template's share of its different words. Template words are ordered by their frequency in
-the whole corpus, rare ones first: a matching block must hold one of a template's first few words
-(its prefix), so all other blocks are passed over. Length and positional filters drop most of the
-remaining pairs before they are counted out.
+A window of a text matches a template when it holds at least the template's share of its different
+words. Template words are ordered by their frequency in the whole corpus, rare ones first: a matching
+window must hold one of a template's first few words (its prefix), so only windows near such a word
+are looked at. They start at every template word there, so that no match depends on its place in the
+text. Those with too few template words are dropped before different words are counted.
 """
 
 from __future__ import annotations
@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 
 from eventmetrics.llm.words import NOT_ALPHANUMERIC, portions, word_hashes
 
-STRIDE = 16  # blocks of twice as many words start at every such word, so any STRIDE + 1 words share one
+REACH = 4  # a window has so many words for each word of its template
 
 
 class Template(NamedTuple):
-    """Words (lower case), and the share of them a block must hold. A phrase also needs them in a row."""
+    """Words (lower case), and the share of them a window must hold. A phrase also needs them in a row."""
     label: str
     words: str
     share: float = 1.0
@@ -75,37 +75,55 @@ def word_frequencies(docs: DataFrame, templates: tuple[Template, ...], text_col:
     return dict(map(tuple, counts))
 
 
-class _Index:
-    """Templates by the words of their prefixes."""
-
-    def __init__(self, templates: tuple[Template, ...], frequency: dict[int, int]) -> None:
-        self.vocabulary = _Vocabulary(templates)
-        self.rank = np.empty(len(self.vocabulary.hashes), np.int64)
-        self.rank[sorted(range(len(self.rank)), key=lambda w: (frequency.get(w, 0), w))] = np.arange(len(self.rank))
-        self.templates, self.prefix = [], np.zeros(len(self.rank), bool)
-        for t in templates:
-            series = [self.vocabulary.number[w] for w in t.words.split()]
-            ordered = sorted(set(series), key=lambda w: self.rank[w])
-            needed = int(np.ceil(t.share * len(ordered) - 1e-9))
-            prefix = ordered[: len(ordered) - needed + 1]
-            self.prefix[prefix] = True
-            self.templates.append((t, np.array(series), {w: i for i, w in enumerate(ordered)}, set(prefix), needed))
-
-    def matches(self, block: np.ndarray) -> Iterator[tuple[Template, int, float]]:
-        """Templates that the block matches, with the word they start at and the share of words held."""
-        held = sorted({w for w in block.tolist() if w >= 0}, key=lambda w: self.rank[w])
-        for template, series, place, prefix, needed in self.templates:
-            first = next((i for i, w in enumerate(held) if w in prefix), None)
-            if len(held) < needed or first is None or 1 + min(len(held) - first, len(place) - place[held[first]]) - 1 < needed:
-                continue
-            share = sum(w in place for w in held) / len(place)
-            if share * len(place) < needed - 1e-9:
-                continue
-            if template.phrase:
-                runs = np.lib.stride_tricks.sliding_window_view(block, len(series)) if len(block) >= len(series) else np.zeros((0, len(series)))
-                yield from ((template, int(at), 1.0) for at in np.flatnonzero((runs == series).all(axis=1)))
-            else:
-                yield template, int(np.flatnonzero(np.isin(block, series))[0]), share
+class _Matcher:
+    """One template, with its words in the order of their frequency."""
+
+    def __init__(self, template: Template, vocabulary: _Vocabulary, frequency: dict[int, int]) -> None:
+        self.template = template
+        self.series = np.array([vocabulary.number[w] for w in template.words.split()])
+        self.ordered = sorted(set(self.series.tolist()), key=lambda w: (frequency.get(w, 0), w))
+        self.needed = int(np.ceil(template.share * len(self.ordered) - 1e-9))
+        self.prefix = self.ordered[: len(self.ordered) - self.needed + 1]
+
+    def matches(self, word: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, float]]:
+        """Where matches start in the words of many texts, and the share of the template's words held.
+
+        ``first`` has the place of each text's first word, and the total.
+        """
+        return self._phrases(word, first) if self.template.phrase else self._windows(word, first)
+
+    def _phrases(self, word: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, float]]:
+        at = np.flatnonzero(word == self.ordered[0]) - int(np.flatnonzero(self.series == self.ordered[0])[0])
+        at = at[(at >= 0) & (at + len(self.series) <= len(word))]
+        at = at[(word[at[:, None] + np.arange(len(self.series))] == self.series).all(axis=1)]
+        within = at + len(self.series) <= first[np.searchsorted(first, at, side="right")]
+        yield from ((place, 1.0) for place in at[within].tolist())
+
+    def _windows(self, word: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, float]]:
+        """Of matches that overlap, the one with most of the words, and of equal ones the shortest."""
+        rare = np.flatnonzero(np.isin(word, self.prefix))
+        if not len(rare):
+            return
+        starts = places = np.flatnonzero(np.isin(word, self.ordered))
+        ends = np.minimum(starts + REACH * len(self.series), first[np.searchsorted(first, starts, side="right")])
+        some = lambda at: np.searchsorted(at, ends) - np.searchsorted(at, starts)
+        near = (some(rare) > 0) & (some(places) >= self.needed)
+        starts, ends = starts[near], ends[near]
+        held, last = np.zeros((2, len(starts)), np.int64)
+        for w in self.ordered:
+            following = np.append(places[word[places] == w], len(word))
+            following = following[np.searchsorted(following, starts)]
+            held += following < ends
+            last = np.where(following < ends, np.maximum(last, following), last)
+        full, best = held >= self.needed, None
+        for start, end, n in zip(starts[full].tolist(), last[full].tolist(), held[full].tolist()):
+            if best and start > best[1]:
+                yield best[0], best[2] / len(self.ordered)
+                best = None
+            if best is None or n > best[2] or (end, n) == best[1:]:
+                best = start, end, n
+        if best:
+            yield best[0], best[2] / len(self.ordered)
 
 
 def find_licenses(docs: DataFrame, templates: tuple[Template, ...] = PHRASES + NOTICES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -113,26 +131,23 @@ def find_licenses(docs: DataFrame, templates: tuple[Template, ...] = PHRASES + N
 
     Words are runs of digits, ASCII letters (lower-cased) and non-ASCII characters of the whole text;
     null is empty. ``matches`` has a label, the number of the first word (from 0), the share of the
-    template's words and whether it is a phrase. Each place of a phrase is listed once. Templates have
-    at most STRIDE + 1 words.
+    template's words and whether it is a phrase. Each place of a phrase is listed once. Other templates
+    match within REACH times as many words as they have.
     """
-    index = _Index(templates, word_frequencies(docs, templates, text_col))
+    vocabulary, frequency = _Vocabulary(templates), word_frequencies(docs, templates, text_col)
+    matchers = [_Matcher(t, vocabulary, frequency) for t in templates]
 
     def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             counts, found = [], []
             for portion in portions(frame["text"]):
                 hashes, first = word_hashes(portion, NOT_ALPHANUMERIC)
-                word = index.vocabulary.find(hashes)
-                at = np.flatnonzero((word >= 0) & index.prefix[word])
-                doc = np.searchsorted(first, at, side="right") - 1
-                block = (at - first[doc]) // STRIDE
-                near = {(d, b - i) for d, b in zip(doc.tolist(), block.tolist()) for i in (0, 1) if b >= i}
-                matches: list[set] = [set() for _ in portion]
-                for d, b in near:
-                    start = b * STRIDE
-                    words = word[first[d] + start : min(first[d] + start + 2 * STRIDE, first[d + 1])]
-                    matches[d] |= {(t.label, start + place, share, t.phrase) for t, place, share in index.matches(words)}
+                word = vocabulary.find(hashes)
+                matches: list[list] = [[] for _ in portion]
+                for m in matchers:
+                    for at, share in m.matches(word, first):
+                        doc = int(np.searchsorted(first, at, side="right")) - 1
+                        matches[doc].append((m.template.label, at - int(first[doc]), share, m.template.phrase))
                 counts += np.diff(first).tolist()
                 found += [[dict(zip(("label", "word", "share", "phrase"), m)) for m in sorted(x, key=lambda m: m[1])] for x in matches]
             yield pd.DataFrame({"id": frame["id"], "n_words": counts, "matches": found})

@@ -4,7 +4,7 @@ import os
 import random
 
 from eventmetrics.llm import language_id, token_rollup
-from eventmetrics.llm.licenses import find_licenses
+from eventmetrics.llm.licenses import NOTICES, Template, find_licenses
 from eventmetrics.llm.vector_search import nearest
 from eventmetrics.runtime import new_run_dir
 
@@ -29,6 +29,20 @@ def test_license_places(spark):
     assert [m[0] for m in got[4][1]] == ["gpl-3"]
 
 
+def test_license_notices_are_found_at_every_place(spark):
+    notice = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General
+        Public License as published by the Free Software Foundation, either version 3 of the License"""
+    long = Template("long", " ".join(f"w{i}" for i in range(40)), 0.9)
+    texts = [("gpl-3", notice, 13), ("long", long.words.replace("w7 ", "and then "), 0)]
+    rows = [(n * 100 + before, "x " * before + text + " y" * 50) for n, (_, text, _) in enumerate(texts) for before in range(33)]
+    rows.append((999, "licensed under the gnu general public" + " x" * 40 + " license version 3"))
+    rows.append((1000, f"{notice}. {notice}"))
+    found = find_licenses(spark.createDataFrame(rows, "doc_id long, text string"), NOTICES + (long,))
+    got = {r.doc_id: [(m.label, m.word) for m in r.matches] for r in found.collect()}
+    assert got.pop(999) == [] and got.pop(1000) == [("gpl-3", 13), ("gpl-3", 48)]
+    assert got == {n * 100 + before: [(label, before + at)] for n, (label, _, at) in enumerate(texts) for before in range(33)}
+
+
 def test_nearest_vectors_are_exact_over_all_cells(spark):
     rng = random.Random(1)
     data = [(i, [rng.gauss(0, 1) for _ in range(6)]) for i in range(300)]
