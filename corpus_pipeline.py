@@ -12,20 +12,20 @@ from pyspark.sql import functions as F
 
 from eventmetrics.llm.jaccard_join import near_duplicate_groups
 from eventmetrics.llm.jobs import tokenizer_file
-from eventmetrics.llm.language_id import UNDETERMINED, fit_profiles, identify_language
+from eventmetrics.llm.language_id import UNDETERMINED, fit_profiles, identify_language, noise_bound
 from eventmetrics.llm.packing import pack, token_pieces
 from eventmetrics.llm.secrets import mask_secrets
 from eventmetrics.runtime import write_table
 
-#: Texts of no language have smaller cosines with every profile. So have some sentences of a few
-#: words, so only texts of at least LEAST_LENGTH characters are judged by it.
-LEAST_SCORE, LEAST_LENGTH = 0.08, 200
+#: More dimensions than naming a language needs, as they tell sentences of a few words from noise.
+DIMENSIONS = 2048
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without letters, or like no language that the labels teach."""
-    found = identify_language(docs, fit_profiles(docs))
-    return found.where((F.col("lang_pred") != UNDETERMINED) & ((F.col("score") >= LEAST_SCORE) | (F.length("text") < LEAST_LENGTH))).select(*docs.columns)
+    """Drop documents without letters, or no more like a language of the labels than noise of their length."""
+    profiles = fit_profiles(docs, dimensions=DIMENSIONS)
+    found = identify_language(docs, profiles)
+    return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= noise_bound(profiles, F.length("text")))).select(*docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

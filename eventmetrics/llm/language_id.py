@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventmetrics.llm.words import mix, portions
@@ -137,3 +137,22 @@ def identify_language(docs: DataFrame, profiles: dict[str, np.ndarray], text_col
     rest = [c for c in docs.columns if c not in ("lang_pred", "score", "_guess")]
     text = F.col(text_col)
     return docs.withColumn("_guess", guess(text)).select(*rest, "_guess.lang_pred", "_guess.score")
+
+
+def noise_bound(profiles: dict[str, np.ndarray], length: Column, deviations: float = 3) -> Column:
+    """The score that random Latin letters in words reach in texts of ``length`` characters.
+
+    It grows with the length, as a long text holds every n-gram, those of the languages too. The
+    random vectors of n-grams are only about orthogonal; ``deviations`` of that error are added.
+    """
+    if not profiles:
+        return F.lit(0.0)
+    matrix = np.stack(list(profiles.values())).astype(float)
+    dimensions, rng, size, parts = matrix.shape[1], np.random.default_rng(0), 1 << 12, 32
+    alphabet = np.array([*"abcdefghijklmnopqrstuvwxyz", *" " * 5])
+    total = sum(text_vectors(["".join(rng.choice(alphabet, size))], dimensions)[0].astype(float) for _ in range(parts))
+    grams = size * parts
+    # A text of n random n-grams is their mean times n plus a rest whose square grows with n.
+    towards = max(0.0, float((matrix @ total).max()) / grams / dimensions**0.5)
+    common = max(0.0, float(total @ total) / grams / dimensions - 1) / grams
+    return towards * F.sqrt(length) / F.sqrt(1 + common * length) + deviations / dimensions**0.5
