@@ -29,9 +29,20 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    others = write_table(near_duplicate_groups(docs).where("doc_id != component_id").select("doc_id").distinct(), "near-duplicates")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each group of near-duplicates: the one with the smallest id.
+
+    Rows without an id come last, and a hash of the whole row decides between equal ids. Of rows that
+    are equal in all columns one stays. Documents without words are no duplicates.
+    """
+    row = F.xxhash64(*docs.columns)
+    keyed = docs.select(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", row.alias("row")).alias("key"), "text")
+    groups = near_duplicate_groups(keyed, "key").where("n_shingles > 0")
+    rows = groups.groupBy("key.row").agg(F.max(F.col("key") != F.col("component_id")).alias("other"), F.count("*").alias("n"))
+    found = write_table(rows.where("other or n > 1").select(F.col("row").alias("_row"), "other"), "near-duplicates")
+    docs = docs.withColumn("_row", row)
+    single = docs.join(found, "_row", "left_anti")
+    repeated = docs.join(found.where("not other"), "_row", "left_semi").dropDuplicates(["_row"])
+    return single.unionByName(repeated).drop("_row")
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

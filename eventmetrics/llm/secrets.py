@@ -86,6 +86,16 @@ def scan_unseen(versions: DataFrame, rules: tuple[Rule, ...] = RULES, ledger: Da
     return held, write_table(due.join(spans, "blob", "left").select("blob", "rules", F.coalesce("spans", empty).alias("spans")), "ledger")
 
 
+def _spans_by_text(known: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
+    """(blob, spans) of the texts in which ``known``, a ledger, has findings of ``rules``."""
+    versions = F.create_map(*[F.lit(x) for r in rules for x in (r.kind, r.version)])
+    # What an earlier version of a rule found doesn't count.
+    known = known.where("size(spans) > 0").select("blob", "rules", F.explode("spans").alias("s")).where(F.array_contains("rules", versions[F.col("s.kind")]))
+    places = F.create_map(*[F.lit(x) for i, r in enumerate(rules) for x in (r.kind, i)])
+    found = known.withColumn("s", F.struct("s.start", places[F.col("s.kind")].alias("place"), "s.kind", "s.end")).where("s.place is not null")
+    return found.groupBy("blob").agg(F.sort_array(F.collect_set("s")).alias("spans"))
+
+
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rules: tuple[Rule, ...] = RULES,
                  ledger: DataFrame | None = None) -> DataFrame:
     """(id, spans) for every row of ``docs``: array of (start, place, kind, end), sorted.
@@ -94,13 +104,7 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     text without secrets, empty or null, has no spans. Findings of ``ledger`` are used, not repeated.
     """
     held, new = scan_unseen(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), rules, ledger)
-    known = new if ledger is None else new.unionByName(ledger)
-    versions = F.create_map(*[F.lit(x) for r in rules for x in (r.kind, r.version)])
-    # What an earlier version of a rule found doesn't count.
-    known = known.where("size(spans) > 0").select("blob", "rules", F.explode("spans").alias("s")).where(F.array_contains("rules", versions[F.col("s.kind")]))
-    places = F.create_map(*[F.lit(x) for i, r in enumerate(rules) for x in (r.kind, i)])
-    found = known.withColumn("s", F.struct("s.start", places[F.col("s.kind")].alias("place"), "s.kind", "s.end")).where("s.place is not null")
-    found = found.groupBy("blob").agg(F.sort_array(F.collect_set("s")).alias("spans"))
+    found = _spans_by_text(new if ledger is None else new.unionByName(ledger), rules)
     return held.join(found, "blob", "left").select(F.col("id").alias(id_col), F.coalesce("spans", F.array().cast(found.schema["spans"].dataType)).alias("spans"))
 
 
@@ -110,13 +114,16 @@ def span_list(spans: Column) -> Column:
 
 
 def mask_secrets(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", mask: str = "<secret>") -> DataFrame:
-    """``docs`` with every secret in the text replaced by ``mask``; other texts stay as they are."""
-    found = find_secrets(docs, id_col, text_col).where("size(spans) > 0").dropDuplicates([id_col])
+    """``docs`` with every secret in the text replaced by ``mask``; other texts stay as they are.
+
+    Findings belong to texts, so ids may repeat or be null.
+    """
+    _, new = scan_unseen(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")))
     text = F.col(text_col)
     piece = lambda a, b: F.substring(text, (a + 1).cast("int"), (b - a).cast("int"))
     start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out"))
     step = lambda s, x: F.struct(F.greatest(s.at, x.end).alias("at"), F.when(x.start >= s.at, F.concat(s.out, piece(s.at, x.start), F.lit(mask))).otherwise(s.out).alias("out"))
     masked = F.aggregate("_spans", start, step, lambda s: F.concat(s.out, piece(s.at, F.length(text))))
-    found = found.select(F.col(id_col).alias("_id"), F.col("spans").alias("_spans"))
-    joined = docs.join(found, docs[id_col] == found["_id"], "left")
+    found = _spans_by_text(new, RULES).select(F.col("blob").alias("_blob"), F.col("spans").alias("_spans"))
+    joined = docs.join(found, F.unhex(F.sha2(text, 256)) == F.col("_blob"), "left")
     return joined.withColumn(text_col, F.when(F.col("_spans").isNull(), text).otherwise(masked)).select(*docs.columns)
