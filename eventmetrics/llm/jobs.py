@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from eventmetrics.llm import fingerprints, language_id, licenses, packing, secrets, sentence_pieces, token_rollup, vector_search, warc
 from eventmetrics.llm.jaccard_join import near_duplicate_groups
-from eventmetrics.runtime import new_run_dir
+from eventmetrics.runtime import new_run_dir, write_table
 
 
 def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -50,10 +50,18 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Documents and tokens by source, language and tokenizer, after the tables' first load into a store."""
+    """Documents and tokens by source, language and tokenizer, from a store that is loaded in batches.
+
+    The last batch is committed twice, and a tenth of the documents is taken out and added again, as
+    happens in a store that is kept up to date; the totals are those of the table.
+    """
     store = new_run_dir(spark, "token-store")
-    counts = token_rollup.count_tokens(_read(spark, tables_dir, "documents"), [tokenizer_file("byte_bpe_50k.json")])
-    token_rollup.commit("first-load", token_rollup.changes(added=counts), store)
+    counts = write_table(token_rollup.count_tokens(_read(spark, tables_dir, "documents"), [tokenizer_file("byte_bpe_50k.json")]), "token-counts")
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(10))
+    for name, rows in (("load-1", part < 4), ("load-2", part.between(4, 6)), ("load-3", part > 6), ("load-3", part > 6)):
+        token_rollup.commit(name, token_rollup.changes(added=counts.where(rows)), store)
+    token_rollup.commit("take-out", token_rollup.changes(removed=counts.where(part == 0)), store)
+    token_rollup.commit("add-again", token_rollup.changes(added=counts.where(part == 0)), store)
     return token_rollup.totals(token_rollup.open_store(spark, store))
 
 

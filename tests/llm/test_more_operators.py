@@ -3,7 +3,7 @@
 import os
 import random
 
-from eventmetrics.llm import language_id, token_rollup
+from eventmetrics.llm import jobs, language_id, token_rollup
 from eventmetrics.llm.licenses import NOTICES, Template, find_licenses
 from eventmetrics.llm.vector_search import nearest
 from eventmetrics.runtime import new_run_dir
@@ -69,3 +69,15 @@ def test_totals_follow_changes_and_repeated_commits(spark):
     token_rollup.commit("second", token_rollup.changes(counts([(1, "a", "en", "one two three")]), first.where("doc_id in (1, 3)")), store)
     got = token_rollup.totals(token_rollup.open_store(spark, store)).collect()
     assert sorted((r.source, r.lang or "", r.documents, r.tokens) for r in got) == [("a", "", 1, 0), ("a", "en", 1, 3)]
+
+
+def test_token_totals_come_from_signed_batches(spark, tmp_path, monkeypatch):
+    rows = [(i, f"text number {i}", "en" if i % 3 else "de", "web") for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    committed, commit = [], token_rollup.commit
+    monkeypatch.setattr(token_rollup, "commit", lambda batch, delta, path: (committed.append((batch, delta.agg({"documents": "sum"}).first()[0])), commit(batch, delta, path)))
+    got = {(r.source, r.lang): (r.documents, r.tokens) for r in jobs.token_totals(spark, str(tmp_path)).collect()}
+    counts = token_rollup.count_tokens(docs, [MODEL]).groupBy("source", "lang").agg({"doc_id": "count", "tokens": "sum"}).collect()
+    assert got == {(r.source, r.lang): (r["count(doc_id)"], r["sum(tokens)"]) for r in counts}
+    assert len(committed) > len(dict(committed)) > 1 and min(n for _, n in committed) < 0
