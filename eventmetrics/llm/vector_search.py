@@ -129,11 +129,14 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, centroids: int
                 part = asked.iloc[at : at + 256]
                 wanted = np.stack(part["vector"])
                 rough = _squares(wanted, data)
-                few = min(len(data), 2 * k + 12)
-                best = np.argpartition(rough, few - 1, axis=1)[:, :few]
-                true = np.sqrt(((data[best] - wanted[:, None]) ** 2).sum(2))
-                for query, near, scores in zip(part["query"], best, true):
-                    order = sorted(((s, own[i][0], i) for s, i in zip(scores.tolist(), near.tolist())))[: k + 1]
+                few = min(len(data), k + 1)
+                # All that may be as near as the last one wanted, given how far rounding can move both.
+                error = 4 * (data.shape[1] + 4) * np.finfo(float).eps * ((wanted**2).sum(1) + (data**2).sum(1).max())
+                limit = np.partition(rough, few - 1, axis=1)[:, few - 1] + error
+                for query, vector, near in zip(part["query"], wanted, rough <= limit[:, None]):
+                    near = np.flatnonzero(near)
+                    true = np.sqrt(((data[near] - vector) ** 2).sum(1))
+                    order = heapq.nsmallest(k + 1, ((s, own[i][0], i) for s, i in zip(true.tolist(), near.tolist())))
                     rows += [(query, own[i], s) for s, _, i in order]
         return pd.DataFrame(rows, columns=["query", "ids", "score"])
 

@@ -60,6 +60,13 @@ def test_nearest_vectors_are_exact_over_all_cells(spark):
     assert nearest(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_equally_near_vectors_go_to_the_smallest_ids(spark):
+    data = [(1000 - i, [1.0 if i == j else 0.0 for j in range(60)]) for i in range(60)] + [(2000, [1.0] * 60)]
+    table = spark.createDataFrame(data, "id long, vector array<double>")
+    got = nearest(table, table.where("id = 2000"), k=3, centroids=1, share=1.0).collect()
+    assert sorted((r["rank"], r.id) for r in got) == [(1, 941), (2, 942), (3, 943)]
+
+
 def test_totals_follow_changes_and_repeated_commits(spark):
     schema = "doc_id long, source string, lang string, text string"
     counts = lambda rows: token_rollup.count_tokens(spark.createDataFrame(rows, schema), [MODEL])
