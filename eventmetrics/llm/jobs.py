@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmetrics.llm import fingerprints, language_id, licenses, packing, secrets, sentence_pieces, token_rollup, vector_search, warc
+from eventmetrics.llm import filter_audit, fingerprints, language_id, licenses, packing, secrets, sentence_pieces, tight_packing, token_rollup, vector_search, warc
 from eventmetrics.llm.jaccard_join import near_duplicate_groups
 from eventmetrics.runtime import new_run_dir, write_table
 
@@ -118,3 +118,14 @@ def piece_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = sentence_pieces.decode_pieces(docs, model)
     ids = F.array_join(F.col("pieces").cast("array<string>"), " ")
     return docs.select("doc_id", F.size("pieces").cast("long").alias("n_pieces"), F.sha2(ids, 256).alias("pieces_sha256"), F.col("text").eqNullSafe(F.col("decoded")).alias("round_trip"))
+
+
+def tightly_packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document lies in as few training sequences of 2048 tokens as possible; only longer ones are cut."""
+    pieces = tight_packing.tokenise(_read(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
+    return tight_packing.pack_tightly(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+
+
+def filter_order_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of five text filters removes from every source, in every order that they could run in."""
+    return filter_audit.audit_filters(_read(spark, tables_dir, "documents"), _read(spark, tables_dir, "labels"))
