@@ -113,11 +113,7 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def piece_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SentencePiece ids of every document, and whether decoding them gives its text again."""
-    model = tokenizer_file("piece_bpe_32k.model")
-    docs = sentence_pieces.encode_pieces(_read(spark, tables_dir, "documents").select("doc_id", "text"), model)
-    docs = sentence_pieces.decode_pieces(docs, model)
-    ids = F.array_join(F.col("pieces").cast("array<string>"), " ")
-    return docs.select("doc_id", F.size("pieces").cast("long").alias("n_pieces"), F.sha2(ids, 256).alias("pieces_sha256"), F.col("text").eqNullSafe(F.col("decoded")).alias("round_trip"))
+    return sentence_pieces.check_pieces(_read(spark, tables_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
 
 
 def tightly_packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

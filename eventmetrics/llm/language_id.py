@@ -19,6 +19,7 @@ from eventmetrics.llm.words import mix, portions
 
 UNDETERMINED = "und"
 _PORTION = 1 << 18, 1 << 10  # characters handled at a time, and the fewest that a text counts as
+_GRAMS = 1 << 11  # different n-grams whose vectors are held at a time
 _LETTER: np.ndarray | None = None
 
 
@@ -34,7 +35,7 @@ def _letter_vectors(letters: np.ndarray, dimensions: int) -> np.ndarray:
     """A fixed random vector of +1 and -1 for each letter, the same on every machine."""
     seeds = mix(letters.astype(np.uint64) + np.uint64(1))[:, None]
     bits = mix(seeds + np.arange(1, dimensions // 64 + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-    return np.unpackbits(bits.view(np.uint8), axis=1).astype(np.float32) * 2 - 1
+    return np.unpackbits(bits.view(np.uint8), axis=1).astype(np.int8) * 2 - 1
 
 
 def _gram_counts(texts: list[str | None], width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -63,26 +64,57 @@ def _gram_counts(texts: list[str | None], width: int) -> tuple[np.ndarray, np.nd
         gram = number[code]
     else:
         grams, gram = np.unique(code, return_inverse=True)
-    pair = np.bincount(last * len(grams) + gram)
-    at = np.flatnonzero(pair)
+    pair = last * len(grams) + gram
+    if len(texts) * len(grams) <= 1 << 22:
+        counts = np.bincount(pair)
+        at = np.flatnonzero(counts)
+        counts = counts[at]
+    else:
+        at, counts = np.unique(pair, return_counts=True)
     spelled = np.stack([used[(grams // len(used) ** (width - 1 - i)) % max(1, len(used))] for i in range(width)], axis=1)
-    return at // max(1, len(grams)), at % max(1, len(grams)), pair[at], spelled
+    return at // max(1, len(grams)), at % max(1, len(grams)), counts, spelled
+
+
+def _parts(text: str, width: int) -> Iterator[tuple[int, str]]:
+    """(sign, part): parts of a long text whose n-grams add up to its own.
+
+    Neighbours share their last and first ``width`` letters, whose n-grams are taken off again.
+    """
+    start = 0
+    while len(text) - start > _PORTION[0]:
+        end = shared = start + _PORTION[0]
+        letters = 0
+        while letters < width and shared > start:
+            shared -= 1
+            letters += text[shared].isalpha()
+        yield 1, text[start:end]
+        start = shared if shared > start else end
+        yield -1, text[start:end]
+    yield 1, text[start:]
 
 
 def text_vectors(texts: list[str | None], dimensions: int, width: int = 3) -> np.ndarray:
-    """One bundled n-gram vector per text; all zero for a text without letters."""
+    """One bundled n-gram vector per text; all zero for a text without letters.
+
+    Long texts are read in parts and n-grams in blocks, so texts of any length and script need little memory.
+    """
+    if any(len(t or "") > _PORTION[0] for t in texts):
+        return np.stack([sum(sign * text_vectors([part], dimensions, width)[0] for sign, part in _parts(t or "", width)) for t in texts])
     text, gram, count, spelled = _gram_counts(texts, width)
+    order = np.argsort(gram, kind="stable")
+    text, gram, count = text[order], gram[order], count[order]
     out = np.zeros((len(texts), dimensions), np.float32)
-    if not len(gram):
-        return out
-    letters, place = np.unique(spelled, return_inverse=True)
-    vectors = _letter_vectors(letters, dimensions)
-    bound = np.ones((len(spelled), dimensions), np.float32)
-    for i in range(width):
-        bound *= np.roll(vectors, width - 1 - i, axis=1)[place.reshape(spelled.shape)[:, i]]
-    counts = np.zeros((len(texts), len(spelled)), np.float32)
-    counts[text, gram] = count
-    return counts @ bound
+    for lower in range(0, len(spelled), _GRAMS):
+        letters, place = np.unique(spelled[lower : lower + _GRAMS], return_inverse=True)
+        vectors, place = _letter_vectors(letters, dimensions), place.reshape(-1, width)
+        bound = np.roll(vectors, width - 1, axis=1)[place[:, 0]]
+        for i in range(1, width):
+            bound *= np.roll(vectors, width - 1 - i, axis=1)[place[:, i]]
+        a, b = np.searchsorted(gram, [lower, lower + _GRAMS])
+        counts = np.zeros((len(texts), len(bound)), np.float32)
+        counts[text[a:b], gram[a:b] - lower] = count[a:b]
+        out += counts @ bound.astype(np.float32)
+    return out
 
 
 def fit_profiles(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", dimensions: int = 512) -> dict[str, np.ndarray]:

@@ -40,7 +40,7 @@ _BYTES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
 _POWERS: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """base^i and base^-i modulo 2^64 for i < n."""
     size = max(WINDOW, 1 << max(0, n - 1).bit_length())
     if size not in _POWERS:
@@ -57,7 +57,7 @@ def _hash_window(data: np.ndarray, sep: np.ndarray) -> tuple[np.ndarray, np.ndar
     inside[1:-1] = ~sep[data]
     edges = np.diff(inside)
     starts, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
-    up, down = _powers(len(data) + 1)
+    up, down = powers(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTES[data] * up[: len(data)], out=sums[1:])
     return starts, mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))

@@ -21,6 +21,25 @@ def test_languages_are_learnt(spark):
     assert {r.lang_pred for r in language_id.identify_language(docs, {}).collect()} == {"und"}
 
 
+def test_languages_of_held_out_documents(spark):
+    """Most documents of the given tables that took no part in learning get the language of their label."""
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    labels = spark.read.parquet(f"{folder}/documents.parquet").where("length(text) > 20").select("doc_id", "lang")
+    found = jobs.language_predictions(spark, folder).where("held_out").join(labels.where("lang is not null"), "doc_id")
+    right = found.selectExpr("avg(cast(lang_pred = lang as int))", "count(*)").first()
+    assert right[1] > 200 and right[0] > 0.97
+
+
+def test_vectors_of_long_texts_and_many_letters(monkeypatch):
+    rng = random.Random(4)
+    words = lambda letters, n: "".join(rng.choices([*letters, " ", "! 1 ", " " * 90], k=n))
+    texts = [words("abcdeé", 5000), words([chr(c) for c in range(0x4E00, 0x9FFF)], 5000), "ab" + " " * 3000 + "c", "", None, "x"]
+    whole = language_id.text_vectors(texts, 64)
+    monkeypatch.setattr(language_id, "_PORTION", (700, 1))
+    monkeypatch.setattr(language_id, "_GRAMS", 50)
+    assert (language_id.text_vectors(texts, 64)[[0, 1, 3, 4, 5]] == whole[[0, 1, 3, 4, 5]]).all()
+
+
 def test_license_places(spark):
     rows = [(1, "x " * 14 + "Under the\nMIT-license, under the MIT License"), (2, None), (3, "the mit under license"),
             (4, "licensed under GNU general public license, version 3")]
