@@ -34,15 +34,16 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir
     Rows without an id come last, and a hash of the whole row decides between equal ids. Of rows that
     are equal in all columns one stays. Documents without words are no duplicates.
     """
-    row = F.xxhash64(*docs.columns)
+    # Two hashes of all columns and of where they are null, as one would be the same for two of very many rows.
+    row = F.struct(*[F.xxhash64(F.lit(seed), *docs.columns, *[F.col(c).isNull() for c in docs.columns]).alias(f"hash{seed}") for seed in (1, 2)])
     keyed = docs.select(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", row.alias("row")).alias("key"), "text")
     groups = near_duplicate_groups(keyed, "key").where("n_shingles > 0")
     rows = groups.groupBy("key.row").agg(F.max(F.col("key") != F.col("component_id")).alias("other"), F.count("*").alias("n"))
-    found = write_table(rows.where("other or n > 1").select(F.col("row").alias("_row"), "other"), "near-duplicates")
-    docs = docs.withColumn("_row", row)
-    single = docs.join(found, "_row", "left_anti")
-    repeated = docs.join(found.where("not other"), "_row", "left_semi").dropDuplicates(["_row"])
-    return single.unionByName(repeated).drop("_row")
+    found = write_table(rows.where("other or n > 1").select("row", "other"), "near-duplicates")
+    docs = docs.select(F.struct(*docs.columns).alias("doc"), row.alias("row"))
+    single = docs.join(found, "row", "left_anti")
+    repeated = docs.join(found.where("not other"), "row", "left_semi").dropDuplicates(["row"])
+    return single.unionByName(repeated).select("doc.*")
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
