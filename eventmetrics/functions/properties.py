@@ -50,6 +50,27 @@ def property_map(text: str | Column) -> Column:
     return F.try_variant_get(parse_json_or_null(text), "$", "map<string,variant>")
 
 
+#: Text, a number, or what stands between them in JSON.
+_JSON_TOKEN = r'(?s)"(?:[^"\\]++|\\.)*+"|-?[0-9][0-9.eE+-]*+|[^"0-9-]++|.'
+
+
+def exact_numbers(text: str | Column, by_value: bool = False) -> Column:
+    """JSON text whose numbers are marked strings, so that parsing keeps all their digits.
+
+    ``by_value`` writes equal numbers alike, such as 1e3 and 1000.0. ``plain_numbers`` takes the marks off.
+    """
+    def marked(token: Column) -> Column:
+        kinds = ("decimal(38,0)", "decimal(38,19)")
+        same = F.concat_ws("|", *[token.try_cast(k).cast("string") for k in kinds], (token.try_cast("double") + 0.0).cast("string"))
+        return F.when(token.rlike("^-?[0-9]"), F.concat(F.lit('"\\u0001'), same if by_value else token, F.lit('"'))).otherwise(token)
+    return F.array_join(F.transform(F.regexp_extract_all(col(text), F.lit(_JSON_TOKEN), F.lit(0)), marked), "")
+
+
+def plain_numbers(json: Column) -> Column:
+    """JSON text with the numbers that ``exact_numbers`` marked, as they were written."""
+    return F.regexp_replace(json, r'"\\u0001([^"]*)"', "$1")
+
+
 def variant_type(v: str | Column) -> Column:
     """Coarse JSON type of a variant value: string, number, null, object, array, boolean."""
     t = F.schema_of_variant(col(v))

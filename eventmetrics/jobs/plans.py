@@ -10,7 +10,7 @@ from eventmetrics.jobs.common import DAILY_AS_OF, events, staged, table
 from eventmetrics.jobs.loading import fresh_store
 from eventmetrics.operators import kpis, staging
 from eventmetrics.plans import daily, warehouse
-from eventmetrics.runtime import new_run_dir, state_dir
+from eventmetrics.runtime import cut_lineage, new_run_dir, state_dir
 from eventmetrics.sources import load
 
 
@@ -20,38 +20,37 @@ def warehouse_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts
 
 
-def _append(spark, tables_dir, purpose):
-    run_dir = new_run_dir(spark, purpose)
-    store = fresh_store(spark, tables_dir, run_dir)
-    before = store.read()
-    new = load.append_new_events(table(spark, tables_dir, "landing_events"), store, run_dir)
-    return run_dir, before, new
-
-
 def incremental_mart_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build the marts, append the landing batch's new events, merge the changes into all three marts."""
+    """Build the marts, append the landing batch's new events, merge the changes into all three marts.
+
+    Readers of the lasting state folder get the refreshed marts.
+    """
     run_dir = new_run_dir(spark, "incremental")
-    store = fresh_store(spark, tables_dir, run_dir)
+    store, root = fresh_store(spark, tables_dir, run_dir), f"{state_dir(spark, run_dir)}/warehouse"
     before = store.read()
-    _, built = warehouse.warehouse_build(before, f"{run_dir}/warehouse", "0000", tables=warehouse.MARTS)
+    _, built = warehouse.warehouse_build(before, root, warehouse.new_version(), tables=warehouse.MARTS)
     new = load.append_new_events(table(spark, tables_dir, "landing_events"), store, run_dir)
     marts = warehouse.refresh_marts({name: built[name] for name in warehouse.MARTS}, before, new)
-    refreshed = {name: warehouse.write_version(mart, f"{run_dir}/warehouse", name, "0001")
-                 for name, mart in marts.items()}
+    version = warehouse.new_version()
+    refreshed = {name: warehouse.write_version(mart, root, name, version) for name, mart in marts.items()}
     return refreshed["conversion_daily"]
 
 
 def user_dimension_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    run_dir, before, new = _append(spark, tables_dir, "user-merge")
-    users = warehouse.write_version(staging.user_dimension(staging.stage_events(before)),
-                                    f"{run_dir}/warehouse", "user_dimension", "0000")
-    merged = warehouse.merge_user_dimension(users, new)
-    return warehouse.write_version(merged, f"{run_dir}/warehouse", "user_dimension", "0001")
+    """Build the user table, append the landing batch's new events, and merge their users into it."""
+    run_dir = new_run_dir(spark, "user-merge")
+    store, root = fresh_store(spark, tables_dir, run_dir), f"{state_dir(spark, run_dir)}/warehouse"
+    before = staging.user_dimension(staging.stage_events(store.read()))
+    users = warehouse.write_version(before, root, "user_dimension", warehouse.new_version())
+    new = load.append_new_events(table(spark, tables_dir, "landing_events"), store, run_dir)
+    return warehouse.write_version(warehouse.merge_user_dimension(users, new), root, "user_dimension", warehouse.new_version())
 
 
 def restatement_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, before, new = _append(spark, tables_dir, "restatement")
-    return warehouse.restatement_audit(before, new)
+    """What loading the landing batch would change. Nothing is loaded, so the audit can be repeated."""
+    stored = events(spark, tables_dir)
+    new = load.new_events(load.StagedBatch.stage(table(spark, tables_dir, "landing_events"), new_run_dir(spark, "restatement")).valid(), stored.select("event_id"))
+    return warehouse.restatement_audit(stored, cut_lineage(new))
 
 
 def daily_run(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -219,7 +219,7 @@ def first_touch_attribution(stg: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def abandoned_checkouts(stg: DataFrame, as_of, hours: int = 24) -> DataFrame:
-    """Checkouts that neither a purchase nor another checkout of the user followed within ``hours``.
+    """Checkouts that neither a purchase nor another checkout of the user followed in less than ``hours``.
 
     Only checkouts at least ``hours`` before ``as_of`` are judged. Each moment of a user goes to its
     own time slot and to the one before, so the next moment is found without gathering a user's
@@ -232,7 +232,7 @@ def abandoned_checkouts(stg: DataFrame, as_of, hours: int = 24) -> DataFrame:
         F.min(F.when(name == "checkout_started", F.struct("event_id", "variant", "cart_value", "items"))).alias("c"))
     slots = moments.withColumn("own", F.expr(f"unix_micros(event_ts) div {wait}")).withColumn("slot", F.explode(F.array("own", F.col("own") - 1)))
     following = F.lead(F.unix_micros("event_ts")).over(Window.partitionBy("user_id", "slot").orderBy("event_ts"))
-    gap = F.coalesce(following - F.unix_micros("event_ts") > wait, F.lit(True))
+    gap = F.coalesce(following - F.unix_micros("event_ts") >= wait, F.lit(True))
     left = slots.withColumn("gap", gap).where((F.col("slot") == F.col("own")) & F.col("c").isNotNull() & ~F.col("bought") & F.col("gap")
                                               & (F.col("event_ts") <= instant_lit(end - dt.timedelta(hours=hours))))
     return left.select("c.event_id", "user_id", F.col("event_ts").alias("checkout_ts"), arm_label("c.variant").alias("variant"), "c.cart_value", "c.items")
@@ -243,7 +243,7 @@ SELECT event_id, user_id, event_ts AS checkout_ts, coalesce(variant, 'unknown')
 FROM stage_events c
 WHERE event_name = 'checkout_started' AND event_ts <= TIMESTAMPTZ '2025-04-22 00:00:00+00' AND NOT EXISTS (
   SELECT 1 FROM stage_events e
-  WHERE e.user_id = c.user_id AND e.event_ts >= c.event_ts AND e.event_ts <= c.event_ts + INTERVAL 24 HOUR
+  WHERE e.user_id = c.user_id AND e.event_ts >= c.event_ts AND e.event_ts < c.event_ts + INTERVAL 24 HOUR
     AND (e.event_name = 'purchase_completed'
          OR (e.event_name = 'checkout_started' AND (e.event_ts > c.event_ts OR e.event_id < c.event_id))))
 """)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventmetrics.functions.columns import instant_lit
-from eventmetrics.functions.properties import (DECIMAL_TEXT, INTEGER_TEXT, property_map, variant_text,
+from eventmetrics.functions.properties import (DECIMAL_TEXT, INTEGER_TEXT, exact_numbers, plain_numbers, property_map, variant_text,
                                                variant_type)
 from eventmetrics.functions.sqltext import with_views
 from eventmetrics.operators.kpis import CONVERSION_VIEWS
@@ -253,9 +253,9 @@ def tracking_violations(events: DataFrame, plan: DataFrame) -> DataFrame:
 
 def property_key_profile(events: DataFrame) -> DataFrame:
     """Per (event_name, top-level key): events carrying it, null-or-empty, distinct values, longest value."""
-    m = events.select("event_name", F.explode(property_map("properties")).alias("property_key", "val"))
+    m = events.select("event_name", F.explode(property_map(exact_numbers("properties"))).alias("property_key", "val"))
     kind = variant_type("val")
-    js = F.when(kind != "null", F.to_json("val"))
+    js = F.when(kind != "null", plain_numbers(F.to_json("val")))
     empty = (kind == "null") | ((kind == "string") & F.coalesce(variant_text("val") == "", F.lit(False)))
     return m.groupBy("event_name", "property_key").agg(
         F.count(F.lit(1)).alias("events"),

@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmetrics.functions.columns import ratio
+from eventmetrics.functions.columns import nullif_empty, ratio
 from eventmetrics.operators import kpis, staging
 from eventmetrics.functions.sqltext import with_views
 from eventmetrics.runtime import cut_lineage, keep_keys
@@ -98,6 +98,8 @@ def warehouse_build(raw: DataFrame, root: str, version: str,
 
 # Most affected users whose ids are broadcast to filter the store map-side.
 MAX_BROADCAST_USERS = 5_000_000
+# What the marts read of an event.
+HISTORY_COLUMNS = ("user_id", "event_ts", "event_name", "variant")
 
 
 def affected_history(before: DataFrame, new: DataFrame, max_broadcast: int = MAX_BROADCAST_USERS) -> DataFrame:
@@ -105,20 +107,19 @@ def affected_history(before: DataFrame, new: DataFrame, max_broadcast: int = MAX
 
     Up to ``max_broadcast`` distinct users (counted first) are broadcast, so
     the store is only scanned and filtered, never shuffled; more users fall
-    back to a shuffle semi-join. The raw rows are materialised in the shared
-    checkpoint folder and every mart's before and after computation reads
-    them. Staging stays lazy per mart: the marts read envelope columns only,
-    so no property is parsed or cast (a malformed revenue cannot fail them).
+    back to a shuffle semi-join. Only the columns that the marts read are
+    materialised in the shared checkpoint folder, for every mart's before and
+    after computation; properties aren't among them.
     """
-    return cut_lineage(keep_keys(before, new, "user_id", max_broadcast))
+    return cut_lineage(keep_keys(before.select(*HISTORY_COLUMNS), new, "user_id", max_broadcast))
 
 
 def _affected_staged(before: DataFrame, new: DataFrame,
                      history: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Staged events of the affected users before and after the append."""
     old = affected_history(before, new) if history is None else history
-    after = old.unionByName(new.select(*before.columns))
-    return staging.stage_events(old), staging.stage_events(after)
+    arm = {"variant": nullif_empty("variant")}
+    return old.withColumns(arm), old.unionByName(new.select(*HISTORY_COLUMNS)).withColumns(arm)
 
 
 def _signed(df: DataFrame, keys: list[str], counts: list[str], sign: int) -> DataFrame:

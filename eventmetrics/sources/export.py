@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmetrics.schemas import EVENT_COLUMNS, LANDING_CSV_SCHEMA
-from eventmetrics.sources.landing import _CSV_NULL_SENTINEL
+from eventmetrics.sources.landing import csv_text_options
 
 
 #: Fields may hold line breaks, so readers take each file whole; this keeps files small.
@@ -42,10 +42,7 @@ def write_events_csv(events: DataFrame, path: str) -> str:
 
 def read_events_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """The written files read back as text columns (NULL for empty, '' for quoted empty)."""
-    return (spark.read.schema(LANDING_CSV_SCHEMA).option("header", "true").option("quote", '"')
-            .option("escape", '"').option("nullValue", _CSV_NULL_SENTINEL).option("emptyValue", "")
-            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-            .option("mode", "FAILFAST").option("multiLine", "true").csv(path))
+    return spark.read.schema(LANDING_CSV_SCHEMA).options(**csv_text_options()).csv(path)
 
 
 # Reference SQL (DuckDB) for the exported text.

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmetrics.functions.columns import hours_between
+from eventmetrics.functions.properties import exact_numbers
 from eventmetrics.schemas import EVENT_COLUMNS, LANDING_CSV_SCHEMA
 
 # A UUID as 8-4-4-4-12 hexadecimal digits; either letter case.
@@ -21,9 +24,14 @@ MISSING_REQUIRED = "missing_required"
 BAD_PROPERTIES = "bad_properties"
 DUPLICATE_IN_BATCH = "duplicate_in_batch"
 
-# Text that never occurs in a CSV field: marks an unquoted empty field, so
-# that it reads as NULL while a quoted "" reads as the empty string.
-_CSV_NULL_SENTINEL = "\u0000"
+
+def csv_text_options() -> dict[str, str]:
+    """How to read event CSV files: every field as text, NULL where it is empty and not quoted.
+
+    The reader needs a text that stands for NULL. It is drawn anew each time, so no field can hold it.
+    """
+    return {"header": "true", "quote": '"', "escape": '"', "nullValue": f"null {uuid.uuid4()}", "emptyValue": "", "mode": "FAILFAST",
+            "multiLine": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def read_events_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
@@ -35,14 +43,7 @@ def read_events_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """
     return (spark.read
             .schema(LANDING_CSV_SCHEMA)
-            .option("header", "true")
-            .option("quote", '"')
-            .option("escape", '"')
-            .option("nullValue", _CSV_NULL_SENTINEL)
-            .option("emptyValue", "")
-            .option("ignoreLeadingWhiteSpace", "false")
-            .option("ignoreTrailingWhiteSpace", "false")
-            .option("mode", "FAILFAST").option("multiLine", "true")
+            .options(**csv_text_options())
             .csv(path)
             .select("*", F.col("_metadata.file_path").alias("source_file"), F.monotonically_increasing_id().alias("line_no"),
                     F.col("_metadata.file_modification_time").alias("received_at")))
@@ -61,19 +62,20 @@ def valid_event_id(c: str | Column) -> Column:
 
 
 def is_one_json_value(c: str) -> Column:
-    """Whether the whole text is exactly one JSON value, with nothing after it."""
-    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(c), F.lit(',"end"]')))
-    second = F.try_variant_get(wrapped, "$[1]", "string")
-    return F.coalesce(second == "end", F.lit(False)) & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
+    """Whether the whole text is exactly one JSON value, with nothing after it.
 
+    The parser stops at the end of the first value. Text that closes a list around it too early can't
+    close an object as well, so the value must parse in both.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col(c), F.lit(',"end"]')))
+    second = F.try_variant_get(listed, "$[1]", "string")
+    named = F.try_parse_json(F.concat(F.lit('{"v":'), F.col(c), F.lit(',"end":1}')))
+    return F.coalesce(second == "end", F.lit(False)) & F.try_variant_get(listed, "$[2]", "variant").isNull() & named.isNotNull()
 
-def comparable_json(c: str) -> Column:
-    """Compact JSON text with sorted keys and whole numbers without a fraction; NULL if not JSON.
 
-    The first alternative passes over quoted text, so only numbers lose their ``.0``.
-    """
-    number = r'("(?:[^"\\]++|\\.)*+")|(-?\d+)\.0+(?=[,}\]]|\z)'
-    return F.regexp_replace(F.to_json(F.try_parse_json(c)), number, "$1$2")
+def comparable_json(c: str) -> Column:
+    """Compact JSON text with sorted keys, alike for numbers of equal value; NULL if not JSON."""
+    return F.when(F.try_parse_json(F.col(c)).isNotNull(), F.to_json(F.try_parse_json(exact_numbers(c, by_value=True))))
 
 
 def line_reasons(landing: DataFrame) -> DataFrame:

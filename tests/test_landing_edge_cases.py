@@ -2,7 +2,10 @@
 
 import datetime as dt
 
+from eventmetrics.operators.commerce import abandoned_checkouts
 from eventmetrics.operators.investigate import promo_vs_baseline
+from eventmetrics.operators.quality import property_key_profile
+from eventmetrics.operators.staging import stage_events
 from eventmetrics.runtime import new_run_dir
 from eventmetrics.schemas import EVENT_COLUMNS
 from eventmetrics.sources import export, landing, load
@@ -18,7 +21,7 @@ def line(event_id=UUID1, ts="2025-04-23T10:00:00Z", properties="{}"):
 
 
 def test_text_after_a_valid_value_is_rejected(spark):
-    bad = ['{"a":1} x', '{"a":1}{"b":2}', '{"a":1},{"b":2}', "", '1,"end"', "{"]
+    bad = ['{"a":1} x', '{"a":1}{"b":2}', '{"a":1},{"b":2}', "", '1,"end"', "{", '{"a":1},"end"] junk', '1,"end":1} junk', '1}']
     good = ['{"a":1}', "[1,2]", '"x"', "null", ' {"a":[{}]}\n']
     got = lines(spark, [line(f"{i:08d}{UUID1[8:]}", properties=p) for i, p in enumerate(bad + good)])
     assert sorted((r.line_no - 2, r.reason) for r in landing.validate_landing_batch(got).collect()) == [(i, "bad_properties") for i in range(len(bad))]
@@ -37,9 +40,32 @@ def test_upper_case_stored_ids_are_known(spark):
 
 
 def test_equal_numbers_make_equal_payloads(spark):
-    rows = [('{"b":2e1,"a":"7.0"}', '{"a":"7.0","b":20}'), ('{"a":"7.0"}', '{"a":"7"}'), ("2.50", "2.5"), ('{"a":"\\",1.0}"}', '{"a":"\\",1}"}')]
+    rows = [('{"b":2e1,"a":"7.0"}', '{"a":"7.0","b":20}'), ('{"a":"7.0"}', '{"a":"7"}'), ("2.50", "2.5"), ('{"a":"\\",1.0}"}', '{"a":"\\",1}"}'),
+            ("[1e23, -0.0]", "[100000000000000000000000,0]"), ("1e-30", "0"), ("12345678901234567890.5", "12345678901234567890.25"), ("1.5", '"1.5"')]
     got = spark.createDataFrame(rows, "x string, y string").select((landing.comparable_json("x") == landing.comparable_json("y")).alias("same"))
-    assert [r.same for r in got.collect()] == [True, False, True, False]
+    assert [r.same for r in got.collect()] == [True, False, True, False, True, False, False, False]
+
+
+def test_a_field_of_one_null_character_survives(spark):
+    rows = [(UUID1, NOW, "\0", "s", "app_open", "{}", "", None)]
+    path = export.write_events_csv(spark.createDataFrame(rows, EVENTS), new_run_dir(spark, "csv-test"))
+    assert [(r.user_id, r.experiment_key, r.variant) for r in landing.read_events_csv(spark, path).collect()] == [("\0", "", None)]
+
+
+def test_stored_text_of_numbers_is_profiled(spark):
+    rows = [(UUID1, NOW, "u", "s", "app_open", p, None, None) for p in ('{"a": 20.0}', '{"a": 20}', '{"a": [1.50, "2"]}', '{"a": ""}')]
+    r = property_key_profile(spark.createDataFrame(rows, EVENTS)).first()
+    assert (r.events, r.null_or_empty, r.distinct_values, r.max_length) == (4, 1, 4, len('[1.50,"2"]'))
+
+
+def test_a_purchase_a_whole_day_later_comes_too_late(spark):
+    day = dt.timedelta(days=1)
+    at = lambda i, ts, name: (f"{i}{UUID1[1:]}", ts, f"u{i % 5}", "s", name, "{}", None, None)
+    rows = [at(0, NOW, "checkout_started"), at(5, NOW + day, "purchase_completed"),
+            at(1, NOW, "checkout_started"), at(6, NOW + day - dt.timedelta(microseconds=1), "purchase_completed"),
+            at(2, NOW, "checkout_started"), at(7, NOW + day, "checkout_started")]
+    stg = stage_events(spark.createDataFrame(rows, EVENTS))
+    assert sorted((r.user_id, r.checkout_ts.day) for r in abandoned_checkouts(stg, (NOW + 5 * day).isoformat()).collect()) == [("u0", 20), ("u2", 20), ("u2", 21)]
 
 
 def test_line_breaks_survive_the_csv_round_trip(spark):

@@ -9,7 +9,7 @@ import pytest
 from eventmetrics.jobs import common, investigate, loading, plans, streaming
 from eventmetrics.operators import commerce
 from eventmetrics.plans.daily import daily_run, monitoring_run
-from eventmetrics.plans.warehouse import read_current
+from eventmetrics.plans.warehouse import USER_DIMENSION_MERGE_SQL, read_current
 from eventmetrics.runtime import new_run_dir
 from eventmetrics.schemas import EVENT_COLUMNS
 from eventmetrics.sources import export
@@ -39,6 +39,16 @@ def test_later_jobs_see_loaded_events_and_the_newest_build(spark, lasting):
     assert not set(first) & set(read_current(spark, f"{lasting}/warehouse", "order_facts").inputFiles())
 
 
+def test_audits_load_nothing_and_readers_get_refreshed_marts(spark, lasting):
+    stored = common.events(spark, SMALL).count()
+    first, second = ({tuple(r) for r in plans.restatement_audit(spark, SMALL).collect()} for _ in range(2))
+    assert first == second and first and common.events(spark, SMALL).count() == stored
+    refreshed = {tuple(r) for r in plans.incremental_mart_refresh(spark, SMALL).collect()}
+    assert {tuple(r) for r in read_current(spark, f"{lasting}/warehouse", "conversion_daily").collect()} == refreshed
+    assert_same(plans.user_dimension_merge(spark, SMALL), duck(SMALL), USER_DIMENSION_MERGE_SQL)
+    assert read_current(spark, f"{lasting}/warehouse", "user_dimension").count() > 0
+
+
 def test_streaming_jobs_equal_their_sql(spark):
     assert_same(streaming.streaming_event_ingest(spark, SMALL), duck(SMALL), streaming.STREAMING_EVENT_INGEST_SQL)
     assert_same(streaming.streaming_conversion_daily(spark, SMALL), duck(SMALL), streaming.STREAMING_CONVERSION_DAILY_SQL)
