@@ -40,6 +40,15 @@ def strict_int(text: str | Column, what: str) -> Column:
             .otherwise(as_dec.cast("int")))
 
 
+def malformed_number(text: str | Column, whole: bool = False, dtype: str = "decimal(18,4)") -> Column:
+    """Whether ``strict_decimal`` (or ``strict_int``, with ``whole``) fails on property text."""
+    text = nullif_empty(text)
+    if whole:
+        number = text.try_cast(T.DecimalType(38, 10))
+        return text.isNotNull() & ~F.coalesce((number == F.floor(number)) & (F.abs(number) <= 2147483647), F.lit(False))
+    return text.isNotNull() & text.try_cast(dtype).isNull()
+
+
 def parse_json_or_null(text: str | Column) -> Column:
     """The text as a VARIANT, NULL when it is not valid JSON."""
     return F.try_parse_json(col(text))

@@ -13,7 +13,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventmetrics.runtime import cut_lineage
+from eventmetrics.runtime import broadcast_if_small, cut_lineage
 
 
 def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: dict[str, float],
@@ -36,13 +36,16 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: dict[str,
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("_v", lo_ps, accuracy).alias("_lo"),
         F.percentile_approx("_v", hi_ps, accuracy).alias("_hi"))
+    if materialize:
+        stats = cut_lineage(stats)
     targets = stats.select(*keys, "n", F.posexplode(F.arrays_zip(
         F.array(*[F.lit(n) for n in names]).alias("name"),
         F.array(*[F.lit(probs[n]) for n in names]).alias("p"),
         F.col("_lo").alias("lo"), F.col("_hi").alias("hi"))).alias("_i", "t"))
     targets = targets.select(*keys, "n", "t.name", "t.lo", "t.hi",
                              F.ceil(F.col("t.p") * F.col("n")).cast("long").alias("r"))
-    j = vals.join(targets, keys, "inner")
+    # A few groups would gather all values in as many tasks; their targets go to the values instead.
+    j = vals.join(broadcast_if_small(targets) if materialize else targets, keys, "inner")
     below = j.groupBy(*keys, "name").agg(F.count_if(F.col("_v") < F.col("lo")).alias("c_below"))
     inside = (j.where((F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi")))
               .groupBy(*keys, "name", "_v").agg(F.count(F.lit(1)).alias("c")))

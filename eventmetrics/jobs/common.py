@@ -28,11 +28,15 @@ def window_start(as_of: str, days: int) -> dt.datetime:
     return dt.datetime(d.year, d.month, d.day, tzinfo=dt.timezone.utc)
 
 
-def events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored events, with those that earlier jobs loaded into the lasting state folder, if one is set."""
+def stored_events(spark: SparkSession, tables_dir: str) -> EventStore:
+    """The event store with what earlier jobs loaded into the lasting state folder, if one is set."""
     configure(spark)
     lasting = state_dir(spark)
-    return EventStore.from_tables_dir(spark, tables_dir, f"{lasting}/event_store" if lasting else None).read()
+    return EventStore.from_tables_dir(spark, tables_dir, f"{lasting}/event_store" if lasting else None)
+
+
+def events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stored_events(spark, tables_dir).read()
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

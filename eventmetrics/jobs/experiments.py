@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventmetrics.jobs.common import DAILY_AS_OF, events, staged, table, window_start
 from eventmetrics.operators import experiments as ex
-from eventmetrics.operators import kpis, staging
+from eventmetrics.operators import kpis, primary_metrics, staging
 from eventmetrics.runtime import broadcast_if_small, new_run_dir
 from eventmetrics.sources.tables import write_batch
 from pyspark.sql import functions as F
@@ -92,3 +92,7 @@ def experiment_exposure_daily(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def arpu_by_variant(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ex.arpu_by_variant(events(spark, tables_dir), _orders(spark, tables_dir))
+
+
+def primary_metric_readout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return primary_metrics.primary_metric_readout(events(spark, tables_dir), table(spark, tables_dir, "experiment_catalog"))

@@ -7,8 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from eventmetrics.functions.columns import utc_date_of
-from eventmetrics.jobs.common import INCIDENT_AS_OF, PLAYBOOK_AS_OF, events, orders, staged
-from eventmetrics.operators import commerce, investigate as inv, kpis, staging
+from eventmetrics.jobs.common import INCIDENT_AS_OF, PLAYBOOK_AS_OF, events, orders, staged, table
+from eventmetrics.operators import campaigns, commerce, investigate as inv, kpis, sessions, staging
 from eventmetrics.operators import events as ev
 
 PROMO_ID = "SPRINGDROP"          # the promotion the support playbook reviews
@@ -136,3 +136,11 @@ def first_touch_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
 def abandoned_checkouts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Checkouts without a purchase within a day, as of the KPI investigation date."""
     return commerce.abandoned_checkouts(staged(spark, tables_dir), PLAYBOOK_AS_OF)
+
+
+def ordered_session_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sessions.ordered_session_funnel(events(spark, tables_dir))
+
+
+def first_touch_by_campaign(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return campaigns.first_touch_by_campaign(events(spark, tables_dir), table(spark, tables_dir, "campaign_opens"), orders(spark, tables_dir))

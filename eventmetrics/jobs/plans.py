@@ -6,16 +6,18 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventmetrics.jobs.common import DAILY_AS_OF, events, staged, table
+from eventmetrics.jobs.common import DAILY_AS_OF, events, staged, stored_events, table
 from eventmetrics.jobs.loading import fresh_store
 from eventmetrics.operators import kpis, staging
-from eventmetrics.plans import daily, warehouse
+from eventmetrics.plans import daily, repairs, warehouse
 from eventmetrics.runtime import cut_lineage, new_run_dir, state_dir
 from eventmetrics.sources import load
 
+PROBE_ACCOUNT = "u_00000000"  # the uptime probe, whose events are no user's
+
 
 def warehouse_build(spark: SparkSession, tables_dir: str) -> DataFrame:
-    counts, _ = warehouse.warehouse_build(events(spark, tables_dir), f"{state_dir(spark, new_run_dir(spark, 'warehouse'))}/warehouse",
+    counts, _ = warehouse.warehouse_build(stored_events(spark, tables_dir), f"{state_dir(spark, new_run_dir(spark, 'warehouse'))}/warehouse",
                                           warehouse.new_version())
     return counts
 
@@ -28,7 +30,7 @@ def incremental_mart_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     run_dir = new_run_dir(spark, "incremental")
     store, root = fresh_store(spark, tables_dir, run_dir), f"{state_dir(spark, run_dir)}/warehouse"
     before = store.read()
-    _, built = warehouse.warehouse_build(before, root, warehouse.new_version(), tables=warehouse.MARTS)
+    _, built = warehouse.warehouse_build(store, root, warehouse.new_version(), tables=warehouse.MARTS)
     new = load.append_new_events(table(spark, tables_dir, "landing_events"), store, run_dir)
     marts = warehouse.refresh_marts({name: built[name] for name in warehouse.MARTS}, before, new)
     version = warehouse.new_version()
@@ -63,3 +65,21 @@ def monitoring_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     conv = kpis.conversion_daily(staged(spark, tables_dir))
     return daily.monitoring_run(events(spark, tables_dir), conv, f"{state_dir(spark, new_run_dir(spark, 'monitoring'))}/monitoring",
                                 str(uuid.uuid4()), DAILY_AS_OF, DAILY_AS_OF)
+
+
+def repair_event_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored events after repairs that let the quality checks pass."""
+    run_dir = new_run_dir(spark, "repair")
+    return repairs.repair_event_store(fresh_store(spark, tables_dir, run_dir), run_dir, DAILY_AS_OF)
+
+
+def erase_account(spark: SparkSession, tables_dir: str, user_id: str = PROBE_ACCOUNT) -> DataFrame:
+    """What erasing an account, by default the uptime probe's, leaves in every table."""
+    run_dir = new_run_dir(spark, "erase")
+    return repairs.erase_account(user_id, fresh_store(spark, tables_dir, run_dir), table(spark, tables_dir, "landing_events"), state_dir(spark, run_dir))
+
+
+def load_corrected_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events appended from the landing batch after known faults of its producers are mended."""
+    run_dir = new_run_dir(spark, "corrected-load")
+    return repairs.load_corrected_batch(table(spark, tables_dir, "landing_events"), fresh_store(spark, tables_dir, run_dir), run_dir)

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventmetrics.jobs.common import DAILY_AS_OF, events, staged, table
+from eventmetrics.jobs.common import DAILY_AS_OF, events, staged, stored_events, table
 from eventmetrics.operators import kpis, staging
 from eventmetrics.operators import quality as q
-from eventmetrics.runtime import broadcast_if_small, cut_lineage, new_run_dir
+from eventmetrics.plans.warehouse import staged_store
+from eventmetrics.runtime import broadcast_if_small, cut_lineage, new_run_dir, state_dir
 from eventmetrics.sources.landing import valid_lines
-from eventmetrics.sources.tables import write_batch
 
 
 def checked_tables(stg: DataFrame, materialize_users: bool = False) -> dict[str, DataFrame]:
@@ -53,10 +53,11 @@ def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The checks read the staged table several times (one aggregate per checked
     table, one grouping per unique/accepted column); writing it first means
-    the JSON property bags are parsed once, not once per check.
+    the JSON property bags are parsed once, not once per check. With a lasting
+    state folder, only events that no earlier job staged are parsed.
     """
-    stg_path = write_batch(staged(spark, tables_dir), f"{new_run_dir(spark, 'quality')}/stage_events", prefix="v")
-    return q.quality_report(checked_tables(spark.read.parquet(stg_path), materialize_users=True), DAILY_AS_OF)
+    stg = staged_store(stored_events(spark, tables_dir), f"{state_dir(spark, new_run_dir(spark, 'quality'))}/warehouse")
+    return q.quality_report(checked_tables(stg, materialize_users=True), DAILY_AS_OF)
 
 
 def tracking_violations(spark: SparkSession, tables_dir: str) -> DataFrame:

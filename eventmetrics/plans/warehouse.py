@@ -22,7 +22,8 @@ from eventmetrics.functions.columns import nullif_empty, ratio
 from eventmetrics.operators import kpis, staging
 from eventmetrics.functions.sqltext import with_views
 from eventmetrics.runtime import cut_lineage, keep_keys
-from eventmetrics.sources.tables import committed_batches, write_batch, write_once
+from eventmetrics.schemas import RAW_EVENT_SCHEMA
+from eventmetrics.sources.tables import EventStore, committed_batches, folder_name, same_step, write_once
 
 FACTS = ("order_facts", "user_purchases")
 MARTS = ("activation_daily", "conversion_daily", "retention_cohort")
@@ -67,21 +68,35 @@ def write_version(df: DataFrame, root: str, name: str, version: str) -> DataFram
     return df.sparkSession.read.parquet(path)
 
 
-def warehouse_build(raw: DataFrame, root: str, version: str,
+def staged_store(store: EventStore, root: str) -> DataFrame:
+    """The staged events of a store, each part of it staged once.
+
+    Staging works row by row, so parts that an earlier build staged below ``root`` are read as they
+    are, and only new batches and changed files are parsed. A malformed number fails the job before
+    its part counts as staged.
+    """
+    spark, parts = store.spark, store.parts()
+    done = {folder_name(p): p for p in committed_batches(spark, f"{root}/_staged")}
+    paths = []
+    for name, files in parts.items():
+        known = next((p for folder, p in done.items() if same_step(folder, name)), None)
+        paths.append(known or write_once(staging.stage_events(spark.read.schema(RAW_EVENT_SCHEMA).parquet(*files)), f"{root}/_staged", name))
+    return spark.read.parquet(*paths) if paths else staging.stage_events(store.read())
+
+
+def warehouse_build(store: EventStore, root: str, version: str,
                     tables: tuple[str, ...] = FACTS + MARTS) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Rebuild staged views, facts and marts from the stored events.
 
-    The staged events are written once first: that pass parses every JSON
-    property bag and fails on a malformed number before any fact or mart is
-    replaced; all later tables read the written, typed columns instead of
-    re-parsing JSON. Facts and marts get new committed versions; the staged
-    events and user dimension are registered as temporary views.
+    Events that no earlier build staged below ``root`` are staged first: that
+    pass parses their JSON property bags and fails on a malformed number before
+    any fact or mart is replaced; all later tables read the written, typed
+    columns instead of re-parsing JSON. Facts and marts get new committed
+    versions; the staged events and user dimension are registered as temporary views.
     ``tables`` limits which facts and marts are written (all by default).
     Returns (table_name, row_count) rows and the built tables.
     """
-    spark = raw.sparkSession
-    stg_path = write_batch(staging.stage_events(raw), f"{root.rstrip('/')}/_staged", prefix="v")
-    stg = spark.read.parquet(stg_path)
+    stg = staged_store(store, root.rstrip("/"))
     lazy = build_tables(stg)
     built: dict[str, DataFrame] = {"stage_events": stg, "user_dimension": lazy["user_dimension"]}
     for name in tables:
@@ -131,7 +146,11 @@ def mart_delta(before: DataFrame, new: DataFrame, mart: str, history: DataFrame
 
     ``history`` is ``affected_history(before, new)`` when already computed.
     """
-    old, after = _affected_staged(before, new, history)
+    return history_delta(*_affected_staged(before, new, history), mart)
+
+
+def history_delta(old: DataFrame, after: DataFrame, mart: str) -> DataFrame:
+    """Per mart key: count changes when some users' history turns from ``old`` into ``after``."""
     spec = MART_SPECS[mart]
     b = spec["counts"](old)
     a = spec["counts"](after)
@@ -207,7 +226,11 @@ def _activation_apply(mart, delta):
 def refresh_mart(mart: DataFrame, before: DataFrame, new: DataFrame, name: str,
                  history: DataFrame | None = None) -> DataFrame:
     """The mart after appending ``new``, equal to a full rebuild over before + new."""
-    delta = mart_delta(before, new, name, history)
+    return change_mart(mart, mart_delta(before, new, name, history), name)
+
+
+def change_mart(mart: DataFrame, delta: DataFrame, name: str) -> DataFrame:
+    """A stored mart after the count changes in ``delta``."""
     if name == "activation_daily":
         return _activation_apply(mart, delta)
     return apply_delta(mart, delta, name)

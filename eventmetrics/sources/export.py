@@ -11,6 +11,9 @@ from eventmetrics.sources.landing import csv_text_options
 
 #: Fields may hold line breaks, so readers take each file whole; this keeps files small.
 RECORDS_PER_FILE = 500_000
+#: How to write event columns as CSV text that the landing reader takes back unchanged.
+CSV_OPTIONS = {"maxRecordsPerFile": RECORDS_PER_FILE, "header": "true", "quote": '"', "escape": '"', "quoteAll": "false", "nullValue": "",
+               "emptyValue": '""', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def iso_utc_text(ts: str, spark: SparkSession):
@@ -31,12 +34,7 @@ def write_events_csv(events: DataFrame, path: str) -> str:
     out = events.select(
         "event_id", iso_utc_text("event_ts", spark).alias("event_ts"),
         *[F.col(c) for c in EVENT_COLUMNS[2:]], F.col("event_ts").alias("_order"))
-    (out.orderBy("_order").drop("_order").write.mode("errorifexists")
-     .option("maxRecordsPerFile", RECORDS_PER_FILE)
-     .option("header", "true").option("quote", '"').option("escape", '"')
-     .option("quoteAll", "false").option("nullValue", "").option("emptyValue", '""')
-     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-     .csv(path))
+    out.orderBy("_order").drop("_order").write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
     return path
 
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmetrics.schemas import EVENT_COLUMNS
+from eventmetrics.schemas import EVENT_COLUMNS, RAW_EVENT_SCHEMA
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -105,11 +107,12 @@ def read_batches(spark: SparkSession, root: str, schema=None) -> DataFrame | Non
 
 
 class EventStore:
-    """The stored events: read-only base snapshots plus batches appended by loads.
+    """The stored events: read-only base snapshots, batches appended by loads, and changes.
 
-    Appends never rewrite stored files: each load writes one committed batch
-    folder below ``batches_dir``. Readers see the base plus every committed
-    batch, so a load that dies mid-way adds nothing and can simply be retried.
+    Nothing is rewritten in place. A load writes one committed batch folder below ``batches_dir``. A
+    change writes new files for those that it affects, then one small record that puts them in the
+    others' place at once. Readers that began before keep the files they began on, and a job that dies
+    mid-way changes nothing and can be repeated. Changes must not run at the same time as each other.
     """
 
     def __init__(self, spark: SparkSession, base_paths: list[str], batches_dir: str | None = None):
@@ -122,16 +125,60 @@ class EventStore:
         return cls(spark, [table_path(tables_dir, "event_store")], batches_dir)
 
     def read(self, exclude: tuple[str, ...] = ()) -> DataFrame:
-        """Base plus committed batches, leaving out batch folders whose name is in ``exclude``."""
-        if self.base_paths:
-            base = self.spark.read.parquet(*self.base_paths).select(*EVENT_COLUMNS)
-        else:
-            base = self.spark.createDataFrame([], ", ".join(f"{c} {'timestamp' if c == 'event_ts' else 'string'}" for c in EVENT_COLUMNS))
+        """All stored events, leaving out batch folders whose name is in ``exclude``."""
         batches = [b for b in self.batch_paths()
                    if not any(same_step(folder_name(b), name) for name in exclude)]
-        if not batches:
-            return base
-        return base.unionByName(self.spark.read.parquet(*batches).select(*EVENT_COLUMNS))
+        paths = self._live([*self.base_paths, *batches])
+        if not paths:
+            return self.spark.createDataFrame([], RAW_EVENT_SCHEMA)
+        return self.spark.read.schema(RAW_EVENT_SCHEMA).parquet(*paths)
+
+    def _live(self, paths: list[str]) -> list[str]:
+        """``paths`` after all changes; folders that lost files give way to their other files."""
+        log = read_batches(self.spark, f"{self.batches_dir}/changes/log") if self.batches_dir else None
+        if log is None:
+            return paths
+        removed, added = (set(x or ()) for x in log.agg(F.collect_set("removed"), F.collect_set("added")).first())
+        changed = {p.rsplit("/", 1)[0] for p in removed}
+        out = []
+        for path in map(self._qualified, [*paths, *sorted(added)]):
+            out += [f for f in self._files(path) if f not in removed] if path in changed | removed else [path]
+        return out
+
+    def _qualified(self, path: str) -> str:
+        fs, jpath = _fs(self.spark, path)
+        return fs.makeQualified(jpath).toString()
+
+    def _files(self, path: str) -> list[str]:
+        fs, jpath = _fs(self.spark, path)
+        return sorted(f.getPath().toString() for f in fs.listStatus(jpath) if f.isFile() and f.getPath().getName()[0] not in "_.")
+
+    def parts(self) -> dict[str, list[str]]:
+        """The files and folders that hold the events, under names that change with their content."""
+        out = {}
+        for path in self._live([*self.base_paths, *self.batch_paths()]):
+            fs, jpath = _fs(self.spark, path)
+            state = f"{self._qualified(path)} {fs.getFileStatus(jpath).getModificationTime()} {fs.getContentSummary(jpath).getLength()}"
+            out[hashlib.sha256(state.encode()).hexdigest()[:32]] = [path]
+        return out
+
+    def change(self, affected: Callable[[DataFrame], DataFrame], rewrite: Callable[[DataFrame], DataFrame]) -> int:
+        """Replace the files that hold a row which ``affected`` picks by what ``rewrite`` makes of all their rows.
+
+        ``affected`` keeps the column ``file_path`` of the stored events that it is given. Returns the
+        number of replaced files; 0 writes nothing.
+        """
+        if self.batches_dir is None:
+            raise ValueError("this event store is read-only: no batches_dir")
+        jvm = self.spark.sparkContext._jvm
+        found = affected(self.read().select("*", "_metadata.file_path")).select("file_path").distinct().collect()
+        files = [self._qualified(jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(r.file_path)).toString()) for r in found]
+        if files:
+            kept = rewrite(self.spark.read.schema(RAW_EVENT_SCHEMA).parquet(*files)).select(*EVENT_COLUMNS)
+            path = write_batch(kept.sortWithinPartitions("event_ts"), f"{self.batches_dir}/changes/files")
+            log = self.spark.createDataFrame([(f, None) for f in files] + [(None, self._qualified(path))], "removed string, added string")
+            write_batch(log.coalesce(1), f"{self.batches_dir}/changes/log")
+        return len(files)
 
     def batch_paths(self) -> list[str]:
         return committed_batches(self.spark, self.batches_dir) if self.batches_dir else []

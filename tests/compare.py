@@ -9,7 +9,7 @@ import math
 import duckdb
 
 TABLES = ("event_store", "landing_events", "experiment_catalog", "tracking_plan",
-          "load_runs", "alert_history")
+          "load_runs", "alert_history", "campaign_opens", "daily_batches")
 
 
 def duck(tables_dir: str):

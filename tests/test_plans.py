@@ -17,7 +17,7 @@ def test_incremental_refresh_equals_full_rebuild(spark, sf001):
     run_dir = new_run_dir(spark, "test-incremental")
     store = loading.fresh_store(spark, sf001, run_dir)
     before = store.read()
-    _, built = warehouse.warehouse_build(before, f"{run_dir}/wh", "0000")
+    _, built = warehouse.warehouse_build(store, f"{run_dir}/wh", "0000")
     new = load.append_new_events(read_table(spark, sf001, "landing_events"), store)
     after_stg = staging.stage_events(store.read())
     full = {"activation_daily": kpis.activation_daily(after_stg),
