@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventmetrics.functions.columns import utc_date_of
 from eventmetrics.jobs.common import INCIDENT_AS_OF, PLAYBOOK_AS_OF, events, orders, staged, table
-from eventmetrics.operators import campaigns, commerce, investigate as inv, kpis, sessions, staging
+from eventmetrics.operators import audience, campaigns, commerce, investigate as inv, kpis, sessions, staging
 from eventmetrics.operators import events as ev
 
 PROMO_ID = "SPRINGDROP"          # the promotion the support playbook reviews
@@ -144,3 +144,12 @@ def ordered_session_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def first_touch_by_campaign(spark: SparkSession, tables_dir: str) -> DataFrame:
     return campaigns.first_touch_by_campaign(events(spark, tables_dir), table(spark, tables_dir, "campaign_opens"), orders(spark, tables_dir))
+
+
+def cohort_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    stg = staged(spark, tables_dir)
+    return audience.cohort_revenue(staging.user_dimension(stg), staging.order_facts(stg), PLAYBOOK_AS_OF)
+
+
+def products_viewed_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audience.products_viewed_together(staged(spark, tables_dir))

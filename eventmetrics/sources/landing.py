@@ -78,9 +78,11 @@ def comparable_json(c: str) -> Column:
     return F.when(F.try_parse_json(F.col(c)).isNotNull(), F.to_json(F.try_parse_json(exact_numbers(c, by_value=True))))
 
 
-def line_reasons(landing: DataFrame) -> DataFrame:
+def line_reasons(landing: DataFrame, batch: tuple[str, ...] = ()) -> DataFrame:
     """Adds ``reasons`` (array of reason codes, empty when the line is valid) and ``parsed_ts``.
 
+    Lines that are equal in the ``batch`` columns make a batch; without any, all lines do.
+
     The batch-level duplicate test counts lines per lower-cased valid id with
     an aggregate joined back on the id, so a repeated id never gathers its
     lines into one window partition (AQE splits a hot id's join partition).
@@ -89,10 +91,10 @@ def line_reasons(landing: DataFrame) -> DataFrame:
     with_parts = landing.withColumn("parsed_ts", parse_event_ts("event_ts")) \
         .withColumn("_id_key", F.when(ids_ok, F.lower("event_id")))
     keyed = with_parts.where(F.col("_id_key").isNotNull())
-    counts = keyed.groupBy("_id_key").agg(F.count(F.lit(1)).alias("_id_lines"))
+    counts = keyed.groupBy("_id_key", *batch).agg(F.count(F.lit(1)).alias("_id_lines"))
     # Lines without a valid id skip the join: NULL keys would all hash to one partition.
     unkeyed = with_parts.where(F.col("_id_key").isNull()).withColumn("_id_lines", F.lit(None).cast("long"))
-    joined = keyed.join(counts, "_id_key", "inner").unionByName(unkeyed)
+    joined = keyed.join(counts, ["_id_key", *batch], "inner").unionByName(unkeyed)
     reasons = F.array_compact(F.array(
         F.when(~ids_ok, F.lit(BAD_EVENT_ID)),
         F.when(F.col("parsed_ts").isNull(), F.lit(BAD_EVENT_TS)),

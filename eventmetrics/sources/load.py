@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from eventmetrics.runtime import keep_keys
 from eventmetrics.schemas import EVENT_COLUMNS
-from eventmetrics.sources.landing import line_reasons, typed_events
+from eventmetrics.sources.landing import line_reasons, read_events_csv, typed_events
 from eventmetrics.sources.tables import EventStore, write_batch
 
 LOADED = "LOADED"
@@ -164,6 +164,27 @@ def load_with_quarantine(landing: DataFrame, store: EventStore, run_dir: str) ->
     )
 
 
+def load_csv_path(path: str, store: EventStore, run_dir: str) -> DataFrame:
+    """Load a CSV file, or a folder of them, into ``store``; returns the appended events.
+
+    Each file counts as one load: a file with an invalid line adds nothing. Stored events win, then the
+    first file by path. All files are judged together, so many small ones take no more jobs than one.
+    A row per file (lines staged, rejected and inserted) goes to ``<run_dir>/load_audit_by_file``.
+    """
+    spark, file = store.spark, "source_file"
+    checked = line_reasons(read_events_csv(spark, path), (file,))
+    lines = spark.read.parquet(write_batch(checked, f"{run_dir}/staged", prefix="load"))
+    files = lines.groupBy(file).agg(F.count("*").alias("rows_staged"), F.count_if(F.size("reasons") > 0).alias("rows_rejected"))
+    valid = lines.join(files.where("rows_rejected = 0"), file, "left_semi")
+    events = valid.select(F.lower("event_id").alias("event_id"), F.struct(file, F.col("parsed_ts").alias("event_ts"), *EVENT_COLUMNS[2:]).alias("e"))
+    fresh = new_events(events.groupBy("event_id").agg(F.min_by("e", "e.source_file").alias("e")), store.read_ids())
+    fresh = spark.read.parquet(write_batch(fresh.select("event_id", "e.*"), f"{run_dir}/inserted", prefix="load"))
+    audit = files.join(fresh.groupBy(file).agg(F.count("*").alias("rows_inserted")), file, "left").fillna(0, ["rows_inserted"])
+    written = store.append(fresh)
+    write_batch(audit.withColumn("loaded_at", F.current_timestamp()), f"{run_dir}/load_audit_by_file", prefix="load")
+    return written
+
+
 # Reference SQL (DuckDB): landing lines checked and typed, and the loads over them.
 LANDING_CHECKED_VIEW = """
 WITH l AS (SELECT *,

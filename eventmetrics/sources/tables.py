@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import uuid
 from collections.abc import Callable
@@ -9,6 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventmetrics.functions.columns import instant_lit
 from eventmetrics.schemas import EVENT_COLUMNS, RAW_EVENT_SCHEMA
 
 
@@ -174,12 +176,25 @@ class EventStore:
         found = affected(self.read().select("*", "_metadata.file_path")).select("file_path").distinct().collect()
         files = [self._qualified(jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(r.file_path)).toString()) for r in found]
         if files:
-            kept = rewrite(self.spark.read.schema(RAW_EVENT_SCHEMA).parquet(*files)).select(*EVENT_COLUMNS)
-            path = write_batch(kept.sortWithinPartitions("event_ts"), f"{self.batches_dir}/changes/files")
+            events = rewrite(self.spark.read.schema(RAW_EVENT_SCHEMA).parquet(*files)).select(*EVENT_COLUMNS)
+            path = write_batch(events.sortWithinPartitions("event_ts"), f"{self.batches_dir}/changes/files")
             log = self.spark.createDataFrame([(f, None) for f in files] + [(None, self._qualified(path))], "removed string, added string")
             write_batch(log.coalesce(1), f"{self.batches_dir}/changes/log")
         return len(files)
 
+    def replaced_files(self, before: dt.datetime) -> list[str]:
+        """Files that changes before ``before`` put out of use; readers that began later don't need them."""
+        log = read_batches(self.spark, f"{self.batches_dir}/changes/log") if self.batches_dir else None
+        if log is None:
+            return []
+        old = log.where((F.col("_metadata.file_modification_time") < instant_lit(before)) & F.col("removed").isNotNull())
+        return sorted(r.removed for r in old.select("removed").distinct().collect())
+
+    def loaded(self, name: str) -> DataFrame | None:
+        """What the batch of that name brought when it was appended."""
+        path = committed_step(self.spark, self.batches_dir, name)
+        return None if path is None else self.spark.read.schema(RAW_EVENT_SCHEMA).parquet(path)
+
     def batch_paths(self) -> list[str]:
         return committed_batches(self.spark, self.batches_dir) if self.batches_dir else []
 
@@ -191,13 +206,14 @@ class EventStore:
     def read_ids(self) -> DataFrame:
         return self.read().select("event_id")
 
-    def append(self, events: DataFrame) -> DataFrame:
-        """Append typed events as one batch; return the rows as written."""
+    def append(self, events: DataFrame, name: str | None = None) -> DataFrame:
+        """Append typed events as one batch; return the rows as written. A named batch is stored once."""
         if self.batches_dir is None:
             raise ValueError("this event store is read-only: no batches_dir")
         # Sorted by time within each file: row-group statistics then let
         # event_ts filters skip most of an appended batch.
-        path = write_batch(events.select(*EVENT_COLUMNS).sortWithinPartitions("event_ts"), self.batches_dir)
+        events = events.select(*EVENT_COLUMNS).sortWithinPartitions("event_ts")
+        path = write_once(events, self.batches_dir, name) if name else write_batch(events, self.batches_dir)
         return self.spark.read.parquet(path)
 
 
