@@ -54,14 +54,19 @@ def _record(page_id: str | None, url: str | None, html: str, digest: str, refers
 def build_dictionary(records: DataFrame, sample: int = 2000, sample_bytes: int = 16_384, size: int = 65_536) -> bytes:
     """A dictionary from at most ``sample`` records, each up to ``sample_bytes``.
 
-    Too few records to train one give a dictionary of their own text; an empty table gives none.
+    Too few records to train one give a dictionary of their own text; an empty table gives none. The
+    separator, at which readers split archives, never stands in it.
     """
+    mark = SEPARATOR.encode()
     rows = records.select("page_id", "url", F.substring("html", 1, sample_bytes // 4).alias("html"), "digest", "refers_to").limit(sample).collect()
-    texts = [_record(*row, "2000-01-01T00:00:00Z") for row in rows]
+    texts = [text for row in rows if mark not in (text := _record(*row, "2000-01-01T00:00:00Z"))]
     try:
-        return zstandard.train_dictionary(size, texts).as_bytes()
+        trained = zstandard.train_dictionary(size, texts).as_bytes()
+        if mark not in trained:
+            return trained
     except zstandard.ZstdError:
-        return b"".join(texts)[-size:]
+        pass
+    return b"\n".join(texts)[-size:]  # no part of the separator is a line break, so none arises here
 
 
 def _frame(data: bytes, compressor: zstandard.ZstdCompressor) -> bytes:

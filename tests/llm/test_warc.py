@@ -39,3 +39,13 @@ def test_empty_table(spark):
     path = f"{shared_dir(spark)}/warc-test-{uuid.uuid4().hex}"
     warc.write_warc(warc.plan_records(spark.createDataFrame([], "page_id long, url string, html string")), path)
     assert warc.read_warc(spark, path).count() == 0
+
+
+def test_the_dictionary_holds_no_separator(spark):
+    """Few pages make a dictionary of their own text, which here has the bytes that split archives."""
+    half = len(warc.SEPARATOR) // 2
+    html = [f"page {warc.SEPARATOR} {i}" if i == 2 else f"page {i}" for i in range(5)] + [warc.SEPARATOR[:half], warc.SEPARATOR[half:] + "x"]
+    pages = spark.createDataFrame([(i, warc.SEPARATOR[half:] if i % 2 else "u", h) for i, h in enumerate(html)], "page_id long, url string, html string")
+    path = f"{shared_dir(spark)}/warc-test-{uuid.uuid4().hex}"
+    warc.write_warc(warc.plan_records(pages), path)
+    assert sorted(bytes(r.payload).decode() for r in warc.read_warc(spark, path).collect()) == sorted(html)
