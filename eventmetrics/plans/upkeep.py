@@ -19,7 +19,7 @@ FILE_BYTES = 128 * 1024 * 1024
 
 def _layout(store: EventStore) -> DataFrame:
     """(event_day, file_path, events, bytes): what each file holds of each day."""
-    rows = store.read().select(utc_day("event_ts").alias("event_day"), "_metadata.file_path", "_metadata.file_size")
+    rows = store.read_located().select(utc_day("event_ts").alias("event_day"), "file_path", "file_size")
     held = rows.groupBy("event_day", "file_path", "file_size").agg(F.count("*").alias("events"))
     total = held.groupBy("file_path").agg(F.sum("events").alias("total"))
     return cut_lineage(held.join(total, "file_path").select("event_day", "file_path", "events", (F.col("file_size") * F.col("events") / F.col("total")).alias("bytes")))

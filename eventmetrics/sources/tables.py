@@ -135,6 +135,13 @@ class EventStore:
             return self.spark.createDataFrame([], RAW_EVENT_SCHEMA)
         return self.spark.read.schema(RAW_EVENT_SCHEMA).parquet(*paths)
 
+    def read_located(self) -> DataFrame:
+        """All stored events with the ``file_path`` and ``file_size`` of the file that holds them."""
+        place = ("file_path", "file_size")
+        if not self.parts():
+            return self.read().select("*", *[F.lit(None).alias(c) for c in place])
+        return self.read().select("*", *[f"_metadata.{c}" for c in place])
+
     def _live(self, paths: list[str]) -> list[str]:
         """``paths`` after all changes; folders that lost files give way to their other files."""
         log = read_batches(self.spark, f"{self.batches_dir}/changes/log") if self.batches_dir else None
@@ -173,7 +180,7 @@ class EventStore:
         if self.batches_dir is None:
             raise ValueError("this event store is read-only: no batches_dir")
         jvm = self.spark.sparkContext._jvm
-        found = affected(self.read().select("*", "_metadata.file_path")).select("file_path").distinct().collect()
+        found = affected(self.read_located()).select("file_path").distinct().collect()
         files = [self._qualified(jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(r.file_path)).toString()) for r in found]
         if files:
             events = rewrite(self.spark.read.schema(RAW_EVENT_SCHEMA).parquet(*files)).select(*EVENT_COLUMNS)
