@@ -19,6 +19,7 @@ from eventmetrics.llm.words import mix, portions
 
 UNDETERMINED = "und"
 _PORTION = 1 << 18, 1 << 10  # characters handled at a time, and the fewest that a text counts as
+_COUNTERS = 1 << 20  # possible n-grams, or pairs of text and n-gram, up to which each has a counter; more are sorted
 _GRAMS = 1 << 11  # different n-grams whose vectors are held at a time
 _LETTER: np.ndarray | None = None
 
@@ -57,7 +58,7 @@ def _gram_counts(texts: list[str | None], width: int) -> tuple[np.ndarray, np.nd
     last = text[width - 1 :]
     within = (text[1 : len(text) - width + 2] == last) & ((codes[: len(code)] == 0) | (text[: len(code)] == last))
     code, last = code[within], last[within]
-    if len(used) ** width <= 1 << 22:
+    if len(used) ** width <= _COUNTERS:
         grams = np.flatnonzero(np.bincount(code))
         number = np.zeros(len(used) ** width, np.int64)
         number[grams] = np.arange(len(grams))
@@ -65,7 +66,7 @@ def _gram_counts(texts: list[str | None], width: int) -> tuple[np.ndarray, np.nd
     else:
         grams, gram = np.unique(code, return_inverse=True)
     pair = last * len(grams) + gram
-    if len(texts) * len(grams) <= 1 << 22:
+    if len(texts) * len(grams) <= _COUNTERS:
         counts = np.bincount(pair)
         at = np.flatnonzero(counts)
         counts = counts[at]

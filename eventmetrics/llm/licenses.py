@@ -4,7 +4,8 @@ A window of a text matches a template when it holds at least the template's shar
 words. Template words are ordered by their frequency in the whole corpus, rare ones first: a matching
 window must hold one of a template's first few words (its prefix), so only windows near such a word
 are looked at. They start at every template word there, so that no match depends on its place in the
-text. Those with too few template words are dropped before different words are counted.
+text. Those with too few template words are dropped before different words are counted, and while
+they are counted, those that the template's remaining words couldn't fill any more.
 """
 
 from __future__ import annotations
@@ -35,7 +36,16 @@ PHRASES = (
     Template("apache-2", "apache license version 2", phrase=True),
     Template("cc-by-nc", "cc by nc", phrase=True),
 )
+#: Openings of the notices that licenses ask for. A share of 1 keeps apart licenses that differ in one word.
 NOTICES = (
+    Template("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files", 0.8),
+    Template("apache-2", "licensed under the apache license version 2 0 you may not use this file except in compliance with the license", 0.8),
+    Template("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted", 0.9),
+    Template("lgpl", "gnu lesser general public license"),
+    Template("agpl", "gnu affero general public license"),
+    Template("epl", "made available under the terms of the eclipse public license"),
+    Template("cc-by", "licensed under a creative commons attribution international license"),
+    Template("unlicense", "free and unencumbered software released into the public domain", 0.9),
     Template("gpl-3", "licensed under the gnu general public license version 3", 0.8),
     Template("bsd", "redistribution and use in source and binary forms with or without modification are permitted", 0.8),
     Template("mpl-2", "subject to the terms of the mozilla public license v 2 0", 0.8),
@@ -110,11 +120,14 @@ class _Matcher:
         near = (some(rare) > 0) & (some(places) >= self.needed)
         starts, ends = starts[near], ends[near]
         held, last = np.zeros((2, len(starts)), np.int64)
-        for w in self.ordered:
+        for position, w in enumerate(self.ordered, 1):
             following = np.append(places[word[places] == w], len(word))
             following = following[np.searchsorted(following, starts)]
             held += following < ends
             last = np.where(following < ends, np.maximum(last, following), last)
+            able = held + len(self.ordered) - position >= self.needed  # with all words after this position
+            if not able.all():
+                starts, ends, held, last = starts[able], ends[able], held[able], last[able]
         full, best = held >= self.needed, None
         for start, end, n in zip(starts[full].tolist(), last[full].tolist(), held[full].tolist()):
             if best and start > best[1]:

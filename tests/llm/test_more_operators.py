@@ -62,6 +62,27 @@ def test_license_notices_are_found_at_every_place(spark):
     assert got == {n * 100 + before: [(label, before + at)] for n, (label, _, at) in enumerate(texts) for before in range(33)}
 
 
+def test_licenses_equal_a_search_of_all_windows(spark):
+    rng, template = random.Random(8), Template("t", "a b c d e f", 0.7)
+    texts = [[rng.choice("abcdefxyz" if rng.random() < 0.3 else "xyzwv") for _ in range(rng.randrange(80))] for _ in range(300)]
+    found = find_licenses(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string"), (template,)).collect()
+    for r in found:
+        windows = [len(set(texts[r.doc_id][i : i + 24]) & set("abcdef")) for i in range(len(texts[r.doc_id]))]
+        assert max(windows, default=0) < 5 if not r.matches else max(m.share for m in r.matches) == max(windows) / 6
+    assert 30 < sum(bool(r.matches) for r in found) < 270
+
+
+def test_notices_of_common_licenses(spark):
+    texts = {"mit": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal",
+             "apache-2": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
+             "isc": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that",
+             "lgpl": "under the terms of the GNU Lesser General Public License as published", "agpl": "the GNU Affero General Public License as published",
+             "cc-by": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+             "unlicense": "This is free and unencumbered software released into the public domain."}
+    found = find_licenses(spark.createDataFrame(list(texts.items()), "doc_id string, text string")).collect()
+    assert {r.doc_id: {m.label for m in r.matches} for r in found} == {label: {label} for label in texts}
+
+
 def test_nearest_vectors_are_exact_over_all_cells(spark):
     rng = random.Random(1)
     data = [(i, [rng.gauss(0, 1) for _ in range(6)]) for i in range(300)]
