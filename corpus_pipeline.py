@@ -19,10 +19,17 @@ from eventmetrics.runtime import write_table
 
 #: More dimensions than naming a language needs, as they tell sentences of a few words from noise.
 DIMENSIONS = 2048
+#: Documents handed to a Python worker at a time. Whole texts are long, so Spark's usual 10,000 would fill an executor's memory.
+ROWS_AT_ONCE = 500
+
+
+def _hand_over_few(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_AT_ONCE)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without letters, or no more like a language of the labels than noise of their length."""
+    _hand_over_few(spark)
     profiles = fit_profiles(docs, dimensions=DIMENSIONS)
     found = identify_language(docs, profiles)
     return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= noise_bound(profiles, F.length("text")))).select(*docs.columns)
@@ -34,6 +41,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir
     Rows without an id come last, and a hash of the whole row decides between equal ids. Of rows that
     are equal in all columns one stays. Documents without words are no duplicates.
     """
+    _hand_over_few(spark)
     # Two hashes of all columns and of where they are null, as one would be the same for two of very many rows.
     row = F.struct(*[F.xxhash64(F.lit(seed), *docs.columns, *[F.col(c).isNull() for c in docs.columns]).alias(f"hash{seed}") for seed in (1, 2)])
     keyed = docs.select(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", row.alias("row")).alias("key"), "text")
@@ -53,6 +61,7 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of all documents and their places in sequences of 2048 tokens."""
+    _hand_over_few(spark)
     return pack(token_pieces(docs, tokenizer_file("byte_bpe_50k.json")))
 
 
