@@ -73,13 +73,19 @@ def pack_histogram(counts: dict[int, int], sequence_tokens: int) -> pd.DataFrame
     return pd.DataFrame(rows, columns=["length", "first_rank", "first_sequence", "offset"], dtype="int64")
 
 
+def ranking_shares(counts: dict[int, int], rows_per_task: int, tokens_per_task: int) -> dict[int, int]:
+    """Into how many shares the pieces of each length are dealt, so that the ids of one share fit in a task's memory."""
+    return {length: 1 + max(n // rows_per_task, n * length // tokens_per_task) for length, n in counts.items()}
+
+
 def pack(pieces: DataFrame, sequence_tokens: int = 2048, order_by: tuple[str, ...] = ("doc_id", "start"),
-         rows_per_task: int = 200_000) -> DataFrame:
+         rows_per_task: int = 200_000, tokens_per_task: int = 4_000_000) -> DataFrame:
     """``pieces`` (any table with a ``length`` from 1 to ``sequence_tokens``) with ``sequence_id`` and ``offset``.
 
     Each sequence is filled without gaps from offset 0; padding is only at its end. An empty table
-    stays empty. Frequent lengths are ranked in shares of about ``rows_per_task`` rows. The driver
-    handles the histogram, which has ``sequence_tokens`` rows at most.
+    stays empty. Frequent lengths are ranked in shares of about ``rows_per_task`` rows, or of
+    ``tokens_per_task`` tokens if that is less. The driver handles the histogram, which has
+    ``sequence_tokens`` rows at most.
     """
     pieces = write_table(pieces.drop("sequence_id", "offset"), "pieces")
     spark = pieces.sparkSession
@@ -94,7 +100,7 @@ def pack(pieces: DataFrame, sequence_tokens: int = 2048, order_by: tuple[str, ..
         at = np.searchsorted(key, (length.to_numpy() << 44) + rank.to_numpy(), side="right") - 1
         return pd.DataFrame({"sequence_id": first_sequence[at] + rank.to_numpy() - first_rank[at], "offset": offset[at]})
 
-    shares = spark.createDataFrame([(n, 1 + c // rows_per_task) for n, c in counts.items()], "length long, shares long")
+    shares = spark.createDataFrame([*ranking_shares(counts, rows_per_task, tokens_per_task).items()], "length long, shares long")
     own = F.pmod(F.xxhash64(*order_by), F.col("shares"))
     shared = pieces.join(F.broadcast(shares), "length").withColumn("share", own).drop("shares")
     before = Window.partitionBy("length").orderBy("share").rowsBetween(Window.unboundedPreceding, -1)

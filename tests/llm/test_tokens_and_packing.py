@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from eventmetrics.llm.packing import pack, token_pieces
+from eventmetrics.llm.packing import pack, ranking_shares, token_pieces
 from eventmetrics.llm.tokens import token_ids
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -51,6 +51,10 @@ def test_pieces_fill_sequences_without_gaps(spark):
     assert len(sequences) * 64 < 1.02 * sum(n for _, n, _ in rows) + 64
 
 
+def test_long_pieces_are_ranked_in_more_shares():
+    assert ranking_shares({2048: 100_000, 2: 100_000, 1: 400_000}, 200_000, 4_000_000) == {2048: 52, 2: 1, 1: 3}
+
+
 def test_documents_are_cut_and_end_marked(spark):
     docs = spark.createDataFrame([(1, "word " * 30), (2, None), (None, "")], "doc_id long, text string")
     rows = sorted(token_pieces(docs, MODEL, sequence_tokens=16).collect(), key=lambda r: (r.doc_id is None, r.doc_id, r.start))
