@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from eventmetrics.functions.columns import utc_day
 from eventmetrics.plans.warehouse import FACTS, MARTS, new_version, warehouse_build
-from eventmetrics.runtime import cut_lineage
+from eventmetrics.runtime import broadcast_if_small, cut_lineage
 from eventmetrics.schemas import EVENT_COLUMNS
 from eventmetrics.sources.tables import EventStore
 
@@ -38,13 +38,14 @@ def merge_small_files(store: EventStore, file_bytes: int = FILE_BYTES) -> DataFr
     affected = cut_lineage(before.join(crowded, "event_day", "left_semi").select("file_path").distinct())
     moved = before.join(affected, "file_path", "left_semi").groupBy("event_day").agg(F.count("*").alias("moved"), F.sum("bytes").alias("moved_bytes"))
     shares = cut_lineage(moved.join(days, "event_day").select("event_day", F.greatest(F.lit(1), F.least("moved", "wanted")).alias("shares"), "moved_bytes"))
+    per_day, per_file = broadcast_if_small(shares), broadcast_if_small(affected)  # so that events are dealt out once
     files = 1 + int((shares.agg(F.sum("moved_bytes")).first()[0] or 0) / file_bytes)
 
     def together(rows: DataFrame) -> DataFrame:
         """Each share of a day in one task, and so in one file."""
-        rows = rows.join(shares, utc_day("event_ts") == F.col("event_day"))
+        rows = rows.join(per_day, utc_day("event_ts") == F.col("event_day"))
         return rows.repartitionByRange(files, "event_day", F.pmod(F.xxhash64("event_id"), F.col("shares")))
-    store.change(lambda rows: rows.join(affected, "file_path", "left_semi"), together)
+    store.change(lambda rows: rows.join(per_file, "file_path", "left_semi"), together)
     after = _layout(store).groupBy("event_day").agg(F.sum("events").alias("events"), F.count("*").alias("files_after"))
     return after.join(days, "event_day").select("event_day", "events", F.col("files").alias("files_before"), "files_after")
 
