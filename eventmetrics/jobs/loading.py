@@ -23,7 +23,7 @@ def fresh_store(spark: SparkSession, tables_dir: str, run_dir: str) -> EventStor
 def restore_events_from_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export the stored events as CSV files and load those into an empty store, all or nothing."""
     run_dir = new_run_dir(spark, "restore")
-    path = export.write_events_csv(events(spark, tables_dir), f"{run_dir}/events_csv")
+    path = export.write_events_csv(events(spark, tables_dir), f"{run_dir}/events_csv", compression="gzip")
     return load_events_csv(spark, path, EventStore(spark, [], f"{run_dir}/event_store"), run_dir)
 
 

@@ -23,18 +23,19 @@ def iso_utc_text(ts: str, spark: SparkSession):
     return F.concat(F.date_format(wall, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"), F.lit("+00:00"))
 
 
-def write_events_csv(events: DataFrame, path: str) -> str:
+def write_events_csv(events: DataFrame, path: str, compression: str = "none") -> str:
     """Write events as headed CSV files in event_ts order; JSON is quoted with doubled quotes.
 
     NULL fields are written empty and '' as a quoted empty field, so the
     landing reader tells them apart. The sort is a range-partitioned global
-    sort: file i holds earlier events than file i + 1.
+    sort: file i holds earlier events than file i + 1. With ``compression`` (such
+    as gzip) the files take less room; readers unpack them by their names.
     """
     spark = events.sparkSession
     out = events.select(
         "event_id", iso_utc_text("event_ts", spark).alias("event_ts"),
         *[F.col(c) for c in EVENT_COLUMNS[2:]], F.col("event_ts").alias("_order"))
-    out.orderBy("_order").drop("_order").write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+    out.orderBy("_order").drop("_order").write.mode("errorifexists").options(**CSV_OPTIONS, compression=compression).csv(path)
     return path
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from eventmetrics.functions.columns import hours_between
 from eventmetrics.functions.properties import exact_numbers
+from eventmetrics.runtime import broadcast_if_small, cut_lineage
 from eventmetrics.schemas import EVENT_COLUMNS, LANDING_CSV_SCHEMA
 
 # A UUID as 8-4-4-4-12 hexadecimal digits; either letter case.
@@ -83,18 +84,19 @@ def line_reasons(landing: DataFrame, batch: tuple[str, ...] = ()) -> DataFrame:
 
     Lines that are equal in the ``batch`` columns make a batch; without any, all lines do.
 
-    The batch-level duplicate test counts lines per lower-cased valid id with
-    an aggregate joined back on the id, so a repeated id never gathers its
-    lines into one window partition (AQE splits a hot id's join partition).
+    The batch-level duplicate test counts lines per lower-cased valid id first.
+    Only repeated ids are joined back; while they are few, the lines themselves
+    are never shuffled, and a repeated id never gathers its lines in one task.
     """
     ids_ok = valid_event_id("event_id")
     with_parts = landing.withColumn("parsed_ts", parse_event_ts("event_ts")) \
         .withColumn("_id_key", F.when(ids_ok, F.lower("event_id")))
     keyed = with_parts.where(F.col("_id_key").isNotNull())
     counts = keyed.groupBy("_id_key", *batch).agg(F.count(F.lit(1)).alias("_id_lines"))
+    repeated = broadcast_if_small(cut_lineage(counts.where("_id_lines > 1")))
     # Lines without a valid id skip the join: NULL keys would all hash to one partition.
     unkeyed = with_parts.where(F.col("_id_key").isNull()).withColumn("_id_lines", F.lit(None).cast("long"))
-    joined = keyed.join(counts, ["_id_key", *batch], "inner").unionByName(unkeyed)
+    joined = keyed.join(repeated, ["_id_key", *batch], "left").unionByName(unkeyed)
     reasons = F.array_compact(F.array(
         F.when(~ids_ok, F.lit(BAD_EVENT_ID)),
         F.when(F.col("parsed_ts").isNull(), F.lit(BAD_EVENT_TS)),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventmetrics.runtime import keep_keys
+from eventmetrics.runtime import broadcast_if_small, cut_lineage, keep_keys
 from eventmetrics.schemas import EVENT_COLUMNS
 from eventmetrics.sources.landing import line_reasons, read_events_csv, typed_events
 from eventmetrics.sources.tables import EventStore, write_batch
@@ -44,9 +44,12 @@ def new_events(candidates: DataFrame, stored_ids: DataFrame, max_broadcast: int
     """Candidates whose id is not stored yet; the stored row always wins.
 
     The store contributes only its id column, probed against the batch's ids
-    (see ``stored_matches``); the anti-join then runs between batch-sized sides.
+    (see ``stored_matches``). The ids found are broadcast while they are few, so
+    that the batch isn't shuffled either; an empty store isn't probed.
     """
-    hits = stored_matches(candidates, stored_ids, max_broadcast)
+    if stored_ids.isEmpty():
+        return candidates
+    hits = broadcast_if_small(cut_lineage(stored_matches(candidates, stored_ids, max_broadcast)), min(max_broadcast, 1_000_000))
     return candidates.join(hits, "event_id", "left_anti")
 
 
@@ -76,8 +79,7 @@ class StagedBatch:
         checked = line_reasons(landing)
         staged = checked.select(
             "source_file", "line_no", "reasons",
-            F.col("event_id").alias("event_id_as_sent"),
-            F.lower("event_id").alias("event_id"),
+            "event_id",
             F.col("parsed_ts").alias("event_ts"),
             *[F.col(c) for c in EVENT_COLUMNS[2:]],
         )
@@ -88,7 +90,7 @@ class StagedBatch:
         return self.lines.where(F.size("reasons") > 0)
 
     def valid(self) -> DataFrame:
-        return self.lines.where(F.size("reasons") == 0).select(*EVENT_COLUMNS)
+        return self.lines.where(F.size("reasons") == 0).select(F.lower("event_id").alias("event_id"), *EVENT_COLUMNS[1:])
 
 
 def load_audit(store: EventStore, values: dict) -> DataFrame:
@@ -142,8 +144,7 @@ def load_with_quarantine(landing: DataFrame, store: EventStore, run_dir: str) ->
     """
     spark = landing.sparkSession
     staged = StagedBatch.stage(landing, run_dir)
-    quarantine = staged.invalid().select("source_file", "line_no", F.col("event_id_as_sent").alias("event_id"),
-                                         "reasons")
+    quarantine = staged.invalid().select("source_file", "line_no", "event_id", "reasons")
     write_batch(quarantine, f"{run_dir}/quarantine", prefix="load")
     valid = staged.valid()
     fresh = new_events(valid, store.read_ids())

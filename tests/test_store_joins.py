@@ -4,6 +4,8 @@ import contextlib
 
 from eventmetrics.plans.upkeep import merge_small_files
 from eventmetrics.runtime import new_run_dir
+from eventmetrics.sources.landing import line_reasons
+from eventmetrics.sources.load import new_events
 from eventmetrics.sources.tables import EventStore
 from tests.test_event_store_changes import events
 
@@ -35,3 +37,11 @@ def test_merging_files_finds_days_without_a_shuffle(spark):
     with tables_of_any_size(spark):
         assert [r.files_after for r in merge_small_files(store).collect()] == [1]
     assert "SortMergeJoin" not in "".join(store.plans)
+
+
+def test_a_batch_is_not_dealt_out_for_a_few_ids(spark):
+    batch, stored = events(spark, *[(i, "u", "app_open", "{}") for i in (1, 2, 2, 3)]), events(spark, (3, "u", "app_open", "{}"))
+    with tables_of_any_size(spark):
+        checked, fresh = line_reasons(batch.withColumn("event_ts", batch.event_ts.cast("string"))), new_events(batch, stored.select("event_id"))
+        assert "SortMergeJoin" not in plan(checked) + plan(fresh)
+    assert sorted(len(r.reasons) for r in checked.collect()) == [0, 0, 1, 1] and fresh.count() == 3
