@@ -11,7 +11,7 @@ from eventmetrics.functions.columns import instant_lit, nullif_empty, parse_inst
 from eventmetrics.functions.properties import malformed_number, properties_struct
 from eventmetrics.functions.sqltext import with_views
 from eventmetrics.plans.warehouse import FACTS, MARTS, change_mart, history_delta, new_version, warehouse_build, write_version
-from eventmetrics.runtime import cut_lineage
+from eventmetrics.runtime import broadcast_if_small, cut_lineage, write_table
 from eventmetrics.schemas import ARMS, DECIMAL_PROPERTIES, EVENT_COLUMNS, EVENT_NAMES, INT_PROPERTIES
 from eventmetrics.sources.export import iso_utc_text
 from eventmetrics.sources.landing import DUPLICATE_IN_BATCH, line_reasons
@@ -52,25 +52,27 @@ def repair_event_store(store: EventStore, run_dir: str, as_of) -> DataFrame:
 
     User ids, event names and arms lose outer blanks and capitals. Rows that still fail a check are
     taken out, as are all but the first purchase of an order id; they go to ``<run_dir>/quarantine``
-    with their reasons. Only files that hold an affected row are rewritten.
+    with their reasons. Only files that hold an affected row are rewritten. Orders and rows to change
+    are noted in one pass over the store, and all else is found among them.
     """
     judge = lambda rows: _faults(_respelled(rows), as_of)
-    orders = judge(store.read()).where((F.size("reasons") == 0) & F.col("order_id").isNotNull()).select("order_id", "event_ts", "event_id")
+    kept = ("user_id", "event_name", "variant")
+    changed = ~F.struct(*kept).eqNullSafe(F.struct(*[F.col(f"stored {c}").alias(c) for c in kept]))
+    judged = judge(store.read_located().withColumns({f"stored {c}": F.col(c) for c in kept})).withColumn("changed", changed)
+    noted = write_table(judged.where((F.size("reasons") > 0) | F.col("changed") | F.col("order_id").isNotNull())
+                        .select(*EVENT_COLUMNS, "order_id", "reasons", "changed", F.col("file_path").cast("string")), "repair-notes")
+    orders = noted.where((F.size("reasons") == 0) & F.col("order_id").isNotNull()).select("order_id", "event_ts", "event_id")
     first = orders.groupBy("order_id").agg(F.min(F.struct("event_ts", "event_id")).alias("first"), F.count("*").alias("n")).where("n > 1")
     repeated = cut_lineage(orders.join(first, "order_id").where(F.struct("event_ts", "event_id") != F.col("first")).select("event_id").withColumn("repeated", F.lit(True)))
+    repeated = broadcast_if_small(repeated, 1_000_000)
 
     def marked(rows: DataFrame) -> DataFrame:
         again = F.when(F.col("repeated"), F.array(F.lit("repeated_order_id"))).otherwise(F.array().cast("array<string>"))
-        return judge(rows).join(repeated, "event_id", "left").withColumn("reasons", F.concat("reasons", again))
+        return rows.join(repeated, "event_id", "left").withColumn("reasons", F.concat("reasons", again))
 
-    def affected(rows: DataFrame) -> DataFrame:
-        kept = {c: F.col(c) for c in ("user_id", "event_name", "variant")}
-        found = marked(rows.withColumns({f"stored {c}": v for c, v in kept.items()}))
-        return found.where((F.size("reasons") > 0) | ~F.struct(*kept).eqNullSafe(F.struct(*[F.col(f"stored {c}").alias(c) for c in kept])))
-
-    out = marked(store.read()).where(F.size("reasons") > 0)
+    out = marked(noted).where(F.size("reasons") > 0)
     write_batch(out.select(*EVENT_COLUMNS, "reasons"), f"{run_dir}/quarantine", prefix="repair")
-    store.change(affected, lambda rows: marked(rows).where(F.size("reasons") == 0))
+    store.change(lambda _: marked(noted).where((F.size("reasons") > 0) | F.col("changed")), lambda rows: marked(judge(rows)).where(F.size("reasons") == 0))
     return store.read()
 
 

@@ -2,6 +2,7 @@
 
 import contextlib
 
+from eventmetrics.plans.repairs import repair_event_store
 from eventmetrics.plans.upkeep import merge_small_files
 from eventmetrics.runtime import new_run_dir
 from eventmetrics.sources.landing import line_reasons
@@ -45,3 +46,14 @@ def test_a_batch_is_not_dealt_out_for_a_few_ids(spark):
         checked, fresh = line_reasons(batch.withColumn("event_ts", batch.event_ts.cast("string"))), new_events(batch, stored.select("event_id"))
         assert "SortMergeJoin" not in plan(checked) + plan(fresh)
     assert sorted(len(r.reasons) for r in checked.collect()) == [0, 0, 1, 1] and fresh.count() == 3
+
+
+def test_a_repair_rewrites_files_without_a_shuffle(spark):
+    root = new_run_dir(spark, "test-joins")
+    store = WatchedStore(spark, [], f"{root}/store")
+    order = '{"order_id":"o","revenue":1}'
+    store.append(events(spark, (1, " U", "app_open", "{}"), (2, "u", "purchase_completed", order), (3, "u", "purchase_completed", order), (4, "u", "?", "{}")))
+    with tables_of_any_size(spark):
+        left = repair_event_store(store, root, "2030-01-01T00:00:00Z")
+    assert "SortMergeJoin" not in store.plans[1]
+    assert sorted((int(r.event_id[:8]), r.user_id) for r in left.collect()) == [(1, "u"), (2, "u")]
